@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import storage
-from ordermart.plans import build, core, marts, staging
+from ordermart.operators import quality
+from ordermart.plans import build, core, jobs, marts, staging
 from ordermart.sources.tables import SourceTables, stamp_load_time
 
 
@@ -139,3 +140,71 @@ def customer_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     fact, dims = _fact_and_dims(spark, base_dir)
     return marts.sales_by_warehouse(fact, dims.warehouse)
+
+
+# -- data quality ---------------------------------------------------------
+def _staging_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    stg = _staged(spark, base_dir)
+    return {"stg_order_items": stg.order_items, "stg_status_logs": stg.status_logs,
+            "stg_products": stg.products, "stg_people": stg.people,
+            "stg_geo_directory": stg.geo_directory, "stg_departments": stg.departments}
+
+
+def _staging_check(spark: SparkSession, base_dir: str, check: str) -> DataFrame:
+    rules = quality.rules_of(quality.STAGING_MODELS, [check])
+    report = quality.evaluate(rules, _staging_tables(spark, base_dir))
+    return report.select("model", "column_name", "failures")
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL counts for every not-null rule declared on the staging views."""
+    return _staging_check(spark, base_dir, quality.NOT_NULL)
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated-value counts for every uniqueness rule declared on the staging views."""
+    return _staging_check(spark, base_dir, quality.UNIQUE)
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of distinct values outside the allowed lists on the staging views."""
+    return _staging_check(spark, base_dir, quality.ACCEPTED_VALUES)
+
+
+def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orphan-reference counts for every relationship rule declared on the staging views."""
+    return _staging_check(spark, base_dir, quality.RELATIONSHIPS)
+
+
+def check_non_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negative-value counts for every non-negative rule (staging, fact and reports).
+
+    The fact is stored once and both reports read the stored copy.
+    """
+    stg = _staged(spark, base_dir)
+    store = storage.fresh_store(spark, "check-non-negative")
+    fact = store.replace("fct_order_item", build.fact(stg))
+    tables = {"stg_order_items": stg.order_items, "fct_order_item": fact,
+              "agg_orders": marts.agg_orders(fact), "best_day_of_week": marts.best_day_of_week(fact)}
+    rules = quality.rules_of(None, [quality.NON_NEGATIVE])
+    return quality.evaluate(rules, tables).select("model", "column_name", "failures")
+
+
+def check_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of non-positive or missing prices for every positive rule."""
+    stg = _staged(spark, base_dir)
+    tables = {"stg_products": stg.products, "dim_product": core.dim_product(stg.products)}
+    rules = quality.rules_of(None, [quality.POSITIVE])
+    return quality.evaluate(rules, tables).select("model", "column_name", "failures")
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole declared rule set over a full build: one row per rule."""
+    store = storage.fresh_store(spark, "quality-report")
+    return jobs.quality_report(SourceTables(spark, base_dir), store, build.DEFAULT_LOAD_TS)
+
+
+def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild and store all 21 models from the raw tables; row counts and failed rules."""
+    store = storage.fresh_store(spark, "full-rebuild")
+    return jobs.full_rebuild(spark, SourceTables(spark, base_dir), store, build.DEFAULT_LOAD_TS)

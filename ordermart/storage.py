@@ -15,7 +15,7 @@ it was and a rerun starts from the last committed state.
   hourly load writes only the new rows instead of rewriting the table.
 * ``read`` returns the union of the current version's segments.
 
-Older versions stay on disk as history; nothing here deletes data.
+Older versions stay on disk as history; nothing here deletes committed data.
 Directory renames are atomic on HDFS and local disks. On object stores
 the rename is a copy, so a single writer per table is assumed there.
 """
@@ -137,6 +137,31 @@ class TableStore:
         self._publish(staged, self._version_path(table, version), nxt)
         return self.read(table)
 
+    def append_if_any(self, table: str, df: DataFrame) -> int:
+        """Append `df` only if it has rows; returns the number of rows committed.
+
+        The batch is computed once: it is written to the scratch area, its
+        row count is read from the written files, and an empty batch is
+        dropped instead of being committed.
+        """
+        staged = self._stage(df)
+        n = self.spark.read.parquet(staged).count()
+        if n == 0:
+            self._fs.delete(self._Path(staged), True)
+            return 0
+        version = self._version(table)
+        if version is None:
+            self._publish(staged, self._version_path(table, 0), 0)
+        else:
+            segments = self._segments(table)
+            self._publish(staged, self._version_path(table, version), segments[-1] + 1 if segments else 0)
+        return n
+
+    def count(self, table: str) -> int | None:
+        """Committed row count of a table, None if it has never been written."""
+        df = self.read(table)
+        return None if df is None else df.count()
+
     def abandon_partial_write(self, df: DataFrame) -> str:
         """Write `df` to the scratch area without committing it, as a crashed writer would."""
         return self._stage(df)
