@@ -41,19 +41,25 @@ def conform_to_schema(batch: DataFrame, schema: StructType) -> DataFrame:
     return batch.select(*cols)
 
 
+def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of `df` whose key is not among `keys[key]`, in `df`'s column order."""
+    other = keys.select(F.col(key).alias("_other_key"))
+    return df.join(other, F.col(key) == F.col("_other_key"), "left_anti")
+
+
 def insert_or_ignore(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Rows of `batch` to append: one per key, only keys not yet stored (the stored row wins)."""
     fresh = batch.dropDuplicates([key])
     if target is None:
         return fresh
-    return fresh.join(target.select(key), key, "left_anti")
+    return without_keys(fresh, target, key)
 
 
 def upsert_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """New table state: stored rows whose key is not in the batch, plus every batch row."""
     if target is None:
         return batch
-    return target.join(batch.select(key), key, "left_anti").unionByName(batch)
+    return without_keys(target, batch, key).unionByName(batch)
 
 
 def recent_since(as_of: str | dt.date, days: int) -> dt.date:

@@ -15,8 +15,8 @@ Every table write is an atomic commit (`ordermart.storage`), every
 incremental step is driven by marks read from stored tables, and empty
 batches write nothing; a job stopped at any point can simply be rerun
 and ends in the same state as one uninterrupted run. Rule outcomes are
-recorded in the store (``rule_results``) so the daily job can see whether
-the fact passed its checks in the hourly run.
+recorded in the store (``rule_results_<model>``, latest run only) so the
+daily job can see whether the fact passed its checks in the hourly run.
 
 Each job returns one row per model: model, built, row_count, failed_rules.
 """
@@ -119,11 +119,13 @@ class _Run:
         for r in rows:
             if r["failures"] > 0:
                 counts[r["model"]] += 1
-        record = self.spark.createDataFrame(
-            [(r["model"], r["column_name"], r["check"], r["failures"], r["passed"]) for r in rows],
-            "model string, column_name string, check string, failures bigint, passed boolean",
-        ).withColumn("run_ts", F.lit(self.load_ts).cast("timestamp_ntz"))
-        self.store.append("rule_results", record)
+        for model in models:
+            record = self.spark.createDataFrame(
+                [(r["model"], r["column_name"], r["check"], r["failures"], r["passed"])
+                 for r in rows if r["model"] == model],
+                "model string, column_name string, check string, failures bigint, passed boolean",
+            ).withColumn("run_ts", F.lit(self.load_ts).cast("timestamp_ntz"))
+            self.store.replace(rule_results_table(model), record)
         return counts
 
     def result(self) -> DataFrame:
@@ -224,16 +226,16 @@ def daily_refresh(spark: SparkSession, sources: Sources, store: TableStore, load
     return run.result()
 
 
+def rule_results_table(model: str) -> str:
+    """Name of the table holding the latest rule outcomes of `model`."""
+    return f"rule_results_{model}"
+
+
 def _last_recorded_failures(store: TableStore, model: str) -> int | None:
-    results = store.read("rule_results")
+    results = store.read(rule_results_table(model))
     if results is None:
         return None
-    mine = results.where(F.col("model") == model)
-    last = mine.agg(F.max("run_ts")).first()[0]
-    if last is None:
-        return None
-    latest = mine.where(F.col("run_ts") == F.lit(last)).where(F.col("failures") > 0)
-    return latest.select("column_name", "check").distinct().count()
+    return results.where(F.col("failures") > 0).count()
 
 
 def build_report(name: str, fact: DataFrame, dims: Dimensions) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import storage
 from ordermart.operators import quality
-from ordermart.plans import build, core, jobs, marts, staging
+from ordermart.plans import backfill, build, core, jobs, marts, staging
 from ordermart.sources.tables import SourceTables, stamp_load_time
 
 
@@ -208,3 +208,10 @@ def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild and store all 21 models from the raw tables; row counts and failed rules."""
     store = storage.fresh_store(spark, "full-rebuild")
     return jobs.full_rebuild(spark, SourceTables(spark, base_dir), store, build.DEFAULT_LOAD_TS)
+
+
+def backfill_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catch up an empty fact day by day, oldest purchase day first."""
+    stg = _staged(spark, base_dir)
+    store = storage.fresh_store(spark, "backfill-by-day")
+    return backfill.backfill_by_day(store, stg.order_items, build.dimensions(stg))

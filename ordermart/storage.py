@@ -157,6 +157,24 @@ class TableStore:
             self._publish(staged, self._version_path(table, version), segments[-1] + 1 if segments else 0)
         return n
 
+    def commit_folders(self, table: str, folders: list[str]) -> None:
+        """Commit already written Parquet folders, in order, each as one more segment.
+
+        Every folder is its own atomic commit, so a stop between two of
+        them leaves the earlier ones committed and the later ones unseen.
+        The table is listed once, not once per folder.
+        """
+        version = self._version(table)
+        if version is None:
+            version, nxt = 0, 0
+        else:
+            segments = self._segments(table)
+            nxt = segments[-1] + 1 if segments else 0
+        target_dir = self._version_path(table, version)
+        for folder in folders:
+            self._publish(folder, target_dir, nxt)
+            nxt += 1
+
     def count(self, table: str) -> int | None:
         """Committed row count of a table, None if it has never been written."""
         df = self.read(table)
