@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart import storage
-from ordermart.operators import quality
+from ordermart import schemas, storage
+from ordermart.operators import hierarchy, quality, sketches
 from ordermart.plans import backfill, build, core, jobs, marts, staging
+from ordermart.plans.core import Dimensions
 from ordermart.sources.tables import SourceTables, stamp_load_time
+from ordermart.streaming import feeds
 
 
 def _staged(spark: SparkSession, base_dir: str):
@@ -215,3 +217,81 @@ def backfill_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     stg = _staged(spark, base_dir)
     store = storage.fresh_store(spark, "backfill-by-day")
     return backfill.backfill_by_day(store, stg.order_items, build.dimensions(stg))
+
+
+# -- hierarchy and sketches -------------------------------------------------------
+def manager_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each manager's top supervisor and chain length (NULL for cyclic chains)."""
+    return hierarchy.manager_chain(_staged(spark, base_dir).people, schemas.MANAGER_ROLES)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_month(SourceTables(spark, base_dir).order_items)
+
+
+def approx_item_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_item_total_quantiles(_staged(spark, base_dir).order_items)
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_top_products(SourceTables(spark, base_dir).order_items)
+
+
+# -- streams ---------------------------------------------------------------------------
+def _table_glob(base_dir: str, name: str) -> str:
+    return f"{base_dir}/{name}.parquet*"
+
+
+def _stream_store(spark: SparkSession, label: str):
+    store = storage.fresh_store(spark, label)
+    return store, f"{store.root}/_streams/{label}"
+
+
+def stream_ingest_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append order items arriving as a stream to the raw item table, once per id."""
+    store, ckpt = _stream_store(spark, "stream-ingest")
+    items = feeds.read_stream(spark, _table_glob(base_dir, "order_items"), "order_items")
+    feeds.run_to_end(feeds.ingest_items_stream(items, store, "raw_order_items", ckpt))
+    return store.read("raw_order_items")
+
+
+def stream_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest status per item kept up to date from the status feed read as a stream."""
+    store, ckpt = _stream_store(spark, "stream-status")
+    logs = feeds.read_stream(spark, _table_glob(base_dir, "status_logs"), "status_logs")
+    feeds.run_to_end(feeds.latest_status_stream(logs, store, "dim_status_log", ckpt))
+    return store.read("dim_status_log")
+
+
+def stream_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running item counts and sales per purchase date from the item feed read as a stream."""
+    store, ckpt = _stream_store(spark, "stream-sales")
+    items = feeds.read_stream(spark, _table_glob(base_dir, "order_items"), "order_items")
+    feeds.run_to_end(feeds.daily_sales_stream(items, store, "daily_sales_by_date", ckpt))
+    return store.read("daily_sales_by_date")
+
+
+def stream_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running counts of order-item rule violations over the item feed read as a stream."""
+    store, ckpt = _stream_store(spark, "stream-quality")
+    items = feeds.read_stream(spark, _table_glob(base_dir, "order_items"), "order_items")
+    feeds.run_to_end(feeds.quality_counts_stream(items, store, "item_rule_counts", ckpt))
+    return store.read("item_rule_counts")
+
+
+def stream_fact_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows appended for order items arriving as a stream, against fixed dimensions."""
+    store, ckpt = _stream_store(spark, "stream-fact")
+    stg = _staged(spark, base_dir)
+    dims = build.dimensions(stg)
+    fixed = Dimensions(
+        manager=store.replace("dim_manager", dims.manager),
+        department=store.replace("dim_department", dims.department),
+        product=store.replace("dim_product", dims.product),
+        warehouse=store.replace("dim_warehouse", dims.warehouse),
+        customer=store.replace("dim_customer", dims.customer),
+        status=store.replace("dim_status_log", dims.status),
+    )
+    items = feeds.read_stream(spark, _table_glob(base_dir, "order_items"), "order_items")
+    feeds.run_to_end(feeds.fact_enrichment_stream(items, fixed, store, "fct_order_item", ckpt))
+    return store.read("fct_order_item")

@@ -39,6 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Make DataFrame.checkpoint() write below the configured checkpoint folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
+
+
 def fresh_store(spark: SparkSession, label: str = "store") -> "TableStore":
     """A new, empty store in a folder of its own below the checkpoint folder."""
     return TableStore(spark, f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
