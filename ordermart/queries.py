@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas, storage
 from ordermart.operators import hierarchy, quality, sketches
-from ordermart.plans import backfill, build, core, jobs, marts, staging
+from ordermart.plans import backfill, build, core, jobs, marts, predictive, staging
 from ordermart.plans.core import Dimensions
 from ordermart.sources.tables import SourceTables, stamp_load_time
 from ordermart.streaming import feeds
@@ -295,3 +295,16 @@ def stream_fact_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     items = feeds.read_stream(spark, _table_glob(base_dir, "order_items"), "order_items")
     feeds.run_to_end(feeds.fact_enrichment_stream(items, fixed, store, "fct_order_item", ckpt))
     return store.read("fct_order_item")
+
+
+# -- predictive reports ----------------------------------------------------------------
+def item_decline_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that each open order item ends cancelled or returned."""
+    stg = _staged(spark, base_dir)
+    return predictive.item_decline_risk(stg.order_items, stg.status_logs, stg.products, stg.people)
+
+
+def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item counts per product name for each of the 14 days after the data ends."""
+    stg = _staged(spark, base_dir)
+    return predictive.daily_demand_forecast(stg.order_items, stg.products)
