@@ -51,13 +51,13 @@ def decline_features(items: DataFrame, logs: DataFrame, products: DataFrame, peo
         _norm("payment_method").alias("payment"),
         _norm("shipping_method").alias("shipping"),
         _norm("_category").alias("category"),
-        F.col("quantity").cast("double").alias("quantity"),
+        F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("quantity"),
         F.coalesce(F.col("price").cast("double"), F.lit(0.0)).alias("price"),
         F.coalesce(F.col("discount").cast("double"), F.lit(0.0)).alias("discount"),
         (F.coalesce(F.col("discount"), F.lit(0)) != 0).cast("double").alias("has_discount"),
         F.coalesce(F.col("list_price"), F.lit(0.0)).alias("list_price"),
         F.coalesce(F.col("stock"), F.lit(0.0)).alias("stock"),
-        F.col("order_size").cast("double").alias("order_size"),
+        F.coalesce(F.col("order_size").cast("double"), F.lit(1.0)).alias("order_size"),
         F.coalesce(F.datediff("purchase_date", "_registered"), F.lit(0)).cast("double").alias("tenure_days"),
         F.coalesce(F.dayofweek("purchase_date"), F.lit(0)).cast("double").alias("purchase_dow"),
     )
