@@ -4,9 +4,11 @@ Evaluation is shaped for large tables:
 
 * all row-level rules of one model (not-null, non-negative, positive) are
   counted in a single aggregate pass of ``count_if`` expressions;
-* uniqueness and accepted-values rules group by the checked column, with
-  partial aggregation before the shuffle, and only count the groups;
-* relationship rules are left-anti joins from child to parent keys.
+* all uniqueness and accepted-values rules of one model share one scan
+  and one shuffle of (rule, value) pairs, partially aggregated before the
+  shuffle; only per-rule counts come out;
+* all relationship rules that point at the same parent key share one
+  left-anti join from the child values to the parent keys.
 
 Nothing is collected but the final one row per rule.
 """
@@ -18,8 +20,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from ordermart import schemas
+from ordermart.functions.concurrency import run_concurrently
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -208,36 +212,108 @@ def _row_level(df: DataFrame, model: str, rules: list[Rule]) -> DataFrame:
         f"stack({len(rules)}, {stack}) as (column_name, check, failures)")
 
 
-def _single(df: DataFrame, rule: Rule) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(rule.model).alias("model"), F.lit(rule.column).alias("column_name"),
-        F.lit(rule.check).alias("check"), "failures")
+def _grouped_value_checks(df: DataFrame, model: str, rules: list[tuple[int, Rule]]) -> DataFrame:
+    """Unique and accepted-values rules of one model in a single scan and shuffle.
+
+    Each row contributes one (rule, value) pair per rule: every non-NULL
+    value for a uniqueness rule, only disallowed values for an
+    accepted-values rule. Pairs are counted per (rule, value) with partial
+    aggregation, then per rule: values seen more than once for
+    uniqueness, distinct values for accepted values.
+    """
+    pairs = []
+    for i, r in rules:
+        c = F.col(r.column)
+        v = c if r.check == UNIQUE else F.when(~c.isin(*r.values), c)
+        numeric = isinstance(df.schema[r.column].dataType, (LongType, IntegerType))
+        pairs.append(F.struct(
+            F.lit(i).alias("rule"),
+            (v.cast("bigint") if numeric else F.lit(None).cast("bigint")).alias("vn"),
+            (F.lit(None).cast("string") if numeric else v.cast("string")).alias("vs"),
+            v.isNotNull().alias("present"),
+        ))
+    exploded = (df.select(F.explode(F.array(*pairs)).alias("p"))
+                .select("p.rule", "p.vn", "p.vs", "p.present").where(F.col("present")))
+    per_value = exploded.groupBy("rule", "vn", "vs").agg(F.count(F.lit(1)).alias("n"))
+    per_rule = per_value.groupBy("rule").agg(F.count_if(F.col("n") > 1).alias("repeated"),
+                                             F.count(F.lit(1)).alias("distinct_values"))
+    meta = df.sparkSession.createDataFrame(
+        [(i, r.model, r.column, r.check) for i, r in rules],
+        "rule int, model string, column_name string, check string")
+    joined = meta.join(per_rule, "rule", "left")
+    failures = F.when(F.col("check") == UNIQUE, F.col("repeated")).otherwise(F.col("distinct_values"))
+    return joined.select("model", "column_name", "check",
+                         F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
+
+
+def _relationship_checks(tables: Mapping[str, DataFrame], parent: tuple[str, str],
+                         rules: list[tuple[int, Rule]]) -> DataFrame:
+    """All relationship rules pointing at one parent key, with a single anti-join."""
+    parent_model, parent_field = parent
+    children = None
+    for i, r in rules:
+        part = tables[r.model].select(F.lit(i).alias("rule"), F.col(r.column).cast("bigint").alias("v")).where(
+            F.col("v").isNotNull())
+        children = part if children is None else children.unionByName(part)
+    keys = tables[parent_model].select(F.col(parent_field).cast("bigint").alias("_parent_key"))
+    orphans = children.join(keys, F.col("v") == F.col("_parent_key"), "left_anti")
+    per_rule = orphans.groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
+    spark = keys.sparkSession
+    meta = spark.createDataFrame([(i, r.model, r.column, r.check) for i, r in rules],
+                                 "rule int, model string, column_name string, check string")
+    return meta.join(per_rule, "rule", "left").select(
+        "model", "column_name", "check", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+
+
+def _parts(rules: list[Rule], tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    row_level: dict[str, list[Rule]] = {}
+    grouped: dict[str, list[tuple[int, Rule]]] = {}
+    by_parent: dict[tuple[str, str], list[tuple[int, Rule]]] = {}
+    for i, r in enumerate(rules):
+        if r.check in ROW_LEVEL:
+            row_level.setdefault(r.model, []).append(r)
+        elif r.check in (UNIQUE, ACCEPTED_VALUES):
+            grouped.setdefault(r.model, []).append((i, r))
+        else:
+            by_parent.setdefault(r.parent, []).append((i, r))
+    parts = [_row_level(tables[m], m, rs) for m, rs in row_level.items()]
+    parts += [_grouped_value_checks(tables[m], m, rs) for m, rs in grouped.items()]
+    parts += [_relationship_checks(tables, p, rs) for p, rs in by_parent.items()]
+    return parts
+
+
+REPORT_SCHEMA = "model string, column_name string, check string, failures bigint, passed boolean"
 
 
 def evaluate(rules: list[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule: model, column_name, check, failures, passed."""
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Rule]] = {}
-    for r in rules:
-        if r.check in ROW_LEVEL:
-            by_model.setdefault(r.model, []).append(r)
-    for model, model_rules in by_model.items():
-        parts.append(_row_level(tables[model], model, model_rules))
-    for r in rules:
-        df = tables.get(r.model)
-        if r.check == UNIQUE:
-            parts.append(_single(check_unique(df, r.column), r))
-        elif r.check == ACCEPTED_VALUES:
-            parts.append(_single(check_accepted_values(df, r.column, r.values), r))
-        elif r.check == RELATIONSHIPS:
-            parent_model, parent_field = r.parent
-            parts.append(_single(check_relationships(df, r.column, tables[parent_model], parent_field), r))
+    """One row per rule: model, column_name, check, failures, passed (lazy).
+
+    Work per model: one aggregate pass for row-level rules and one
+    grouped pass for unique and accepted-values rules; one anti-join per
+    parent key for relationship rules.
+    """
+    parts = _parts(rules, tables)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def evaluate_now(rules: list[Rule], tables: Mapping[str, DataFrame], workers: int = 8) -> DataFrame:
+    """`evaluate`, computed now with the independent passes submitted as concurrent Spark jobs.
+
+    Each pass is a small job; running them side by side keeps the
+    cluster busy instead of paying each job's scheduling latency in turn.
+    Only one row per rule reaches the driver.
+    """
+    parts = _parts(rules, tables)
+    results = run_concurrently([p.collect for p in parts], workers)
+    rows = [(r["model"], r["column_name"], r["check"], r["failures"], r["failures"] == 0)
+            for part in results for r in part]
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
 def failed_rule_counts(report: DataFrame) -> DataFrame:
     """Per model, the number of rules with failures above 0."""
     return report.groupBy("model").agg(F.count_if(F.col("failures") > 0).cast("bigint").alias("failed_rules"))

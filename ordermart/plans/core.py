@@ -6,11 +6,13 @@ plain aggregation (no window), so its hot items are pre-aggregated on
 the map side, and the sort-merge join on ``id_order_item`` can reuse the
 hash partitioning both sides already have. The small dimensions are
 pre-joined among themselves (manager with department, product with
-warehouse) so the fact side meets each key only once. No broadcast is
-forced: Spark broadcasts a side only when its measured size is under
+warehouse) so the fact side meets each key only once. The manager and
+warehouse sides are broadcast only after a row-count check
+(`broadcast_if_small`); product and customer sides grow with the data
+and are left to Spark, which broadcasts a side only under
 ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with runtime
-sizes), and otherwise falls back to a shuffle join, with AQE splitting
-skewed partitions such as the best-selling product's.
+sizes) and otherwise shuffles, with AQE splitting skewed partitions such
+as the best-selling product's.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.expressions import line_total
+from ordermart.functions.joins import broadcast_if_small
 
 
 def dim_customer(people: DataFrame) -> DataFrame:
@@ -154,8 +157,9 @@ def fct_order_item(items: DataFrame, dims: Dimensions) -> DataFrame:
         "id_order_item", F.col("status").alias("_latest_status"), F.col("shipped_at").alias("_shipped_ts"))
     managers = dims.manager.select("id_manager", F.col("name").alias("manager_name"), "id_department")
     departments = dims.department.select("id_department", F.col("name").alias("department"))
-    manager_dept = managers.join(departments, "id_department", "left").drop("id_department")
-    warehouses = dims.warehouse.select(F.col("id_warehouse").alias("_wh"))
+    manager_dept = broadcast_if_small(
+        managers.join(departments, "id_department", "left").drop("id_department"))
+    warehouses = broadcast_if_small(dims.warehouse.select(F.col("id_warehouse").alias("_wh")))
     products = dims.product.select("id_product", "id_warehouse", "left_in_stock")
     product_site = products.join(warehouses, products["id_warehouse"] == warehouses["_wh"], "left").drop("_wh")
     customers = dims.customer.select("id_customer", F.col("name").alias("customer_name"), "phone_num")

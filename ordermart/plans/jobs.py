@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ordermart import schemas
+from ordermart.functions.concurrency import run_concurrently
 from ordermart.operators import quality
 from ordermart.operators.sinks import matched_recent_keys, merge_recent
 from ordermart.plans import core, marts, refresh, staging
@@ -115,7 +116,7 @@ class _Run:
         rules = quality.rules_of(models)
         if not rules:
             return counts
-        rows = quality.evaluate(rules, tables).collect()
+        rows = quality.evaluate_now(rules, tables).collect()
         for r in rows:
             if r["failures"] > 0:
                 counts[r["model"]] += 1
@@ -357,45 +358,57 @@ MODEL_ORDER = [
 def build_all(src: SourceTables, store: TableStore, load_ts: str) -> dict[str, DataFrame]:
     """Build and store all 21 models from the raw tables; returns the stored tables.
 
-    Each model is built from the stored versions of its inputs, so every
-    model is computed once and later models read Parquet, not lineage.
+    Models are built layer by layer (staging, dimensions, fact, reports),
+    each from the stored versions of its inputs, so every model is
+    computed once and later layers read Parquet, not lineage. The models
+    of one layer are independent and are written as concurrent jobs.
     """
-    raw = core.Staged(
-        order_items=src.order_items, status_logs=src.status_logs, products=src.products,
-        people=src.people, geo_directory=stamp_load_time(src.geo_directory, load_ts),
-        departments=src.departments)
+    raw_geo = stamp_load_time(src.geo_directory, load_ts)
     t: dict[str, DataFrame] = {}
-    t["stg_order_items"] = store.replace("stg_order_items", staging.stg_order_items(raw.order_items))
-    t["stg_status_logs"] = store.replace("stg_status_logs", staging.stg_status_logs(raw.status_logs))
-    t["stg_products"] = store.replace("stg_products", staging.stg_products(raw.products))
-    t["stg_people"] = store.replace("stg_people", staging.stg_people(raw.people))
-    t["stg_geo_directory"] = store.replace("stg_geo_directory", staging.stg_geo_directory(raw.geo_directory))
-    t["stg_departments"] = store.replace("stg_departments", staging.stg_departments(raw.departments))
-    t["dim_customer"] = store.replace("dim_customer", core.dim_customer(t["stg_people"]))
-    t["dim_department"] = store.replace("dim_department", core.dim_department(t["stg_departments"]))
-    t["dim_manager"] = store.replace("dim_manager", core.dim_manager(t["stg_people"], t["stg_departments"]))
-    t["dim_product"] = store.replace("dim_product", core.in_key_order(core.dim_product(t["stg_products"]), "id_product"))
-    t["dim_warehouse"] = store.replace("dim_warehouse", core.in_key_order(
-        core.dim_warehouse(t["stg_products"], t["stg_geo_directory"]), "id_warehouse"))
-    t["dim_status_log"] = store.replace("dim_status_log", core.dim_status_log(t["stg_status_logs"]))
+
+    def store_layer(builds: dict[str, DataFrame]) -> None:
+        names = list(builds)
+        stored = run_concurrently([lambda n=n: store.replace(n, builds[n]) for n in names])
+        t.update(zip(names, stored))
+
+    store_layer({
+        "stg_order_items": staging.stg_order_items(src.order_items),
+        "stg_status_logs": staging.stg_status_logs(src.status_logs),
+        "stg_products": staging.stg_products(src.products),
+        "stg_people": staging.stg_people(src.people),
+        "stg_geo_directory": staging.stg_geo_directory(raw_geo),
+        "stg_departments": staging.stg_departments(src.departments),
+    })
+    store_layer({
+        "dim_customer": core.dim_customer(t["stg_people"]),
+        "dim_department": core.dim_department(t["stg_departments"]),
+        "dim_manager": core.dim_manager(t["stg_people"], t["stg_departments"]),
+        "dim_product": core.in_key_order(core.dim_product(t["stg_products"]), "id_product"),
+        "dim_warehouse": core.in_key_order(
+            core.dim_warehouse(t["stg_products"], t["stg_geo_directory"]), "id_warehouse"),
+        "dim_status_log": core.dim_status_log(t["stg_status_logs"]),
+    })
     dims = Dimensions(manager=t["dim_manager"], department=t["dim_department"], product=t["dim_product"],
                       warehouse=t["dim_warehouse"], customer=t["dim_customer"], status=t["dim_status_log"])
-    t["fct_order_item"] = store.replace("fct_order_item", core.fct_order_item(t["stg_order_items"], dims))
-    for name in ["agg_orders", "daily_sales", "best_day_of_week", "top_products_by_orders",
-                 "unsuccessful_items", "not_in_stock", "stats_by_manager", "stats_by_department"]:
-        t[name] = store.replace(name, build_report(name, t["fct_order_item"], dims))
+    store_layer({"fct_order_item": core.fct_order_item(t["stg_order_items"], dims)})
+    store_layer({name: build_report(name, t["fct_order_item"], dims) for name in
+                 ["agg_orders", "daily_sales", "best_day_of_week", "top_products_by_orders",
+                  "unsuccessful_items", "not_in_stock", "stats_by_manager", "stats_by_department"]})
     return t
 
 
 def full_rebuild(spark: SparkSession, src: SourceTables, store: TableStore, load_ts: str) -> DataFrame:
     """Rebuild all 21 models, evaluate the whole rule set; one row per model."""
     tables = build_all(src, store, load_ts)
-    report = quality.evaluate(quality.RULES, tables)
-    failed = {r["model"]: r["failed_rules"] for r in quality.failed_rule_counts(report).collect()}
-    rows = [(m, tables[m].count(), failed.get(m, 0)) for m in MODEL_ORDER]
+    report = quality.evaluate_now(quality.RULES, tables).collect()
+    failed = {m: 0 for m in MODEL_ORDER}
+    for r in report:
+        failed[r["model"]] += int(r["failures"] > 0)
+    counts = run_concurrently([tables[m].count for m in MODEL_ORDER])
+    rows = [(m, n, failed[m]) for m, n in zip(MODEL_ORDER, counts)]
     return spark.createDataFrame(rows, REBUILD_RESULT_SCHEMA)
 
 
 def quality_report(src: SourceTables, store: TableStore, load_ts: str) -> DataFrame:
     """The whole rule set evaluated over a full build stored in `store`."""
-    return quality.evaluate(quality.RULES, build_all(src, store, load_ts))
+    return quality.evaluate_now(quality.RULES, build_all(src, store, load_ts))
