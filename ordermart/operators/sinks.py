@@ -90,3 +90,14 @@ def matched_recent_keys(target: DataFrame, batch: DataFrame, key: str, date_col:
     since = F.lit(recent_since(as_of, days))
     recent = target.where(F.col(date_col) >= since).select(key)
     return recent.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def replace_table(store, name: str, df: DataFrame) -> DataFrame:
+    """Replace a stored table's whole contents in one atomic commit; returns the stored rows."""
+    return store.replace(name, df)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Make a model queryable by name (``spark.sql``) without storing it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

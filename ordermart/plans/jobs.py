@@ -163,8 +163,10 @@ def _stg_tables(stg: core.Staged) -> dict[str, DataFrame]:
 
 
 def _stored_dims(store: TableStore) -> dict[str, DataFrame | None]:
-    names = DAILY_DIMENSIONS + ["dim_status_log", "fct_order_item"]
-    return {n: store.read(n) for n in names}
+    names = DAILY_DIMENSIONS + ["fct_order_item"]
+    out = {n: store.read(n) for n in names}
+    out["dim_status_log"] = refresh.read_status_dimension(store)
+    return out
 
 
 # -- daily ---------------------------------------------------------------
@@ -215,7 +217,7 @@ def daily_refresh(spark: SparkSession, sources: Sources, store: TableStore, load
         run.failed["fct_order_item"] = _last_recorded_failures(store, "fct_order_item") != 0
     dims = Dimensions(manager=tables["dim_manager"], department=tables["dim_department"],
                       product=tables["dim_product"], warehouse=tables["dim_warehouse"],
-                      customer=tables["dim_customer"], status=store.read("dim_status_log"))
+                      customer=tables["dim_customer"], status=refresh.read_status_dimension(store))
     for name in DAILY_REPORTS:
         if fact is None or run.blocked(REPORT_INPUTS[name]):
             run.skip(name)
@@ -285,14 +287,9 @@ def hourly_refresh(spark: SparkSession, sources: Sources, store: TableStore, loa
     if run.blocked(["stg_status_logs"]):
         run.skip("dim_status_log")
     else:
-        target = stored["dim_status_log"]
-        touched = refresh.touched_items(stg.status_logs, target)
-        if touched is None:
-            store.replace("dim_status_log", core.dim_status_log(stg.status_logs))
-        elif not touched.isEmpty():
-            store.replace("dim_status_log", refresh.refresh_dim_status_log_per_item(target, stg.status_logs))
+        refresh.store_status_refresh(store, stg.status_logs)
         _notify(after_write, "dim_status_log")
-        tables["dim_status_log"] = store.read("dim_status_log")
+        tables["dim_status_log"] = refresh.read_status_dimension(store)
         failed = run.check(["dim_status_log"], tables)["dim_status_log"]
         run.add("dim_status_log", True, tables["dim_status_log"].count(), failed)
 

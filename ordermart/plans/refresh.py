@@ -43,12 +43,16 @@ def refresh_dim_product(target: DataFrame | None, products: DataFrame) -> DataFr
     return upsert_by_key(target, batch, "id_product")
 
 
-def refresh_dim_status_log(target: DataFrame | None, logs: DataFrame) -> DataFrame:
+def refresh_dim_status_log(target: DataFrame | None, logs: DataFrame, per_item: bool = False) -> DataFrame:
     """Newer events reduced to one latest event per item, upserted on the event id.
 
     An item with newer events keeps its stored row and gains a second one,
-    whose shipping time sees only the newer events.
+    whose shipping time sees only the newer events. With ``per_item`` the
+    dimension stays one row per item instead (see
+    `refresh_dim_status_log_per_item`).
     """
+    if per_item:
+        return refresh_dim_status_log_per_item(target, logs)
     batch = core.dim_status_log(newer_than(logs, target, "status_timestamp", "status_timestamp"))
     return upsert_by_key(target, batch, "id_status")
 
@@ -74,6 +78,46 @@ def refresh_dim_status_log_per_item(target: DataFrame | None, logs: DataFrame) -
     return upsert_by_key(target, core.dim_status_log(history), "id_order_item")
 
 
+STATUS_COLUMNS = ["id_order_item", "id_status", "status", "status_timestamp", "shipped_at"]
+# Per-item status deltas kept before the stored dimension is compacted.
+STATUS_MAX_SEGMENTS = 24
+
+
+def read_status_dimension(store, table: str = "dim_status_log") -> DataFrame | None:
+    """The stored per-item status dimension: for each item, the row of its newest segment.
+
+    Refreshes append only the recomputed rows of touched items, so an item
+    can appear in several segments; the newest one wins. The aggregate is
+    keyed by item id, the key the fact joins on.
+    """
+    if store.segment_count(table) <= 1:
+        return store.read(table)
+    rows = store.read_with_segment(table)
+    latest = rows.groupBy("id_order_item").agg(
+        F.max_by(F.struct(*STATUS_COLUMNS[1:]), F.col("seg")).alias("r"))
+    return latest.select("id_order_item", *[F.col(f"r.{c}").alias(c) for c in STATUS_COLUMNS[1:]])
+
+
+def store_status_refresh(store, logs: DataFrame) -> None:
+    """Refresh the stored per-item status dimension in place.
+
+    A first build stores the whole dimension. Afterwards only the items
+    touched by events newer than the stored mark are recomputed from their
+    whole history and appended as one segment; nothing is written when no
+    item is touched. Once segments pile up they are compacted into one.
+    """
+    table = "dim_status_log"
+    current = read_status_dimension(store)
+    touched = touched_items(logs, current)
+    if touched is None:
+        store.replace(table, core.dim_status_log(logs))
+        return
+    history = logs.join(touched, "id_order_item", "left_semi")
+    store.append_if_any(table, core.dim_status_log(history))
+    if store.segment_count(table) > STATUS_MAX_SEGMENTS:
+        store.replace(table, read_status_dimension(store))
+
+
 def fact_batch(target: DataFrame | None, items: DataFrame, dims: Dimensions) -> DataFrame:
     """Fact rows for the items purchased after the latest stored purchase date."""
     return core.fct_order_item(newer_than(items, target, "purchase_date", "purchased_at"), dims)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas, storage
 from ordermart.operators import hierarchy, quality, sketches
-from ordermart.plans import backfill, build, core, jobs, marts, predictive, staging
+from ordermart.plans import backfill, build, core, jobs, marts, predictive, refresh, staging
 from ordermart.plans.core import Dimensions
 from ordermart.sources.tables import SourceTables, stamp_load_time
 from ordermart.streaming import feeds
@@ -260,7 +260,7 @@ def stream_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_store(spark, "stream-status")
     logs = feeds.read_stream(spark, _table_glob(base_dir, "status_logs"), "status_logs")
     feeds.run_to_end(feeds.latest_status_stream(logs, store, "dim_status_log", ckpt))
-    return store.read("dim_status_log")
+    return refresh.read_status_dimension(store)
 
 
 def stream_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:

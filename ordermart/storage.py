@@ -104,6 +104,16 @@ class TableStore:
             c for c in df.columns if c != "seg"]
         return df.select(*cols)
 
+    def read_with_segment(self, table: str) -> DataFrame | None:
+        """Committed rows with the number of the segment that holds them (column ``seg``)."""
+        version = self._version(table)
+        if version is None or not self._segments(table):
+            return None
+        return self.spark.read.parquet(self._version_path(table, version))
+
+    def segment_count(self, table: str) -> int:
+        return len(self._segments(table))
+
     def read_latest_segment(self, table: str) -> DataFrame | None:
         """Rows of the most recently committed segment only."""
         segments = self._segments(table)

@@ -11,7 +11,8 @@ sees half a micro-batch.
   grows with the number of ids.
 * `latest_status_stream` keeps one row per item with the latest event
   and last shipping time; the aggregation is a max, so repeated and
-  late events are harmless and nothing is dropped.
+  late events are harmless and nothing is dropped. Each micro-batch
+  appends only the rows of the items it changed.
 * `daily_sales_stream` and `quality_counts_stream` count each item once
   (stream de-duplication on the id) and keep small running aggregates.
 * `fact_enrichment_stream` joins each new item to fixed dimensions and
@@ -28,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart import schemas
 from ordermart.functions.expressions import line_total, sales
-from ordermart.operators.sinks import insert_or_ignore, upsert_by_key
-from ordermart.plans import core, staging
+from ordermart.operators.sinks import insert_or_ignore
+from ordermart.plans import core, refresh, staging
 from ordermart.plans.core import Dimensions
 from ordermart.storage import TableStore
 
@@ -77,7 +78,13 @@ def latest_status_stream(logs: DataFrame, store: TableStore, table: str, checkpo
     latest = core.latest_event_per_item(staging.stg_status_logs(logs))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        store.replace(table, upsert_by_key(store.read(table), changed, "id_order_item"))
+        # Update mode hands over the full current row of every item the
+        # batch changed; only those rows are appended, and readers keep the
+        # newest row per item (`read_status_dimension`). A replayed batch
+        # appends the same rows again, which changes nothing.
+        store.append_if_any(table, changed)
+        if store.segment_count(table) > refresh.STATUS_MAX_SEGMENTS:
+            store.replace(table, refresh.read_status_dimension(store, table))
 
     return _start(latest, checkpoint, handle, output_mode="update", available_now=available_now)
 

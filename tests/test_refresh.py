@@ -74,3 +74,19 @@ def test_backfill_equals_full_build_of_dated_items_and_resumes(spark, sf001):
     backfill.backfill_by_day(store, half, dims)
     done = backfill.backfill_by_day(store, stg.order_items, dims)
     assert as_bag(done.collect()) == as_bag(full.collect())
+
+
+def test_stored_status_refresh_appends_only_touched_items(spark, sf01):
+    logs = build.staged(SourceTables(spark, sf01)).status_logs
+    cut = dt.datetime(2024, 6, 1)
+    store = storage.fresh_store(spark, "test-status-store")
+    refresh.store_status_refresh(store, logs.where(F.col("status_timestamp") <= F.lit(cut)))
+    first = store.read("dim_status_log")
+    refresh.store_status_refresh(store, logs)
+    assert store.segment_count("dim_status_log") == 2
+    touched = logs.where(F.col("status_timestamp") > F.lit(cut)).select("id_order_item").distinct().count()
+    assert store.read_latest_segment("dim_status_log").count() == touched
+    want = refresh.refresh_dim_status_log_per_item(first, logs)
+    assert as_bag(refresh.read_status_dimension(store).collect()) == as_bag(want.collect())
+    refresh.store_status_refresh(store, logs)
+    assert store.segment_count("dim_status_log") == 2

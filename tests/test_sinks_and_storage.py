@@ -74,3 +74,11 @@ def test_store_replace_append_and_partial_write_is_invisible(spark):
     store.replace("t", spark.range(2).withColumn("x", F.lit("n")))
     assert sorted(r["id"] for r in store.read("t").collect()) == [0, 1]
     assert sorted(r["id"] for r in store.read_latest_segment("t").collect()) == [0, 1]
+
+
+def test_publish_view_and_replace_table(spark):
+    df = spark.range(4).withColumnRenamed("id", "k")
+    sinks.publish_view(df, "four_keys")
+    assert spark.sql("select count(*) from four_keys").first()[0] == 4
+    store = storage.fresh_store(spark, "test-replace")
+    assert sinks.replace_table(store, "t", df).count() == 4

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import storage
-from ordermart.plans import build, core
+from ordermart.plans import build, core, refresh
 from ordermart.sources.tables import SourceTables
 from ordermart.streaming import feeds
 from tests.conftest import as_bag
@@ -65,7 +65,8 @@ def test_latest_status_equals_batch_dimension(spark, sf001, feed_dirs):
     store = run_in_two_rounds(spark, feed_dirs, "status_logs",
                               lambda s, st, c: feeds.latest_status_stream(s, st, "latest", c))
     want = core.dim_status_log(build.staged(SourceTables(spark, sf001)).status_logs)
-    assert as_bag(store.read("latest").collect()) == as_bag(want.collect())
+    got = refresh.read_status_dimension(store, "latest")
+    assert as_bag(got.collect()) == as_bag(want.collect())
 
 
 def test_daily_sales_and_rule_counts(spark, sf001, feed_dirs):
