@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.functions.joins import broadcast_if_small
+
 
 def conform_to_schema(batch: DataFrame, schema: StructType) -> DataFrame:
     """Coerce `batch` to `schema`, matching columns by name, in the schema's order.
@@ -55,6 +57,22 @@ def insert_or_ignore(target: DataFrame | None, batch: DataFrame, key: str) -> Da
     return without_keys(fresh, target, key)
 
 
+def insert_new_keys(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
+    """`insert_or_ignore` for a small batch against a large stored table.
+
+    Instead of shuffling every stored key to meet the batch, the batch's
+    keys (broadcast after a size check) select the stored keys they
+    collide with in one scan of the key column; only that small set is
+    then removed from the batch.
+    """
+    fresh = batch.dropDuplicates([key])
+    if target is None:
+        return fresh
+    batch_keys = broadcast_if_small(fresh.select(key).distinct())
+    stored = target.select(key).join(batch_keys, key, "left_semi")
+    return without_keys(fresh, stored, key)
+
+
 def upsert_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """New table state: stored rows whose key is not in the batch, plus every batch row."""
     if target is None:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart import schemas
 from ordermart.functions.expressions import line_total, sales
-from ordermart.operators.sinks import insert_or_ignore
+from ordermart.operators.sinks import insert_new_keys
 from ordermart.plans import core, refresh, staging
 from ordermart.plans.core import Dimensions
 from ordermart.storage import TableStore
@@ -65,7 +65,7 @@ def ingest_items_stream(items: DataFrame, store: TableStore, table: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn(schemas.LOAD_STAMP, F.current_timestamp().cast("timestamp_ntz"))
-        fresh = insert_or_ignore(store.read(table), stamped, "id_order_item")
+        fresh = insert_new_keys(store.read(table), stamped, "id_order_item")
         store.append_if_any(table, fresh)
 
     return _start(items, checkpoint, handle, available_now=available_now)
@@ -145,7 +145,7 @@ def fact_enrichment_stream(items: DataFrame, dims: Dimensions, store: TableStore
         staged = staging.stg_order_items(batch).dropDuplicates(["id_order_item"])
         stored = store.read(table)
         if stored is not None:
-            staged = insert_or_ignore(stored.select("id_order_item"), staged, "id_order_item")
+            staged = insert_new_keys(stored.select("id_order_item"), staged, "id_order_item")
         store.append_if_any(table, core.fct_order_item(staged, dims))
 
     return _start(items, checkpoint, handle, available_now=available_now)

@@ -82,3 +82,12 @@ def test_publish_view_and_replace_table(spark):
     assert spark.sql("select count(*) from four_keys").first()[0] == 4
     store = storage.fresh_store(spark, "test-replace")
     assert sinks.replace_table(store, "t", df).count() == 4
+
+
+def test_insert_new_keys_equals_insert_or_ignore(spark):
+    target = spark.range(0, 1000).selectExpr("id as k", "'old' as v", "cast(null as date) as d")
+    batch = spark.range(990, 1010).selectExpr("id as k", "'new' as v", "cast(null as date) as d")
+    a = sinks.insert_or_ignore(target, batch, "k")
+    b = sinks.insert_new_keys(target, batch, "k")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(r["k"] for r in b.collect()) == list(range(1000, 1010))
