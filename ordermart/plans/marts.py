@@ -214,3 +214,25 @@ def sales_by_warehouse(fact: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
     return per_wh.join(regions, "id_warehouse", "left").select(
         "id_warehouse", "total_items", "total_sales", "regions")
+
+
+OPEN_STATUSES = ["Pending", "Shipped"]
+
+
+def stale_open_items(fact: DataFrame, as_of, stale_days: int = 14) -> DataFrame:
+    """Per manager: items still open (Pending or Shipped) and how many are older than `stale_days`.
+
+    ``as_of`` is the day the age is measured from; items purchased on or
+    before ``as_of - stale_days`` count as stale. Most stale first.
+    """
+    open_items = fact.where(F.col("status").isin(*OPEN_STATUSES))
+    cutoff = F.date_sub(F.lit(as_of).cast("date"), stale_days)
+    return (
+        open_items.groupBy("id_manager")
+        .agg(F.min("manager_name").alias("manager_name"),
+             F.min("department").alias("department"),
+             F.count(F.lit(1)).alias("open_items"),
+             count_where(F.col("purchased_at") <= cutoff).alias("stale_items"),
+             F.min("purchased_at").alias("oldest_open_purchase"))
+        .orderBy(F.col("stale_items").desc(), F.col("id_manager"))
+    )

@@ -153,3 +153,20 @@ def daily_demand_forecast(items: DataFrame, products: DataFrame, last_day: dt.da
         "product_name", "forecast_date",
         (F.col("level") * factor).cast("double").alias("forecast_items"),
     )
+
+
+def stock_cover_days(product: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Days of stock left per product name at the forecast demand, and whether it runs out
+    within the forecast horizon. Names with no forecast demand get NULL cover."""
+    stock = product.groupBy(F.col("name").alias("product_name")).agg(
+        F.sum("left_in_stock").cast("bigint").alias("stock"))
+    demand = forecast.groupBy("product_name").agg(F.sum("forecast_items").alias("forecast_14d"))
+    joined = stock.join(demand, "product_name", "left").where(F.col("product_name").isNotNull())
+    daily = F.col("forecast_14d") / F.lit(float(HORIZON_DAYS))
+    cover = F.when(daily > 0, F.greatest(F.col("stock"), F.lit(0)) / daily)
+    return joined.select(
+        "product_name", "stock",
+        F.coalesce(F.col("forecast_14d"), F.lit(0.0)).alias("forecast_14d"),
+        cover.alias("cover_days"),
+        F.coalesce(cover < F.lit(float(HORIZON_DAYS)), F.lit(False)).alias("stock_out_risk"),
+    )

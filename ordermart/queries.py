@@ -9,6 +9,7 @@ store a table write it below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart import schemas, storage
 from ordermart.operators import hierarchy, quality, sketches
@@ -308,3 +309,17 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Item counts per product name for each of the 14 days after the data ends."""
     stg = _staged(spark, base_dir)
     return predictive.daily_demand_forecast(stg.order_items, stg.products)
+
+
+def stale_open_items(spark: SparkSession, base_dir: str, stale_days: int = 14) -> DataFrame:
+    """Open items per manager and how many are older than `stale_days` at the last purchase date."""
+    fact = _fact_and_dims(spark, base_dir)[0]
+    as_of = fact.agg(F.max("purchased_at")).first()[0]
+    return marts.stale_open_items(fact, as_of, stale_days)
+
+
+def stock_cover_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of stock left per product name at the forecast demand of the next 14 days."""
+    stg = _staged(spark, base_dir)
+    forecast = predictive.daily_demand_forecast(stg.order_items, stg.products)
+    return predictive.stock_cover_days(core.dim_product(stg.products), forecast)
