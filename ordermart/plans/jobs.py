@@ -33,6 +33,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from ordermart import schemas
 from ordermart.functions.concurrency import run_concurrently
 from ordermart.operators import quality
+from ordermart.operators.incremental import newer_than
 from ordermart.operators.sinks import matched_recent_keys, merge_recent
 from ordermart.plans import core, marts, refresh, staging
 from ordermart.plans.core import Dimensions
@@ -191,19 +192,28 @@ def daily_refresh(spark: SparkSession, sources: Sources, store: TableStore, load
     tables = _stg_tables(stg)
     stored = _stored_dims(store)
 
-    # Dimensions: the three incremental ones refresh from their stored state.
-    new_customer = refresh.refresh_dim_customer(stored["dim_customer"], stg.people)
-    new_manager = refresh.refresh_dim_manager(stored["dim_manager"], stg.people, stg.departments)
-    new_product = refresh.refresh_dim_product(stored["dim_product"], stg.products)
-    builds = {
-        "dim_customer": new_customer,
+    # Dimensions: the three incremental ones refresh from their stored state
+    # and are rewritten only when their source has rows newer than the mark.
+    incremental = {
+        "dim_customer": (stg.people, "start_date", "registration_date",
+                         lambda t: refresh.refresh_dim_customer(t, stg.people)),
+        "dim_manager": (stg.people, "start_date", "start_date",
+                        lambda t: refresh.refresh_dim_manager(t, stg.people, stg.departments)),
+        "dim_product": (stg.products, "updated_at", "updated_at",
+                        lambda t: core.in_key_order(refresh.refresh_dim_product(t, stg.products), "id_product")),
+    }
+    full = {
         "dim_department": core.dim_department(stg.departments),
-        "dim_manager": new_manager,
-        "dim_product": core.in_key_order(new_product, "id_product"),
         "dim_warehouse": core.in_key_order(core.dim_warehouse(stg.products, stg.geo_directory), "id_warehouse"),
     }
     for name in DAILY_DIMENSIONS:
-        store.replace(name, builds[name])
+        if name in full:
+            store.replace(name, full[name])
+        else:
+            source, source_col, target_col, rebuild = incremental[name]
+            target = stored[name]
+            if target is None or not newer_than(source, target, source_col, target_col).isEmpty():
+                store.replace(name, rebuild(target))
         _notify(after_write, name)
         tables[name] = store.read(name)
     tables["fct_order_item"] = store.read("fct_order_item")
