@@ -18,3 +18,40 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A key holding at least this share of the rows is handled as hot.
+HOT_KEY_SHARE = 0.005
+# At most this many hot keys are tracked (1 / HOT_KEY_SHARE keys can qualify).
+MAX_HOT_KEYS = 400
+SKETCH_ITEMS = 10000
+
+
+def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> dict[str, list]:
+    """Per key column, the values holding at least `share` of the rows of `df`.
+
+    One pass with a frequent-items sketch per column, merged across tasks;
+    each result is bounded by 1 / share values.
+    """
+    sketches = [F.expr(f"approx_top_k({k}, {MAX_HOT_KEYS}, {SKETCH_ITEMS})").alias(k) for k in keys]
+    row = df.agg(*sketches, F.count(F.lit(1)).alias("_n")).first()
+    if row is None or not row["_n"]:
+        return {k: [] for k in keys}
+    return {k: [t["item"] for t in row[k] if t["item"] is not None and t["count"] >= share * row["_n"]]
+            for k in keys}
+
+
+def skew_split_left_join(left: DataFrame, right: DataFrame, key: str, hot: list | None) -> DataFrame:
+    """`left.join(right, key, "left")`, with the rows of hot keys sent through a broadcast join.
+
+    The right rows of the hot keys are few (checked before broadcasting),
+    so the hot keys' left rows are joined where they are and never pile
+    into one shuffle partition; every other key is shuffled as usual.
+    """
+    if not hot:
+        return left.join(right, key, "left")
+    is_hot = F.col(key).isin(hot)
+    hot_right = broadcast_if_small(right.where(is_hot))
+    hot_part = left.where(is_hot).join(hot_right, key, "left")
+    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot), key, "left")
+    return hot_part.unionByName(cold_part)

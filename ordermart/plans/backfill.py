@@ -48,7 +48,8 @@ def backfill_by_day(store: TableStore, items: DataFrame, dims: Dimensions) -> Da
 
     # Range-partitioning on (day, id) keeps each day in few files without
     # forcing a whole day into one task.
-    batch = core.fct_order_item(pending, dims).withColumn(DAY_COLUMN, F.col("purchased_at").cast("string"))
+    batch = (core.fct_order_item(pending, dims, core.find_hot_keys(pending))
+             .withColumn(DAY_COLUMN, F.col("purchased_at").cast("string")))
     scratch = f"{store.root}/_incoming/backfill-{uuid.uuid4().hex}"
     (batch.repartitionByRange(DAY_COLUMN, "id_order_item")
      .write.partitionBy(DAY_COLUMN).parquet(scratch))

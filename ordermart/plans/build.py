@@ -31,6 +31,6 @@ def dimensions(stg: Staged) -> Dimensions:
     return core.build_dimensions(stg)
 
 
-def fact(stg: Staged, dims: Dimensions | None = None) -> DataFrame:
+def fact(stg: Staged, dims: Dimensions | None = None, hot: core.HotKeys | None = None) -> DataFrame:
     """Full build of the order-item fact."""
-    return core.fct_order_item(stg.order_items, dims or dimensions(stg))
+    return core.fct_order_item(stg.order_items, dims or dimensions(stg), hot)

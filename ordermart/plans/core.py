@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.expressions import line_total
-from ordermart.functions.joins import broadcast_if_small
+from ordermart.functions.joins import broadcast_if_small, hot_keys, skew_split_left_join
 
 
 def dim_customer(people: DataFrame) -> DataFrame:
@@ -146,12 +146,28 @@ FACT_COLUMNS = [
 ]
 
 
-def fct_order_item(items: DataFrame, dims: Dimensions) -> DataFrame:
+@dataclass
+class HotKeys:
+    """Product and customer ids that hold a large share of the items."""
+
+    products: list
+    customers: list
+
+
+def find_hot_keys(raw_items: DataFrame) -> HotKeys:
+    """Hot product and customer ids of an item source (one sketch pass per key column)."""
+    found = hot_keys(raw_items, ["id_product", "id_customer"])
+    return HotKeys(products=found["id_product"], customers=found["id_customer"])
+
+
+def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = None) -> DataFrame:
     """Each staged item enriched with its dimensions and its line total.
 
     Every join is a left equi-join, so no item is lost. The warehouse join
     selects nothing but repeats an item once per directory match of its
-    product's warehouse, exactly as the model defines.
+    product's warehouse, exactly as the model defines. With ``hot`` keys,
+    the product and customer joins send those keys' items through a
+    broadcast join instead of the shuffle.
     """
     status = dims.status.select(
         "id_order_item", F.col("status").alias("_latest_status"), F.col("shipped_at").alias("_shipped_ts"))
@@ -164,12 +180,9 @@ def fct_order_item(items: DataFrame, dims: Dimensions) -> DataFrame:
     product_site = products.join(warehouses, products["id_warehouse"] == warehouses["_wh"], "left").drop("_wh")
     customers = dims.customer.select("id_customer", F.col("name").alias("customer_name"), "phone_num")
 
-    enriched = (
-        items.join(status, "id_order_item", "left")
-        .join(manager_dept, "id_manager", "left")
-        .join(product_site, "id_product", "left")
-        .join(customers, "id_customer", "left")
-    )
+    with_status = items.join(status, "id_order_item", "left").join(manager_dept, "id_manager", "left")
+    with_product = skew_split_left_join(with_status, product_site, "id_product", hot and hot.products)
+    enriched = skew_split_left_join(with_product, customers, "id_customer", hot and hot.customers)
     return enriched.select(
         "id_order_item", "id_order", "id_product", "id_customer", "id_manager", "id_warehouse",
         "customer_name", "phone_num", "manager_name", "department", "quantity", "price",

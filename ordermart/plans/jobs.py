@@ -397,7 +397,8 @@ def build_all(src: SourceTables, store: TableStore, load_ts: str) -> dict[str, D
     })
     dims = Dimensions(manager=t["dim_manager"], department=t["dim_department"], product=t["dim_product"],
                       warehouse=t["dim_warehouse"], customer=t["dim_customer"], status=t["dim_status_log"])
-    store_layer({"fct_order_item": core.fct_order_item(t["stg_order_items"], dims)})
+    hot = core.find_hot_keys(t["stg_order_items"])
+    store_layer({"fct_order_item": core.fct_order_item(t["stg_order_items"], dims, hot)})
     store_layer({name: build_report(name, t["fct_order_item"], dims) for name in
                  ["agg_orders", "daily_sales", "best_day_of_week", "top_products_by_orders",
                   "unsuccessful_items", "not_in_stock", "stats_by_manager", "stats_by_department"]})

@@ -120,7 +120,8 @@ def store_status_refresh(store, logs: DataFrame) -> None:
 
 def fact_batch(target: DataFrame | None, items: DataFrame, dims: Dimensions) -> DataFrame:
     """Fact rows for the items purchased after the latest stored purchase date."""
-    return core.fct_order_item(newer_than(items, target, "purchase_date", "purchased_at"), dims)
+    newer = newer_than(items, target, "purchase_date", "purchased_at")
+    return core.fct_order_item(newer, dims, core.find_hot_keys(newer))
 
 
 def refresh_fct_order_item(target: DataFrame | None, items: DataFrame, dims: Dimensions,

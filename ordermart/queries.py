@@ -77,9 +77,13 @@ def dim_status_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return core.dim_status_log(_staged(spark, base_dir).status_logs)
 
 
+def _hot(spark: SparkSession, base_dir: str) -> core.HotKeys:
+    return core.find_hot_keys(SourceTables(spark, base_dir).read("order_items"))
+
+
 def fct_order_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full build of the fact, stored as a table for the reports and read back."""
-    fact = build.fact(_staged(spark, base_dir))
+    fact = build.fact(_staged(spark, base_dir), hot=_hot(spark, base_dir))
     store = storage.fresh_store(spark, "fct-order-item")
     return store.replace("fct_order_item", fact)
 
@@ -88,7 +92,7 @@ def fct_order_item(spark: SparkSession, base_dir: str) -> DataFrame:
 def _fact_and_dims(spark: SparkSession, base_dir: str):
     stg = _staged(spark, base_dir)
     dims = build.dimensions(stg)
-    return build.fact(stg, dims), dims
+    return build.fact(stg, dims, _hot(spark, base_dir)), dims
 
 
 def agg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,7 +190,7 @@ def check_non_negative(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     stg = _staged(spark, base_dir)
     store = storage.fresh_store(spark, "check-non-negative")
-    fact = store.replace("fct_order_item", build.fact(stg))
+    fact = store.replace("fct_order_item", build.fact(stg, hot=_hot(spark, base_dir)))
     tables = {"stg_order_items": stg.order_items, "fct_order_item": fact,
               "agg_orders": marts.agg_orders(fact), "best_day_of_week": marts.best_day_of_week(fact)}
     rules = quality.rules_of(None, [quality.NON_NEGATIVE])
