@@ -41,17 +41,23 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> di
             for k in keys}
 
 
-def skew_split_left_join(left: DataFrame, right: DataFrame, key: str, hot: list | None) -> DataFrame:
-    """`left.join(right, key, "left")`, with the rows of hot keys sent through a broadcast join.
-
-    The right rows of the hot keys are few (checked before broadcasting),
-    so the hot keys' left rows are joined where they are and never pile
-    into one shuffle partition; every other key is shuffled as usual.
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list | None,
+                     spread_by: str, fanout: int | None = None) -> DataFrame:
+    """`left.join(right, key, "left")` with the rows of hot keys spread over `fanout` partitions.
+
+    Left rows of a hot key get a salt from a hash of `spread_by` (stable
+    under task retries); the right rows of hot keys, few by construction,
+    are repeated once per salt value; all other rows carry salt 0. One
+    join on (key, salt) then gives exactly the plain left join, while no
+    single key fills one shuffle partition.
     """
     if not hot:
         return left.join(right, key, "left")
+    if fanout is None:
+        fanout = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 2)
     is_hot = F.col(key).isin(hot)
-    hot_right = broadcast_if_small(right.where(is_hot))
-    hot_part = left.where(is_hot).join(hot_right, key, "left")
-    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot), key, "left")
-    return hot_part.unionByName(cold_part)
+    salted_left = left.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(fanout))).otherwise(F.lit(0)))
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(salts))
+    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.expressions import line_total
-from ordermart.functions.joins import broadcast_if_small, hot_keys, skew_split_left_join
+from ordermart.functions.joins import broadcast_if_small, hot_keys, salted_left_join
 
 
 def dim_customer(people: DataFrame) -> DataFrame:
@@ -166,8 +166,8 @@ def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = Non
     Every join is a left equi-join, so no item is lost. The warehouse join
     selects nothing but repeats an item once per directory match of its
     product's warehouse, exactly as the model defines. With ``hot`` keys,
-    the product and customer joins send those keys' items through a
-    broadcast join instead of the shuffle.
+    the product and customer joins salt those keys so that their items
+    spread over all shuffle partitions instead of filling one.
     """
     status = dims.status.select(
         "id_order_item", F.col("status").alias("_latest_status"), F.col("shipped_at").alias("_shipped_ts"))
@@ -181,8 +181,10 @@ def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = Non
     customers = dims.customer.select("id_customer", F.col("name").alias("customer_name"), "phone_num")
 
     with_status = items.join(status, "id_order_item", "left").join(manager_dept, "id_manager", "left")
-    with_product = skew_split_left_join(with_status, product_site, "id_product", hot and hot.products)
-    enriched = skew_split_left_join(with_product, customers, "id_customer", hot and hot.customers)
+    with_product = salted_left_join(with_status, product_site, "id_product", hot and hot.products,
+                                    spread_by="id_order_item")
+    enriched = salted_left_join(with_product, customers, "id_customer", hot and hot.customers,
+                                spread_by="id_order_item")
     return enriched.select(
         "id_order_item", "id_order", "id_product", "id_customer", "id_manager", "id_warehouse",
         "customer_name", "phone_num", "manager_name", "department", "quantity", "price",

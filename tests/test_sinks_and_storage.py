@@ -93,16 +93,18 @@ def test_insert_new_keys_equals_insert_or_ignore(spark):
     assert sorted(r["k"] for r in b.collect()) == list(range(1000, 1010))
 
 
-def test_skew_split_join_equals_plain_left_join(spark):
-    from ordermart.functions.joins import hot_keys, skew_split_left_join
+def test_salted_join_equals_plain_left_join(spark):
+    from ordermart.functions.joins import hot_keys, salted_left_join
 
     # One key holds half the rows; NULL keys and keys without a match are kept.
     left = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 400)]
                                  + [(None, 0), (999, 1)], "k bigint, x bigint")
-    right = spark.createDataFrame([(k, f"v{k}") for k in range(1, 400)], "k bigint, v string")
+    # The right side repeats one key, as a dimension with a duplicated id would.
+    right_rows = [(k, f"v{k}") for k in range(1, 400)] + [(1, "again")]
+    right = spark.createDataFrame(right_rows, "k bigint, v string")
     hot = hot_keys(left, ["k"])["k"]
     assert 1 in hot and 2 not in hot
-    got = skew_split_left_join(left, right, "k", hot)
+    got = salted_left_join(left, right, "k", hot, spread_by="x", fanout=7)
     want = left.join(right, "k", "left")
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
