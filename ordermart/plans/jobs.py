@@ -228,12 +228,20 @@ def daily_refresh(spark: SparkSession, sources: Sources, store: TableStore, load
     dims = Dimensions(manager=tables["dim_manager"], department=tables["dim_department"],
                       product=tables["dim_product"], warehouse=tables["dim_warehouse"],
                       customer=tables["dim_customer"], status=refresh.read_status_dimension(store))
+    ready = [n for n in DAILY_REPORTS if fact is not None and not run.blocked(REPORT_INPUTS[n])]
+
+    def build_and_store(name: str) -> DataFrame:
+        stored_report = store.replace(name, build_report(name, fact, dims))
+        _notify(after_write, name)
+        return stored_report
+
+    # The reports read only stored tables and not each other: build them side by side.
+    for name, stored_report in zip(ready, run_concurrently([lambda n=n: build_and_store(n) for n in ready])):
+        tables[name] = stored_report
     for name in DAILY_REPORTS:
-        if fact is None or run.blocked(REPORT_INPUTS[name]):
+        if name not in ready:
             run.skip(name)
             continue
-        tables[name] = store.replace(name, build_report(name, fact, dims))
-        _notify(after_write, name)
         failed = run.check([name], tables)[name]
         run.add(name, True, tables[name].count(), failed)
     return run.result()
