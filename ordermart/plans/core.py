@@ -3,16 +3,15 @@
 Join strategy. The fact is the only large join. Items and the status
 dimension are both keyed by ``id_order_item``; the status dimension is a
 plain aggregation (no window), so its hot items are pre-aggregated on
-the map side, and the sort-merge join on ``id_order_item`` can reuse the
-hash partitioning both sides already have. The small dimensions are
-pre-joined among themselves (manager with department, product with
-warehouse) so the fact side meets each key only once. The manager and
-warehouse sides are broadcast only after a row-count check
-(`broadcast_if_small`); product and customer sides grow with the data
-and are left to Spark, which broadcasts a side only under
-``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with runtime
-sizes) and otherwise shuffles, with AQE splitting skewed partitions such
-as the best-selling product's.
+the map side. The small dimensions are pre-joined among themselves
+(manager with department, product with warehouse) so the fact side
+meets each key only once. The manager and warehouse sides are broadcast
+only after a row-count check (`broadcast_if_small`). Product and
+customer sides grow with the data and are shuffle-joined; product and
+customer ids that hold a large share of the items are found up front
+with a frequent-items sketch and salted (`salted_left_join`), so the
+best-selling product or the wholesale customer never fills a single
+shuffle partition. AQE skew splitting remains on as a second line.
 """
 
 from __future__ import annotations
