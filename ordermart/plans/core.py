@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.functions.concurrency import run_concurrently
 from ordermart.functions.expressions import line_total
 from ordermart.functions.joins import broadcast_if_small, hot_keys, salted_left_join
 
@@ -172,9 +173,10 @@ def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = Non
         "id_order_item", F.col("status").alias("_latest_status"), F.col("shipped_at").alias("_shipped_ts"))
     managers = dims.manager.select("id_manager", F.col("name").alias("manager_name"), "id_department")
     departments = dims.department.select("id_department", F.col("name").alias("department"))
-    manager_dept = broadcast_if_small(
-        managers.join(departments, "id_department", "left").drop("id_department"))
-    warehouses = broadcast_if_small(dims.warehouse.select(F.col("id_warehouse").alias("_wh")))
+    manager_dept, warehouses = run_concurrently([
+        lambda: broadcast_if_small(managers.join(departments, "id_department", "left").drop("id_department")),
+        lambda: broadcast_if_small(dims.warehouse.select(F.col("id_warehouse").alias("_wh"))),
+    ])
     products = dims.product.select("id_product", "id_warehouse", "left_in_stock")
     product_site = products.join(warehouses, products["id_warehouse"] == warehouses["_wh"], "left").drop("_wh")
     customers = dims.customer.select("id_customer", F.col("name").alias("customer_name"), "phone_num")
