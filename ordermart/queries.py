@@ -25,55 +25,67 @@ def _staged(spark: SparkSession, base_dir: str):
 
 # -- staging views ------------------------------------------------------
 def stg_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed order items, one row per item: missing quantity as 0, price in whole units."""
     return staging.stg_order_items(SourceTables(spark, base_dir).order_items)
 
 
 def stg_status_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed status events, every row kept, timestamps zone-less."""
     return staging.stg_status_logs(SourceTables(spark, base_dir).status_logs)
 
 
 def stg_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed products with missing stock as 0."""
     return staging.stg_products(SourceTables(spark, base_dir).products)
 
 
 def stg_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed people with a missing supervisor as 0 and the free-text department dropped."""
     return staging.stg_people(SourceTables(spark, base_dir).people)
 
 
 def stg_geo_directory(spark: SparkSession, base_dir: str,
                       load_ts: str = build.DEFAULT_LOAD_TS) -> DataFrame:
+    """City directory with renamed columns, zip codes as text and the load stamp."""
     geo = stamp_load_time(SourceTables(spark, base_dir).geo_directory, load_ts)
     return staging.stg_geo_directory(geo)
 
 
 def stg_departments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department seed with renamed columns."""
     return staging.stg_departments(SourceTables(spark, base_dir).departments)
 
 
 # -- dimensions -----------------------------------------------------------
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers: people whose role is exactly 'customer'."""
     return core.dim_customer(_staged(spark, base_dir).people)
 
 
 def dim_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departments with their head manager."""
     return core.dim_department(_staged(spark, base_dir).departments)
 
 
 def dim_manager(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Managers and top managers with the department they report into."""
     stg = _staged(spark, base_dir)
     return core.dim_manager(stg.people, stg.departments)
 
 
 def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct product attribute rows in ascending id order."""
     return core.in_key_order(core.dim_product(_staged(spark, base_dir).products), "id_product")
 
 
 def dim_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse attribute sets joined to every directory row of their city, in id order."""
     stg = _staged(spark, base_dir)
     return core.in_key_order(core.dim_warehouse(stg.products, stg.geo_directory), "id_warehouse")
 
 
 def dim_status_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest status event per order item with the time it last shipped."""
     return core.dim_status_log(_staged(spark, base_dir).status_logs)
 
 
@@ -96,55 +108,67 @@ def _fact_and_dims(spark: SparkSession, base_dir: str):
 
 
 def agg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-order summary of the items that did not fail."""
     return marts.agg_orders(_fact_and_dims(spark, base_dir)[0])
 
 
 def daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item count and sales per day of month and month, years merged."""
     return marts.daily_sales(_fact_and_dims(spark, base_dir)[0])
 
 
 def best_day_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item count and sales per weekday, best-selling weekday first."""
     return marts.best_day_of_week(_fact_and_dims(spark, base_dir)[0])
 
 
 def top_products_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item count, sales and attributes per product name, most-sold first."""
     fact, dims = _fact_and_dims(spark, base_dir)
     return marts.top_products_by_orders(fact, dims.product)
 
 
 def unsuccessful_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cancelled, returned and failed items per product name, most declines first."""
     fact, dims = _fact_and_dims(spark, base_dir)
     return marts.unsuccessful_items(fact, dims.product, dims.manager)
 
 
 def not_in_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every item whose product shows no stock, for restocking follow-up."""
     fact, dims = _fact_and_dims(spark, base_dir)
     return marts.not_in_stock(fact, dims.product, dims.manager)
 
 
 def stats_by_manager(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manager scorecard with the sales rank inside the department."""
     fact, dims = _fact_and_dims(spark, base_dir)
     return marts.stats_by_manager(fact, dims.manager)
 
 
 def stats_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department scorecard with head and manager head count, best first."""
     fact, dims = _fact_and_dims(spark, base_dir)
     return marts.stats_by_department(fact, dims.manager, dims.department)
 
 
 def sales_by_calendar_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item counts by outcome and sales per calendar purchase date."""
     return marts.sales_by_calendar_date(_fact_and_dims(spark, base_dir)[0])
 
 
 def monthly_department_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items and sales per calendar month and department."""
     return marts.monthly_department_sales(_fact_and_dims(spark, base_dir)[0])
 
 
 def customer_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: orders, items, sales, first and last purchase date."""
     return marts.customer_sales_summary(_fact_and_dims(spark, base_dir)[0])
 
 
 def sales_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items and sales per stocking warehouse with the regions of its city."""
     fact, dims = _fact_and_dims(spark, base_dir)
     return marts.sales_by_warehouse(fact, dims.warehouse)
 
@@ -231,14 +255,17 @@ def manager_chain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per calendar month (HyperLogLog++)."""
     return sketches.approx_distinct_customers_by_month(SourceTables(spark, base_dir).order_items)
 
 
 def approx_item_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile line totals per payment method."""
     return sketches.approx_item_total_quantiles(_staged(spark, base_dir).order_items)
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products in at least 1% of the items, with estimated counts (frequent-items sketch)."""
     return sketches.approx_top_products(SourceTables(spark, base_dir).order_items)
 
 
