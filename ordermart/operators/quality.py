@@ -212,13 +212,19 @@ def _row_level(df: DataFrame, model: str, rules: list[Rule]) -> DataFrame:
         f"stack({len(rules)}, {stack}) as (column_name, check, failures)")
 
 
+def _unpivot(counts: DataFrame, rules: list[tuple[int, Rule]]) -> DataFrame:
+    """Turn one row of per-rule counts (columns r<i>) into one row per rule."""
+    stack = ", ".join(f"'{r.model}', '{r.column}', '{r.check}', cast(r{i} as bigint)" for i, r in rules)
+    return counts.selectExpr(f"stack({len(rules)}, {stack}) as (model, column_name, check, failures)")
+
+
 def _grouped_value_checks(df: DataFrame, model: str, rules: list[tuple[int, Rule]]) -> DataFrame:
     """Unique and accepted-values rules of one model in a single scan and shuffle.
 
     Each row contributes one (rule, value) pair per rule: every non-NULL
     value for a uniqueness rule, only disallowed values for an
     accepted-values rule. Pairs are counted per (rule, value) with partial
-    aggregation, then per rule: values seen more than once for
+    aggregation, then counted per rule: values seen more than once for
     uniqueness, distinct values for accepted values.
     """
     pairs = []
@@ -235,15 +241,10 @@ def _grouped_value_checks(df: DataFrame, model: str, rules: list[tuple[int, Rule
     exploded = (df.select(F.explode(F.array(*pairs)).alias("p"))
                 .select("p.rule", "p.vn", "p.vs", "p.present").where(F.col("present")))
     per_value = exploded.groupBy("rule", "vn", "vs").agg(F.count(F.lit(1)).alias("n"))
-    per_rule = per_value.groupBy("rule").agg(F.count_if(F.col("n") > 1).alias("repeated"),
-                                             F.count(F.lit(1)).alias("distinct_values"))
-    meta = df.sparkSession.createDataFrame(
-        [(i, r.model, r.column, r.check) for i, r in rules],
-        "rule int, model string, column_name string, check string")
-    joined = meta.join(per_rule, "rule", "left")
-    failures = F.when(F.col("check") == UNIQUE, F.col("repeated")).otherwise(F.col("distinct_values"))
-    return joined.select("model", "column_name", "check",
-                         F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
+    counts = per_value.agg(*[
+        F.count_if((F.col("rule") == i) & ((F.col("n") > 1) if r.check == UNIQUE else F.lit(True))).alias(f"r{i}")
+        for i, r in rules])
+    return _unpivot(counts, rules)
 
 
 def _relationship_checks(tables: Mapping[str, DataFrame], parent: tuple[str, str],
@@ -257,12 +258,8 @@ def _relationship_checks(tables: Mapping[str, DataFrame], parent: tuple[str, str
         children = part if children is None else children.unionByName(part)
     keys = tables[parent_model].select(F.col(parent_field).cast("bigint").alias("_parent_key"))
     orphans = children.join(keys, F.col("v") == F.col("_parent_key"), "left_anti")
-    per_rule = orphans.groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
-    spark = keys.sparkSession
-    meta = spark.createDataFrame([(i, r.model, r.column, r.check) for i, r in rules],
-                                 "rule int, model string, column_name string, check string")
-    return meta.join(per_rule, "rule", "left").select(
-        "model", "column_name", "check", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+    counts = orphans.agg(*[F.count_if(F.col("rule") == i).alias(f"r{i}") for i, _ in rules])
+    return _unpivot(counts, rules)
 
 
 def _parts(rules: list[Rule], tables: Mapping[str, DataFrame]) -> list[DataFrame]:

@@ -69,3 +69,28 @@ def test_status_dimension_aggregates_partially_before_the_shuffle(spark, sf01):
     plan = _plan(queries.dim_status_log(spark, sf01))
     assert "Window" not in plan
     assert "partial_max" in plan
+
+
+LAZY_QUERIES = [
+    "dim_manager", "dim_warehouse", "dim_status_log", "agg_orders", "daily_sales", "best_day_of_week",
+    "top_products_by_orders", "unsuccessful_items", "not_in_stock", "stats_by_manager",
+    "stats_by_department", "sales_by_calendar_date", "monthly_department_sales",
+    "customer_sales_summary", "sales_by_warehouse", "approx_top_products", "daily_demand_forecast",
+    "stale_open_items", "stock_cover_days", "check_relationships", "check_unique",
+]
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, sf001):
+    for name in LAZY_QUERIES:
+        plan = _plan(getattr(queries, name)(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_fact_salts_hot_keys_in_an_equi_join(spark, sf01):
+    from ordermart.plans import core
+
+    stg = build.staged(SourceTables(spark, sf01))
+    hot = core.find_hot_keys(SourceTables(spark, sf01).read("order_items"))
+    assert hot.products and hot.customers
+    plan = _plan(core.fct_order_item(stg.order_items, build.dimensions(stg), hot))
+    assert "_salt" in plan and "BroadcastNestedLoopJoin" not in plan
