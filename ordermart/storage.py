@@ -193,6 +193,18 @@ class TableStore:
             self._publish(folder, target_dir, nxt)
             nxt += 1
 
+    def compact(self, table: str, max_segments: int) -> bool:
+        """Rewrite `table` as one segment of a new version once it has more than `max_segments`.
+
+        Appends add one segment per load; compaction keeps listing and
+        planning cheap. The new version is committed atomically like any
+        replace, so readers see either all old segments or the compacted one.
+        """
+        if len(self._segments(table)) <= max_segments:
+            return False
+        self.replace(table, self.read(table))
+        return True
+
     def count(self, table: str) -> int | None:
         """Committed row count of a table, None if it has never been written."""
         df = self.read(table)

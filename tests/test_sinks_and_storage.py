@@ -108,3 +108,22 @@ def test_salted_join_equals_plain_left_join(spark):
     want = left.join(right, "k", "left")
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_compaction_keeps_rows_and_the_stored_maximum(spark, tmp_path):
+    from ordermart.sources.ingest import Feed, ingest_by_id, stored_max_key
+
+    # Three made-up loads of people, each with higher ids than the last.
+    rows = [(i, "customer", f"P{i}", "555", None, None, None, None) for i in range(1, 31)]
+    people = spark.createDataFrame(rows, schemas.PEOPLE)
+    store = storage.fresh_store(spark, "test-compact")
+    for upper in (10, 20, 30):
+        folder = str(tmp_path / f"load{upper}")
+        people.where(F.col("id_person") <= upper).write.parquet(folder)
+        ingest_by_id(spark, store, "raw_people", Feed("parquet", folder), "people",
+                     f"2025-01-0{upper // 10} 00:00:00", max_segments=2)
+    assert store.segment_count("raw_people") == 1
+    assert store.count("raw_people") == 30
+    assert stored_max_key(store, "raw_people", "id_person") == 30
+    stamps = {r["id_person"]: r["processed_at"].day for r in store.read("raw_people").collect()}
+    assert stamps[5] == 1 and stamps[15] == 2 and stamps[25] == 3
