@@ -70,7 +70,7 @@ class TableStore:
         out = []
         for status in self._fs.listStatus(p):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
+            if name.startswith(prefix) and status.isDirectory():
                 try:
                     out.append(int(name[len(prefix):]))
                 except ValueError:
