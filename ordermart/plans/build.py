@@ -28,6 +28,7 @@ def staged(src: SourceTables, load_ts: str = DEFAULT_LOAD_TS) -> Staged:
 
 
 def dimensions(stg: Staged) -> Dimensions:
+    """Full builds of the six dimensions the fact reads."""
     return core.build_dimensions(stg)
 
 

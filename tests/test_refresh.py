@@ -90,3 +90,11 @@ def test_stored_status_refresh_appends_only_touched_items(spark, sf01):
     assert as_bag(refresh.read_status_dimension(store).collect()) == as_bag(want.collect())
     refresh.store_status_refresh(store, logs)
     assert store.segment_count("dim_status_log") == 2
+
+
+def test_status_refresh_switch_selects_the_per_item_form(spark, sf001):
+    logs = build.staged(SourceTables(spark, sf001)).status_logs
+    first = core.dim_status_log(logs.where(F.col("status_timestamp") <= F.lit(dt.datetime(2024, 1, 1))))
+    switched = refresh.refresh_dim_status_log(first, logs, per_item=True)
+    direct = refresh.refresh_dim_status_log_per_item(first, logs)
+    assert as_bag(switched.collect()) == as_bag(direct.collect())
