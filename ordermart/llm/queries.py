@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.llm.exact_duplicates import exact_duplicates
 from ordermart.llm.near_duplicates import near_duplicates
 
 
@@ -14,3 +15,21 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on shingles of four words."""
     return near_duplicates(documents(spark, base_dir), shingle=4)
+
+
+def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space."""
+    return exact_duplicates(documents(spark, base_dir))
+
+
+#: What `exact_duplicate_groups` returns, stated as plain SQL over the documents.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+with hashed as (
+    select distinct doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) as text_sha256
+    from documents
+), grouped as (
+    select text_sha256, min(doc_id) as keep_id, count(*) as group_size from hashed group by text_sha256
+)
+select doc_id, keep_id, group_size, doc_id is not distinct from keep_id as kept, text_sha256
+from hashed join grouped using (text_sha256)
+"""
