@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.llm.exact_duplicates import exact_duplicates
 from ordermart.llm.near_duplicates import near_duplicates
+from ordermart.llm.passages import remove_repeated_passages
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,3 +35,9 @@ with hashed as (
 select doc_id, keep_id, group_size, doc_id is not distinct from keep_id as kept, text_sha256
 from hashed join grouped using (text_sha256)
 """
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document once passages of 13 words that earlier documents hold are removed."""
+    cut = remove_repeated_passages(documents(spark, base_dir), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
