@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.exact_duplicates import exact_duplicates
 from ordermart.llm.near_duplicates import near_duplicates
+from ordermart.llm.packing import pack
 from ordermart.llm.passages import remove_repeated_passages
+from ordermart.llm.tokens import count_tokens
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,3 +46,19 @@ def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document once passages of 13 words that earlier documents hold are removed."""
     cut = remove_repeated_passages(documents(spark, base_dir), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> Path:
+    """A vocabulary file in the folder that TOKENIZER_DIR names; only the driver reads it."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack(documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4096."""
+    return count_tokens(documents(spark, base_dir), tokenizer_file("piece_bpe_32k.model").read_bytes())
