@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.exact_duplicates import exact_duplicates
+from ordermart.llm.mixing import mix
 from ordermart.llm.near_duplicates import near_duplicates
 from ordermart.llm.packing import pack
 from ordermart.llm.passages import remove_repeated_passages
@@ -62,3 +63,14 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4096."""
     return count_tokens(documents(spark, base_dir), tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words taken from each document for a mix of one and a half times the corpus, sources weighing 3, 1, 2 in turn."""
+    docs = documents(spark, base_dir)
+    names = sorted((r[0] for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    weights = {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}
+    mixed, sizes, targets = mix(docs.withColumn("sources", F.array("source")), weights)
+    about = spark.createDataFrame([([s], sizes[s], targets[s]) for s in names], "sources array<string>, source_size long, target double")
+    return mixed.join(F.broadcast(about), "sources").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), F.col("sources")[0].alias("source"))
