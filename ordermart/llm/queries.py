@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.exact_duplicates import exact_duplicates
+from ordermart.llm.languages import fold, identify_languages
+from ordermart.llm.licences import scan_licences
 from ordermart.llm.mixing import mix
 from ordermart.llm.near_duplicates import near_duplicates
 from ordermart.llm.packing import pack
@@ -74,3 +76,17 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     about = spark.createDataFrame([([s], sizes[s], targets[s]) for s in names], "sources array<string>, source_size long, target double")
     return mixed.join(F.broadcast(about), "sources").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), F.col("sources")[0].alias("source"))
+
+
+def licence_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = scan_licences(documents(spark, base_dir))
+    return found.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
+
+
+def language_identification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name theirs."""
+    docs = documents(spark, base_dir)
+    held_out = fold("doc_id", 3) == 1
+    found = identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
