@@ -32,6 +32,10 @@ def _in_filter(bitmap: str, bit: str) -> Column:
     return F.coalesce(F.getbit(byte, F.pmod(position, F.lit(8)).cast("int")), F.lit(0)) == 1
 
 
+def _text_hash() -> Column:
+    return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row (doc_id, keep_id, group_size, kept, text_sha256) for each document of `docs` (doc_id, text).
 
@@ -44,8 +48,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     use_checkpoint_dir(spark)
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    hashed = docs.select(F.col("doc_id").cast("long"), F.unhex(F.sha2(text, 256)).alias("hash")).checkpoint()
+    hashed = docs.select(F.col("doc_id").cast("long"), F.unhex(_text_hash()).alias("hash")).checkpoint()
 
     set_bits = hashed.select(F.explode(F.array(_bit(1), _bit(2))).alias("bit")).groupBy("bit").count()
     repeated = set_bits.where("count > 1").groupBy(F.bitmap_bucket_number("bit").alias("row"))
@@ -64,3 +67,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     several = salted_left_join(candidates, groups, "hash", [r[0] for r in hot], "doc_id")
     return single.unionByName(several).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("hash")).alias("text_sha256"))
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `exact_duplicates` keeps, with all their columns.
+
+    Of rows that repeat both doc_id and text, any one stays.
+    """
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_hash"))
+    hashed = docs.withColumn("_hash", _text_hash())
+    same = hashed["doc_id"].eqNullSafe(kept["_kept"]) & (hashed["_hash"] == kept["_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.embeddings import near_vectors
 from ordermart.llm.exact_duplicates import exact_duplicates
 from ordermart.llm.languages import fold, identify_languages
 from ordermart.llm.licences import scan_licences
@@ -15,6 +16,7 @@ from ordermart.llm.mixing import mix
 from ordermart.llm.near_duplicates import near_duplicates
 from ordermart.llm.packing import pack
 from ordermart.llm.passages import remove_repeated_passages
+from ordermart.llm.quality import score_quality, train
 from ordermart.llm.tokens import count_tokens
 
 
@@ -67,13 +69,18 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_tokens(documents(spark, base_dir), tokenizer_file("piece_bpe_32k.model").read_bytes())
 
 
+def cyclic_weights(docs: DataFrame) -> dict:
+    """Weights 3, 1, 2 in turn for the sources of `docs` by code point, null last."""
+    names = sorted((r[0] for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    return {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}
+
+
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words taken from each document for a mix of one and a half times the corpus, sources weighing 3, 1, 2 in turn."""
     docs = documents(spark, base_dir)
-    names = sorted((r[0] for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s))
-    weights = {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}
+    weights = cyclic_weights(docs)
     mixed, sizes, targets = mix(docs.withColumn("sources", F.array("source")), weights)
-    about = spark.createDataFrame([([s], sizes[s], targets[s]) for s in names], "sources array<string>, source_size long, target double")
+    about = spark.createDataFrame([([s], sizes[s], targets[s]) for s in weights], "sources array<string>, source_size long, target double")
     return mixed.join(F.broadcast(about), "sources").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), F.col("sources")[0].alias("source"))
 
@@ -90,3 +97,17 @@ def language_identification(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold("doc_id", 3) == 1
     found = identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, base_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    held_out = fold("doc_id", 4) == 2
+    model = train(docs, labels.where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of all embeddings by cosine."""
+    return near_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
