@@ -12,25 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.joins import salted_left_join
+from ordermart.llm.filters import bit_of, filter_of, with_flag
 from ordermart.storage import use_checkpoint_dir
 
-#: Bits of the filter: at most 16 MB are broadcast, whatever the number of
-#: documents. A fuller filter lets more unrepeated rows be shuffled, no more.
-FILTER_BITS = 1 << 27
-#: Bits that one row of the filter holds, as Spark's bitmap functions lay them out.
-_ROW_BITS = 32768
-
-
-def _bit(seed: int) -> Column:
-    return F.pmod(F.xxhash64("hash", F.lit(seed)), F.lit(FILTER_BITS)) + 1
-
-
-def _in_filter(bitmap: str, bit: str) -> Column:
-    """Whether a row of the filter has the bit; a missing row has none."""
-    position = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, F.pmod(position, F.lit(8)).cast("int")), F.lit(0)) == 1
-
 
 def _text_hash() -> Column:
     return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
@@ -50,14 +34,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     use_checkpoint_dir(spark)
     hashed = docs.select(F.col("doc_id").cast("long"), F.unhex(_text_hash()).alias("hash")).checkpoint()
 
-    set_bits = hashed.select(F.explode(F.array(_bit(1), _bit(2))).alias("bit")).groupBy("bit").count()
-    repeated = set_bits.where("count > 1").groupBy(F.bitmap_bucket_number("bit").alias("row"))
-    repeated = repeated.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).checkpoint()
-    flagged = hashed
-    for k in (1, 2):
-        rows = F.broadcast(repeated.select(F.col("row").alias(f"row{k}"), F.col("bits").alias(f"bits{k}")))
-        flagged = flagged.withColumn(f"bit{k}", _bit(k)).withColumn(f"row{k}", F.bitmap_bucket_number(f"bit{k}")).join(rows, f"row{k}", "left")
-    flagged = flagged.select("doc_id", "hash", (_in_filter("bits1", "bit1") & _in_filter("bits2", "bit2")).alias("maybe"))
+    set_bits = hashed.select(F.explode(F.array(bit_of("hash", 1), bit_of("hash", 2))).alias("bit")).groupBy("bit").count()
+    repeated = filter_of(set_bits.where("count > 1")).checkpoint()
+    flagged = with_flag(with_flag(hashed, repeated, "first", "hash", 1), repeated, "second", "hash", 2)
+    flagged = flagged.withColumn("maybe", F.col("first") & F.col("second"))
 
     single = flagged.where("not maybe").select("doc_id", "hash", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     candidates = flagged.where("maybe").groupBy("doc_id", "hash").agg(F.lit(1).alias("one")).select("doc_id", "hash")

@@ -12,6 +12,7 @@ one symbol boundary that depends on words of the passage only.
 2. Only windows around boundaries in the filter are candidates. They are
    compared by the hash of all their words, which settles each exactly.
 3. Words that a repeated window covers are removed from the later document.
+   Only texts that lose words are shuffled to meet their positions.
 """
 
 from __future__ import annotations
@@ -23,13 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.filters import FILTER_BITS, bit_of, filter_of, with_flag
 from ordermart.llm.text import SPACE, blocks, distinct_per_document, mix, prefix_hashes, span_hashes
 from ordermart.storage import use_checkpoint_dir
 
-#: Bits of the filter: 16 MB at most reach the driver and each executor. A
-#: fuller filter lets more windows be compared and changes no result.
-FILTER_BITS = 1 << 27
-
 
 def rounds(window: int) -> tuple[list[int], int, int]:
     """Longest symbols (in words) that merge in each round, the reach of a boundary, and the longest phrase.
@@ -95,8 +93,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64))], ["stretch"])
 
     counted = known.select("text").mapInArrow(count, "stretch long").groupBy("stretch").count().where("count > 1")
-    bit = F.pmod("stretch", F.lit(FILTER_BITS)) + 1
-    rows = counted.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    rows = filter_of(counted.select((F.pmod("stretch", F.lit(FILTER_BITS)) + 1).alias("bit"))).collect()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in rows:
         part = np.frombuffer(row["bits"], np.uint8)
@@ -108,8 +105,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block, prefix, firsts, at, names in stretches(batch.column(1)):
                 bit = (names % np.uint64(FILTER_BITS)).astype(np.int64)
-                at = at[repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]
-                near = np.unique((at[:, None] - np.arange(phrase)).reshape(-1))
+                again = repeated.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+                # A window repeats only if every stretch inside it does.
+                cover = at[:, None] - np.arange(phrase)
+                near = np.setdiff1d(cover[again], cover[~again])
                 near = near[near >= 0]
                 document = np.searchsorted(firsts, near, "right") - 1
                 inside = near + window <= firsts[document + 1]
@@ -121,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     windows = known.mapInArrow(candidates, "window long, doc_id long, at int")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")).where("earliest < last").select("window", "earliest")
-    covered = windows.join(earliest, "window").where("doc_id > earliest").groupBy("doc_id").agg(F.collect_set("at").alias("at"))
+    covered = windows.join(earliest, "window").where("doc_id > earliest").groupBy("doc_id").agg(F.collect_set("at").alias("at")).checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,5 +145,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     pa.array(kept, pa.binary()).cast(pa.string()),
                 ], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return docs.join(covered, "doc_id", "left").select("doc_id", "text", "at").mapInArrow(
+    touched = filter_of(covered.select(bit_of("doc_id").alias("bit")))
+    flagged = with_flag(docs, touched, "touched", "doc_id")
+    whole = flagged.where("not touched").select("doc_id", "text", F.lit(None).cast("array<int>").alias("at"))
+    return flagged.where("touched").join(covered, "doc_id", "left").select("doc_id", "text", "at").union(whole).mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
