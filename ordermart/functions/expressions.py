@@ -26,7 +26,7 @@ def whole_units(price: Column) -> Column:
 
 def line_total(quantity: Column, price: Column, discount: Column) -> Column:
     """quantity * price minus the discount in hundredths of a currency unit, NULL if any input is."""
-    return (quantity * price - discount * F.lit(HUNDREDTH)).cast(LINE_TOTAL_TYPE)
+    return (quantity.cast("decimal(12,0)") * price - discount * F.lit(HUNDREDTH)).cast(LINE_TOTAL_TYPE)
 
 
 def sales(total: Column) -> Column:

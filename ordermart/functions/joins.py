@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task; larger ones
-# are joined with a shuffle (sort-merge, with AQE splitting skewed keys).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking that it has at most `max_rows` rows.
-
-    The count stops early: it only needs to know whether the bound is
-    exceeded, so it reads at most ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # A key holding at least this share of the rows is handled as hot.
 HOT_KEY_SHARE = 0.005
 # At most this many hot keys are tracked (1 / HOT_KEY_SHARE keys can qualify).

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ordermart.storage import use_checkpoint_dir
 
 
-def resolve_chains(edges: DataFrame, max_passes: int = 64) -> DataFrame:
+def resolve_chains(edges: DataFrame) -> DataFrame:
     """Resolve `edges(node, parent)` to `(node, top, depth)`.
 
     ``parent`` is NULL where a chain ends. ``top`` is where the chain from
@@ -36,9 +36,7 @@ def resolve_chains(edges: DataFrame, max_passes: int = 64) -> DataFrame:
     )
     state = _mark_done(state, ends).checkpoint()
     undone = state.where(~F.col("done")).count()
-    for _ in range(max_passes):
-        if undone == 0:
-            break
+    while undone:
         hop = state.select(F.col("node").alias("_via"), F.col("reach").alias("_reach2"),
                            F.col("steps").alias("_steps2"))
         moved = state.join(hop, (~state["done"]) & (state["reach"] == hop["_via"]), "left")

@@ -257,8 +257,10 @@ def _relationship_checks(tables: Mapping[str, DataFrame], parent: tuple[str, str
             F.col("v").isNotNull())
         children = part if children is None else children.unionByName(part)
     keys = tables[parent_model].select(F.col(parent_field).cast("bigint").alias("_parent_key"))
-    orphans = children.join(keys, F.col("v") == F.col("_parent_key"), "left_anti")
-    counts = orphans.agg(*[F.count_if(F.col("rule") == i).alias(f"r{i}") for i, _ in rules])
+    # Counted per key first, so a key with many child rows is one row in the join.
+    values = children.groupBy("rule", "v").agg(F.count(F.lit(1)).alias("n"))
+    orphans = values.join(keys, F.col("v") == F.col("_parent_key"), "left_anti")
+    counts = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("rule") == i, F.col("n"))), F.lit(0)).alias(f"r{i}") for i, _ in rules])
     return _unpivot(counts, rules)
 
 
@@ -309,8 +311,3 @@ def evaluate_now(rules: list[Rule], tables: Mapping[str, DataFrame], workers: in
             for part in results for r in part]
     spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
-def failed_rule_counts(report: DataFrame) -> DataFrame:
-    """Per model, the number of rules with failures above 0."""
-    return report.groupBy("model").agg(F.count_if(F.col("failures") > 0).cast("bigint").alias("failed_rules"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.functions.joins import broadcast_if_small
 
 
 def conform_to_schema(batch: DataFrame, schema: StructType) -> DataFrame:
@@ -68,7 +67,7 @@ def insert_new_keys(target: DataFrame | None, batch: DataFrame, key: str) -> Dat
     fresh = batch.dropDuplicates([key])
     if target is None:
         return fresh
-    batch_keys = broadcast_if_small(fresh.select(key).distinct())
+    batch_keys = fresh.select(key).distinct()
     stored = target.select(key).join(batch_keys, key, "left_semi")
     return without_keys(fresh, stored, key)
 

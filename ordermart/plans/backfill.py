@@ -32,20 +32,37 @@ from ordermart.storage import TableStore
 
 FACT = "fct_order_item"
 DAY_COLUMN = "_purchase_day"
+# Days that are built in one job; a stopped backfill keeps the ranges before.
+RANGE_DAYS = 180
 
 
 def backfill_by_day(store: TableStore, items: DataFrame, dims: Dimensions) -> DataFrame:
     """Replay the fact refresh for each pending purchase day, oldest first; returns the fact."""
-    spark = store.spark
     target = store.read(FACT)
     mark = high_water_mark(target, "purchased_at")
     pending = items.where(F.col("purchase_date").isNotNull())
     if mark is not None:
         pending = pending.where(F.col("purchase_date") > F.lit(mark))
+    first = _first_day(pending)
+    if first is None:
+        return target if target is not None else store.replace(FACT, core.fct_order_item(pending, dims))
     if target is not None and not pending.select("id_order_item").join(
             target.select("id_order_item"), "id_order_item", "left_semi").isEmpty():
         return _replay_with_merges(store, items, dims, mark)
 
+    while first is not None:
+        end = first + dt.timedelta(days=RANGE_DAYS - 1)
+        _store_days(store, pending.where(F.col("purchase_date").between(first, end)), dims)
+        first = _first_day(pending.where(F.col("purchase_date") > F.lit(end)))
+    return store.read(FACT)
+
+
+def _first_day(items: DataFrame) -> dt.date | None:
+    return items.agg(F.min("purchase_date")).first()[0]
+
+
+def _store_days(store: TableStore, pending: DataFrame, dims: Dimensions) -> None:
+    """Build the fact of some days in one job and commit it day by day, oldest first."""
     # Range-partitioning on (day, id) keeps each day in few files without
     # forcing a whole day into one task.
     batch = (core.fct_order_item(pending, dims, core.find_hot_keys(pending))
@@ -53,9 +70,8 @@ def backfill_by_day(store: TableStore, items: DataFrame, dims: Dimensions) -> Da
     scratch = f"{store.root}/_incoming/backfill-{uuid.uuid4().hex}"
     (batch.repartitionByRange(DAY_COLUMN, "id_order_item")
      .write.partitionBy(DAY_COLUMN).parquet(scratch))
-    days = sorted(r[0] for r in spark.read.parquet(scratch).select(DAY_COLUMN).distinct().collect())
+    days = sorted(r[0] for r in store.spark.read.parquet(scratch).select(DAY_COLUMN).distinct().collect())
     store.commit_folders(FACT, [f"{scratch}/{DAY_COLUMN}={day}" for day in days])
-    return store.read(FACT)
 
 
 def _replay_with_merges(store: TableStore, items: DataFrame, dims: Dimensions, mark) -> DataFrame:

@@ -5,12 +5,11 @@ dimension are both keyed by ``id_order_item``; the status dimension is a
 plain aggregation (no window), so its hot items are pre-aggregated on
 the map side. The small dimensions are pre-joined among themselves
 (manager with department, product with warehouse) so the fact side
-meets each key only once. The manager and warehouse sides are broadcast
-only after a row-count check (`broadcast_if_small`). Product and
-customer sides grow with the data and are shuffle-joined; product and
-customer ids that hold a large share of the items are found up front
-with a frequent-items sketch and salted (`salted_left_join`), so the
-best-selling product or the wholesale customer never fills a single
+meets each key only once. Spark picks each join's form by the measured
+size of its sides. Product, customer and manager ids that hold a large
+share of the items are found up front with a frequent-items sketch and
+salted (`salted_left_join`), so the best-selling product, the wholesale
+customer or the busiest manager never fills a single
 shuffle partition. AQE skew splitting remains on as a second line.
 """
 
@@ -22,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions.concurrency import run_concurrently
 from ordermart.functions.expressions import line_total
-from ordermart.functions.joins import broadcast_if_small, hot_keys, salted_left_join
+from ordermart.functions.joins import hot_keys, salted_left_join
 
 
 def dim_customer(people: DataFrame) -> DataFrame:
@@ -138,26 +136,19 @@ class Dimensions:
     status: DataFrame
 
 
-FACT_COLUMNS = [
-    "id_order_item", "id_order", "id_product", "id_customer", "id_manager", "id_warehouse",
-    "customer_name", "phone_num", "manager_name", "department", "quantity", "price",
-    "purchased_at", "shipped_at", "status", "payment_method", "shipping_method", "discount",
-    "left_in_stock", "total",
-]
-
-
 @dataclass
 class HotKeys:
     """Product and customer ids that hold a large share of the items."""
 
     products: list
     customers: list
+    managers: list
 
 
 def find_hot_keys(raw_items: DataFrame) -> HotKeys:
-    """Hot product and customer ids of an item source (one sketch pass per key column)."""
-    found = hot_keys(raw_items, ["id_product", "id_customer"])
-    return HotKeys(products=found["id_product"], customers=found["id_customer"])
+    """Hot product, customer and manager ids of an item source (one sketch pass per key column)."""
+    found = hot_keys(raw_items, ["id_product", "id_customer", "id_manager"])
+    return HotKeys(products=found["id_product"], customers=found["id_customer"], managers=found["id_manager"])
 
 
 def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = None) -> DataFrame:
@@ -173,16 +164,16 @@ def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = Non
         "id_order_item", F.col("status").alias("_latest_status"), F.col("shipped_at").alias("_shipped_ts"))
     managers = dims.manager.select("id_manager", F.col("name").alias("manager_name"), "id_department")
     departments = dims.department.select("id_department", F.col("name").alias("department"))
-    manager_dept, warehouses = run_concurrently([
-        lambda: broadcast_if_small(managers.join(departments, "id_department", "left").drop("id_department")),
-        lambda: broadcast_if_small(dims.warehouse.select(F.col("id_warehouse").alias("_wh"))),
-    ])
+    manager_dept = managers.join(departments, "id_department", "left").drop("id_department")
+    warehouses = dims.warehouse.select(F.col("id_warehouse").alias("_wh"))
     products = dims.product.select("id_product", "id_warehouse", "left_in_stock")
     product_site = products.join(warehouses, products["id_warehouse"] == warehouses["_wh"], "left").drop("_wh")
     customers = dims.customer.select("id_customer", F.col("name").alias("customer_name"), "phone_num")
 
-    with_status = items.join(status, "id_order_item", "left").join(manager_dept, "id_manager", "left")
-    with_product = salted_left_join(with_status, product_site, "id_product", hot and hot.products,
+    with_status = items.join(status, "id_order_item", "left")
+    with_manager = salted_left_join(with_status, manager_dept, "id_manager", hot and hot.managers,
+                                    spread_by="id_order_item")
+    with_product = salted_left_join(with_manager, product_site, "id_product", hot and hot.products,
                                     spread_by="id_order_item")
     enriched = salted_left_join(with_product, customers, "id_customer", hot and hot.customers,
                                 spread_by="id_order_item")

@@ -23,7 +23,7 @@ DECLINED = ["cancelled", "returned"]
 OPEN = ["pending", "shipped"]
 CATEGORICAL = ["payment", "shipping", "category"]
 NUMERIC = ["quantity", "price", "discount", "has_discount", "list_price", "stock", "order_size",
-           "tenure_days", "purchase_dow"]
+           "tenure_days", "purchase_dow", "shipped"]
 
 
 def _norm(col: str) -> F.Column:
@@ -35,6 +35,9 @@ def decline_features(items: DataFrame, logs: DataFrame, products: DataFrame, peo
     """One row per staged item: its latest status, a label when final, and model features."""
     latest = core.latest_event_per_item(logs).select(
         "id_order_item", F.lower(F.trim(F.col("status"))).alias("last_status"))
+    shipped = logs.groupBy("id_order_item").agg(
+        F.max((F.lower(F.trim(F.col("status"))) == "shipped").cast("double")).alias("shipped"))
+    latest = latest.join(shipped, "id_order_item")
     order_size = items.groupBy("id_order").agg(F.count(F.lit(1)).alias("order_size"))
     prod = products.select("id_product", F.col("category").alias("_category"),
                            F.col("price").cast("double").alias("list_price"),
@@ -48,6 +51,7 @@ def decline_features(items: DataFrame, logs: DataFrame, products: DataFrame, peo
         "id_order_item", "id_order", "last_status",
         F.when(F.col("last_status").isin(*DECLINED), 1.0)
         .when(F.col("last_status") == "delivered", 0.0).alias("label"),
+        F.coalesce(F.col("shipped"), F.lit(0.0)).alias("shipped"),
         _norm("payment_method").alias("payment"),
         _norm("shipping_method").alias("shipping"),
         _norm("_category").alias("category"),
@@ -75,8 +79,18 @@ def decline_pipeline() -> Pipeline:
 
 
 def train_decline_model(features: DataFrame):
-    """Fit the pipeline on items whose final status is known (declined or delivered)."""
-    return decline_pipeline().fit(features.where(F.col("label").isNotNull()))
+    """Fit the pipeline on items whose final status is known (declined or delivered).
+
+    An item counts once for each stage it went through: as it stood before
+    shipping, and again as shipped if it got that far. So the model learns
+    each stage's own rate.
+    """
+    return decline_pipeline().fit(by_stage(features.where(F.col("label").isNotNull())))
+
+
+def by_stage(features: DataFrame) -> DataFrame:
+    """One row for each item and stage reached: 0 before shipping, 1 shipped."""
+    return features.withColumn("shipped", F.explode(F.when(F.col("shipped") == 1, F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))))
 
 
 def item_decline_risk(items: DataFrame, logs: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
@@ -94,45 +108,44 @@ def item_decline_risk(items: DataFrame, logs: DataFrame, products: DataFrame, pe
 # -- demand forecast --------------------------------------------------------------------
 HORIZON_DAYS = 14
 RECENT_DAYS = 28
-HISTORY_WEEKS = 52
+HALF_LIFE_DAYS = 182
 # Evidence (items) at which the recent rate and a name's own weekday
 # profile get half the weight; below it they lean on the longer rate and
 # on the all-names weekday profile.
-LEVEL_SHRINK_ITEMS = 30.0
-PROFILE_SHRINK_ITEMS = 50.0
+LEVEL_SHRINK_ITEMS = 300.0
+PROFILE_SHRINK_ITEMS = 500.0
 
 
 def daily_demand_forecast(items: DataFrame, products: DataFrame, last_day: dt.date | None = None) -> DataFrame:
     """Item counts per product name for each of the 14 days after the data ends.
 
     forecast = level x weekday factor. The level blends the name's mean
-    daily count over the last 28 days with its mean over the last 52
-    weeks (days without sales count as 0), trusting the recent rate more
-    the more items it rests on. The weekday factor is the name's share of
-    sales on that weekday over the 52 weeks, shrunk towards the all-names
-    profile for thin histories. Everything is a grouped aggregate, so the
-    work is spread over the names and days.
+    daily count over the last 28 days with its mean over the whole history
+    (days without sales count as 0), trusting the recent rate more the more
+    items it rests on. In the history a sale counts half for every half
+    year of age. The weekday factor is the name's share of sales on that
+    weekday, shrunk towards the all-names profile for thin histories. Every
+    product name has a forecast, also one that was never sold. Items are
+    counted per product and day before they meet the names.
     """
-    names = products.select("id_product", F.col("name").alias("product_name"))
-    sold = (items.where(F.col("purchase_date").isNotNull())
-            .join(names, "id_product", "inner")
-            .where(F.col("product_name").isNotNull()))
-    first_day, data_end = sold.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+    names = products.select("id_product", F.col("name").alias("product_name")).where(F.col("product_name").isNotNull())
+    dated = items.where(F.col("purchase_date").isNotNull())
+    first_day, data_end = dated.agg(F.min("purchase_date"), F.max("purchase_date")).first()
     last_day = last_day or data_end
-    history_from = max(first_day, last_day - dt.timedelta(days=7 * HISTORY_WEEKS - 1))
-    history_days = float((last_day - history_from).days + 1)
+    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
+    history_days = (1 - decay ** ((last_day - first_day).days + 1)) / (1 - decay)
     recent_from = last_day - dt.timedelta(days=RECENT_DAYS - 1)
-    history = sold.where((F.col("purchase_date") >= F.lit(history_from))
-                         & (F.col("purchase_date") <= F.lit(last_day)))
-    history = history.withColumn("dow", F.dayofweek("purchase_date"))
-
-    per_name = history.groupBy("product_name").agg(
-        F.count_if(F.col("purchase_date") >= F.lit(recent_from)).alias("recent_items"),
-        F.count(F.lit(1)).alias("history_items"),
-    )
-    per_name_dow = history.groupBy("product_name", "dow").agg(F.count(F.lit(1)).alias("dow_items"))
-    overall_dow = history.groupBy("dow").agg(F.count(F.lit(1)).alias("all_dow_items"))
-    all_items = max(history.count(), 1)
+    sold = dated.where(F.col("purchase_date") <= F.lit(last_day)).groupBy("id_product", "purchase_date").agg(F.count(F.lit(1)).alias("items"))
+    history = sold.join(names, "id_product").select(
+        "product_name", F.dayofweek("purchase_date").alias("dow"),
+        F.when(F.col("purchase_date") >= F.lit(recent_from), F.col("items")).otherwise(F.lit(0)).alias("recent"),
+        (F.col("items") * F.pow(F.lit(decay), F.datediff(F.lit(last_day), "purchase_date"))).alias("weight"))
+
+    per_name_dow = history.groupBy("product_name", "dow").agg(F.sum("recent").alias("recent"), F.sum("weight").alias("dow_items"))
+    per_name = names.select("product_name").distinct().join(per_name_dow.groupBy("product_name").agg(
+        F.sum("recent").alias("recent_items"), F.sum("dow_items").alias("history_items")), "product_name", "left").na.fill(0)
+    overall_dow = per_name_dow.groupBy("dow").agg(F.sum("dow_items").alias("all_dow_items"))
+    all_items = overall_dow.agg(F.sum("all_dow_items")).first()[0] or 1.0
 
     recent_rate = F.col("recent_items") / F.lit(float(RECENT_DAYS))
     long_rate = F.col("history_items") / F.lit(history_days)
@@ -143,12 +156,11 @@ def daily_demand_forecast(items: DataFrame, products: DataFrame, last_day: dt.da
         F.explode(F.sequence(F.lit(last_day + dt.timedelta(days=1)),
                              F.lit(last_day + dt.timedelta(days=HORIZON_DAYS)))).alias("forecast_date"),
     ).withColumn("dow", F.dayofweek("forecast_date"))
-    with_profile = (horizon.join(per_name_dow, ["product_name", "dow"], "left")
-                    .join(overall_dow, "dow", "left"))
-    own = F.coalesce(F.col("dow_items"), F.lit(0)) * 7.0 / F.col("history_items")
-    pooled = F.coalesce(F.col("all_dow_items"), F.lit(0)) * 7.0 / F.lit(float(all_items))
-    w_profile = F.col("history_items") / (F.col("history_items") + F.lit(PROFILE_SHRINK_ITEMS))
-    factor = w_profile * own + (1 - w_profile) * pooled
+    with_profile = (horizon.join(per_name_dow.drop("recent"), ["product_name", "dow"], "left")
+                    .join(F.broadcast(overall_dow), "dow", "left"))  # seven rows
+    pooled = F.coalesce(F.col("all_dow_items"), F.lit(0.0)) * 7.0 / F.lit(float(all_items))
+    factor = ((F.coalesce(F.col("dow_items"), F.lit(0.0)) * 7.0 + F.lit(PROFILE_SHRINK_ITEMS) * pooled)
+              / (F.col("history_items") + F.lit(PROFILE_SHRINK_ITEMS)))
     return with_profile.select(
         "product_name", "forecast_date",
         (F.col("level") * factor).cast("double").alias("forecast_items"),

@@ -57,25 +57,18 @@ def refresh_dim_status_log(target: DataFrame | None, logs: DataFrame, per_item:
     return upsert_by_key(target, batch, "id_status")
 
 
-def touched_items(logs: DataFrame, target: DataFrame | None) -> DataFrame | None:
-    """Items with at least one event newer than the stored mark (None: every item)."""
-    mark = high_water_mark(target, "status_timestamp")
-    if mark is None:
-        return None
-    return logs.where(F.col("status_timestamp") > mark_literal(mark)).select("id_order_item").distinct()
+def newer_status_rows(target: DataFrame | None, logs: DataFrame) -> DataFrame:
+    """Rows of the status dimension for items with an event newer than the stored ones.
 
+    An item has such an event exactly when its latest event is one.
+    """
+    rows, mark = core.dim_status_log(logs), high_water_mark(target, "status_timestamp")
+    return rows if mark is None else rows.where(F.col("status_timestamp") > mark_literal(mark))
 
-def refresh_dim_status_log_per_item(target: DataFrame | None, logs: DataFrame) -> DataFrame:
-    """Status dimension that stays one row per item.
 
-    Items touched by newer events are recomputed from their whole history
-    (a semi-join selects their events) and upserted on the item id.
-    """
-    touched = touched_items(logs, target)
-    if touched is None:
-        return core.dim_status_log(logs)
-    history = logs.join(touched, "id_order_item", "left_semi")
-    return upsert_by_key(target, core.dim_status_log(history), "id_order_item")
+def refresh_dim_status_log_per_item(target: DataFrame | None, logs: DataFrame) -> DataFrame:
+    """Status dimension that stays one row per item: items with newer events are replaced."""
+    return upsert_by_key(target, newer_status_rows(target, logs), "id_order_item")
 
 
 STATUS_COLUMNS = ["id_order_item", "id_status", "status", "status_timestamp", "shipped_at"]
@@ -108,12 +101,10 @@ def store_status_refresh(store, logs: DataFrame) -> None:
     """
     table = "dim_status_log"
     current = read_status_dimension(store)
-    touched = touched_items(logs, current)
-    if touched is None:
+    if current is None:
         store.replace(table, core.dim_status_log(logs))
-        return
-    history = logs.join(touched, "id_order_item", "left_semi")
-    store.append_if_any(table, core.dim_status_log(history))
+    else:
+        store.append_if_any(table, newer_status_rows(current, logs))
     if store.segment_count(table) > STATUS_MAX_SEGMENTS:
         store.replace(table, read_status_dimension(store))
 

@@ -271,7 +271,7 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- streams ---------------------------------------------------------------------------
 def _table_glob(base_dir: str, name: str) -> str:
-    return f"{base_dir}/{name}.parquet*"
+    return f"{base_dir}/{name}.parque[t]"
 
 
 def _stream_store(spark: SparkSession, label: str):

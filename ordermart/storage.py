@@ -78,8 +78,11 @@ class TableStore:
         return sorted(out)
 
     def _version(self, table: str) -> int | None:
-        versions = self._children(f"{self.root}/{table}", VERSION_PREFIX)
-        return versions[-1] if versions else None
+        """The newest version that holds a segment."""
+        for version in reversed(self._children(f"{self.root}/{table}", VERSION_PREFIX)):
+            if self._children(self._version_path(table, version), SEGMENT_PREFIX):
+                return version
+        return None
 
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/{VERSION_PREFIX}{version}"
@@ -130,18 +133,25 @@ class TableStore:
         return path
 
     def _publish(self, staged: str, target_dir: str, segment: int) -> None:
-        parent = self._Path(target_dir)
-        self._fs.mkdirs(parent)
-        dest = self._Path(f"{target_dir}/{SEGMENT_PREFIX}{segment}")
-        if not self._fs.rename(self._Path(staged), dest):
-            raise RuntimeError(f"could not commit {staged} as {dest}")
+        """Commit a staged folder with one rename; a new version is put together before it is renamed."""
+        if self._fs.exists(self._Path(target_dir)):
+            self._rename(staged, f"{target_dir}/{SEGMENT_PREFIX}{segment}")
+            return
+        whole = f"{self.root}/_incoming/{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._Path(whole))
+        self._rename(staged, f"{whole}/{SEGMENT_PREFIX}{segment}")
+        self._fs.mkdirs(self._Path(target_dir).getParent())
+        self._rename(whole, target_dir)
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._Path(source), self._Path(target)):
+            raise RuntimeError(f"could not commit {source} as {target}")
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Commit `df` as the whole new content of `table`; returns the stored rows."""
         staged = self._stage(df)
-        version = self._version(table)
-        nxt = 0 if version is None else version + 1
-        self._publish(staged, self._version_path(table, nxt), 0)
+        versions = self._children(f"{self.root}/{table}", VERSION_PREFIX)
+        self._publish(staged, self._version_path(table, versions[-1] + 1 if versions else 0), 0)
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:

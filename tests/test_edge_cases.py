@@ -112,3 +112,111 @@ def test_quality_report_finds_the_known_failures(spark, small):
                 ("fct_order_item", "status", "not_null"), ("not_in_stock", "status", "not_null"),
                 ("fct_order_item", "total", "non_negative")]:
         assert report[key]["failures"] == 1 and report[key]["passed"] is False
+
+
+def test_staging_and_dimensions_of_the_small_shop(spark, small):
+    people = rows_by(queries.stg_people(spark, small), "id_person")
+    assert people[101]["id_manager"] == 0 and people[103]["id_manager"] == 101
+    assert [tuple(r) for r in queries.dim_customer(spark, small).collect()] == [
+        (201, "Dee Buyer", "555-0201", dt.date(2023, 3, 1))]
+    assert sorted(map(tuple, queries.dim_department(spark, small).collect())) == [
+        (1, "Electronics", 101), (2, "Furniture", 102)]
+    assert [r["left_in_stock"] for r in queries.dim_product(spark, small).orderBy("id_product").collect()] == [0, 5]
+    logs = rows_by(queries.dim_status_log(spark, small), "id_order_item")
+    assert {i: r["status"] for i, r in logs.items()} == {1: "Delivered", 2: "Pending", 3: "Cancelled"}
+    assert logs[1]["shipped_at"] == dt.datetime(2024, 1, 2, 9) and logs[2]["shipped_at"] is None
+
+
+def test_sales_by_date_month_customer_and_warehouse(spark, small):
+    dates = queries.sales_by_calendar_date(spark, small).collect()
+    assert sorted(map(tuple, dates)) == [(dt.date(2024, 1, 1), 2, Decimal("21.85"), 1, 1),
+                                         (dt.date(2025, 1, 1), 2, Decimal("11.00"), 0, 1)]
+    months = queries.monthly_department_sales(spark, small).collect()
+    assert sorted(map(tuple, months), key=str) == [
+        (2024, 1, "Electronics", 2, Decimal("21.85")), (2025, 1, "Electronics", 1, Decimal("11.00")), (2025, 1, None, 1, None)]
+    assert [tuple(r) for r in queries.customer_sales_summary(spark, small).collect()] == [
+        (201, "Dee Buyer", 3, 4, Decimal("32.85"), dt.date(2024, 1, 1), dt.date(2025, 1, 1))]
+    assert sorted(map(tuple, queries.sales_by_warehouse(spark, small).collect())) == [
+        (1, 2, Decimal("32.90"), "North"), (2, 2, Decimal("-0.05"), None)]
+
+
+def test_full_rebuild_counts_rows_and_failed_rules(spark, small):
+    built = {r["model"]: (r["row_count"], r["failed_rules"]) for r in queries.full_rebuild(spark, small).collect()}
+    assert len(built) == 21
+    assert built["fct_order_item"] == (4, 3) and built["dim_manager"] == (3, 1) and built["not_in_stock"] == (2, 1)
+    assert built["stats_by_department"] == (2, 0)
+
+
+def test_backfill_and_stream_build_the_same_fact(spark, small):
+    fact = sorted(map(tuple, queries.fct_order_item(spark, small).collect()), key=str)
+    assert sorted(map(tuple, queries.backfill_by_day(spark, small).collect()), key=str) == fact
+    assert sorted(map(tuple, queries.stream_fact_enrichment(spark, small).collect()), key=str) == fact
+
+
+def test_finished_backfill_returns_the_stored_fact(spark, small):
+    from ordermart import storage
+    from ordermart.plans import backfill, build, core
+    from ordermart.sources.tables import SourceTables
+
+    stg = build.staged(SourceTables(spark, small))
+    store, dims = storage.fresh_store(spark, "test-backfill"), core.build_dimensions(stg)
+    first = sorted(map(tuple, backfill.backfill_by_day(store, stg.order_items, dims).collect()), key=str)
+    again = sorted(map(tuple, backfill.backfill_by_day(store, stg.order_items, dims).collect()), key=str)
+    assert again == first and len(first) == 4
+
+
+def test_large_line_total_is_exact(spark):
+    from pyspark.sql import functions as F
+
+    from ordermart.functions.expressions import line_total
+
+    row = spark.createDataFrame([(30, 99999999, 1)], "q int, p int, d int").select(
+        line_total(F.col("q"), F.col("p"), F.col("d")).alias("t")).first()
+    assert row["t"] == Decimal("2999999969.99")
+
+
+def test_every_product_name_has_a_forecast(spark, small):
+    from ordermart.plans import predictive
+
+    items = spark.createDataFrame([(1, dt.date(2022, 1, 3)), (2, dt.date(2024, 1, 3))], "id_product long, purchase_date date")
+    products = spark.createDataFrame([(1, "old"), (2, "new"), (3, "unsold")], "id_product long, name string")
+    rows = predictive.daily_demand_forecast(items, products).collect()
+    total = {n: sum(r["forecast_items"] for r in rows if r["product_name"] == n) for n in ("old", "new", "unsold")}
+    assert len(rows) == 42 and 0 < total["old"] < total["new"] and total["unsold"] == 0
+
+
+def test_a_commit_stopped_at_any_rename_keeps_the_previous_version(spark):
+    from ordermart import storage
+
+    class Stopping(storage.TableStore):
+        left = -1
+
+        def _rename(self, source, target):
+            if self.left == 0:
+                raise KeyboardInterrupt
+            self.left -= 1
+            super()._rename(source, target)
+
+    store = Stopping(spark, storage.fresh_store(spark, "test-stop").root)
+    store.replace("t", spark.range(3))
+    for renames in (0, 1):
+        store.left = renames
+        with pytest.raises(KeyboardInterrupt):
+            store.replace("t", spark.range(9))
+        store.left = -1
+        assert store.count("t") == 3
+    assert store.replace("t", spark.range(5)).count() == 5
+
+
+def test_directory_csv_keeps_quotes_and_line_breaks_and_matches_columns_by_name(spark, tmp_path):
+    from ordermart.sources.ingest import read_geo_directory
+
+    # Made-up cities whose values need quoting.
+    (tmp_path / "a.csv").write_text(
+        'region,city,zip_code,area_type,population_class,timezone,geo_zone\n'
+        '"North, Upper","St ""Old"" Town",01234,urban,small,UTC,Z1\n"South\nBank",Low,9,rural,small,UTC,Z2\n')
+    rows = {r["city"]: r["region"] for r in read_geo_directory(spark, str(tmp_path)).collect()}
+    assert rows == {'St "Old" Town': "North, Upper", "Low": "South\nBank"}
+    (tmp_path / "b.csv").write_text("city,region,zip_code,area_type,population_class,timezone,geo_zone\nX,Y,1,urban,small,UTC,Z1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_geo_directory(spark, str(tmp_path)).collect()

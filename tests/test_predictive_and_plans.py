@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ordermart import queries
@@ -27,20 +27,21 @@ def test_forecast_beats_the_long_run_mean_on_held_out_days(spark, sf01):
                    (cut - stg.order_items.agg(F.min("purchase_date")).first()[0]).days + 1))).alias("mean")))
     scored = (forecast.join(actual, ["product_name", "forecast_date"], "left").join(history, "product_name", "left")
               .select(F.coalesce("actual", F.lit(0)).alias("a"), "forecast_items", F.coalesce("mean", F.lit(0.0)).alias("m")))
-    errs = scored.agg(F.avg(F.abs(F.col("a") - F.col("forecast_items"))).alias("ours"),
-                      F.avg(F.abs(F.col("a") - F.col("m"))).alias("naive")).first()
+    # Squared errors: absolute ones favour forecasting too little where most days have no sale.
+    errs = scored.agg(F.avg((F.col("a") - F.col("forecast_items")) ** 2).alias("ours"),
+                      F.avg((F.col("a") - F.col("m")) ** 2).alias("naive")).first()
     assert forecast.select("forecast_date").distinct().count() == 14
-    assert errs["ours"] <= errs["naive"] * 1.10
+    assert errs["ours"] < errs["naive"]
 
 
-def test_decline_model_is_no_worse_than_chance_on_held_out_items(spark, sf01):
+def test_decline_risk_follows_each_stage_on_held_out_items(spark, sf01):
     stg = build.staged(SourceTables(spark, sf01))
     feats = predictive.decline_features(stg.order_items, stg.status_logs, stg.products, stg.people)
     labelled = feats.where(F.col("label").isNotNull())
     train, test = labelled.randomSplit([0.8, 0.2], seed=11)
-    model = predictive.decline_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc >= 0.5
+    scores = predictive.train_decline_model(train).transform(predictive.by_stage(test))
+    rates = scores.groupBy("shipped").agg(F.avg("label").alias("real"), F.avg(vector_to_array("probability")[1]).alias("mean")).collect()
+    assert len(rates) == 2 and all(abs(r["real"] - r["mean"]) < 0.03 for r in rates)
     scored = queries.item_decline_risk(spark, sf01)
     assert scored.where("decline_risk < 0 or decline_risk > 1").count() == 0
     assert scored.select("current_status").distinct().count() <= 2

@@ -121,7 +121,9 @@ def test_compaction_keeps_rows_and_the_stored_maximum(spark, tmp_path):
         folder = str(tmp_path / f"load{upper}")
         people.where(F.col("id_person") <= upper).write.parquet(folder)
         ingest_by_id(spark, store, "raw_people", Feed("parquet", folder), "people",
-                     f"2025-01-0{upper // 10} 00:00:00", max_segments=2)
+                     f"2025-01-0{upper // 10} 00:00:00")
+    assert store.segment_count("raw_people") == 3
+    assert store.compact("raw_people", 2)
     assert store.segment_count("raw_people") == 1
     assert store.count("raw_people") == 30
     assert stored_max_key(store, "raw_people", "id_person") == 30
