@@ -360,6 +360,24 @@ def store_fact_refresh(store: TableStore, items: DataFrame, dims: Dimensions, as
                                                      as_of, refresh.FACT_LOOKBACK_DAYS))
 
 
+SALES_COLUMNS = ["total", "total_for_order", "total_sales", "total_loss"]
+
+
+def refresh_cycle(spark: SparkSession, sources: Sources, store: TableStore, load_ts: str, as_of: str, first_run: int = 1) -> DataFrame:
+    """Daily, hourly and daily job in this order, so that reports see the new fact; sales of each stored model added.
+
+    One row for each run and model: run, job, and the job's own columns, then sales.
+    """
+    rows = []
+    for run, job in enumerate([daily_refresh, hourly_refresh, daily_refresh], first_run):
+        for r in job(spark, sources, store, load_ts, as_of).collect():
+            table = store.read(r["model"]) if r["built"] else None
+            column = next((c for c in SALES_COLUMNS if table is not None and c in table.columns), None)
+            total = table.agg(F.sum(column)).first()[0] if column else None
+            rows.append((run, job.__name__, *r, total))
+    return spark.createDataFrame(rows, "run int, job string, model string, built boolean, row_count bigint, failed_rules bigint, sales decimal(38,2)")
+
+
 # -- full rebuild --------------------------------------------------------------
 MODEL_ORDER = [
     "stg_order_items", "stg_status_logs", "stg_products", "stg_people", "stg_geo_directory",

@@ -9,14 +9,15 @@ hot key costs one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.expressions import (
-    SALES_TYPE, SCORECARD_COLUMNS, count_where, joined_list, rollup_scorecard, sales, scorecard,
+    SALES_TYPE, SCORECARD_COLUMNS, count_where, joined_list, line_total, rollup_scorecard, sales, scorecard,
     weekday_name,
 )
+from ordermart.functions.joins import salted_left_join
 
 FAILED_FOR_ORDERS = ["Error", "Cancelled", "Returned"]
 
@@ -236,3 +237,97 @@ def stale_open_items(fact: DataFrame, as_of, stale_days: int = 14) -> DataFrame:
              F.min("purchased_at").alias("oldest_open_purchase"))
         .orderBy(F.col("stale_items").desc(), F.col("id_manager"))
     )
+
+
+def _event_order() -> Column:
+    """Sort key of status events: missing times first, ties by event id."""
+    return F.struct(F.col("status_timestamp").isNotNull().alias("timed"), "status_timestamp", "id_status")
+
+
+def status_transition_counts(logs: DataFrame) -> DataFrame:
+    """How often each item moves from one status to another, and how often that repeats an earlier status.
+
+    An item's events are first ordered within each day, then day after day,
+    so the item whose feed loops is spread over as many groups as it has days.
+    """
+    events = logs.dropDuplicates(["id_status"]).select("id_order_item", "status", _event_order().alias("at"))
+    key = ["id_order_item", F.to_date("at.status_timestamp")]
+    in_day = Window.partitionBy(*key).orderBy("at")
+    steps = events.withColumn("previous", F.lag(F.struct("status")).over(in_day))
+    within = steps.where("previous is not null").select(
+        "id_order_item", F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"), "at")
+
+    days = events.groupBy("id_order_item", F.to_date("at.status_timestamp").alias("day")).agg(
+        F.min(F.struct("at", "status")).alias("first"), F.max(F.struct("at", "status")).alias("last"))
+    by_day = Window.partitionBy("id_order_item").orderBy(F.col("day").asc_nulls_first())
+    between = days.withColumn("previous", F.lag("last").over(by_day)).where("previous is not null").select(
+        "id_order_item", F.col("previous.status").alias("from_status"), F.col("first.status").alias("to_status"), "first.at")
+
+    counts = within.unionByName(between).groupBy("id_order_item", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.min("at").alias("at"))
+    # A status is new only at its first event, unless the item began with it.
+    item, reached = Window.partitionBy("id_order_item"), Window.partitionBy("id_order_item", "to_status")
+    began = F.min(F.struct("at", "from_status")).over(item)["from_status"]
+    new = (F.col("at") == F.min("at").over(reached)) & ~F.col("to_status").eqNullSafe(began)
+    return counts.select("id_order_item", "from_status", "to_status", "transitions",
+                         (F.col("transitions") - new.cast("bigint")).alias("loops"))
+
+
+def shipping_times(items: DataFrame, product: DataFrame, status: DataFrame, hot_products: list | None = None) -> DataFrame:
+    """Days from purchase to shipping per warehouse and shipping method: counts, median and 90th percentile."""
+    shipped = items.select("id_order_item", "id_product", "shipping_method", "purchase_date").join(
+        status.select("id_order_item", "shipped_at"), "id_order_item", "left")
+    located = salted_left_join(shipped, product.select("id_product", "id_warehouse").distinct(), "id_product",
+                               hot_products, spread_by="id_order_item")
+    days = located.withColumn("days", F.datediff(F.col("shipped_at").cast("date"), "purchase_date"))
+    at_share = lambda p: F.expr(f"percentile_disc({p}) within group (order by days)").cast("int")
+    return days.groupBy("id_warehouse", "shipping_method").agg(
+        F.count(F.lit(1)).alias("num_items"), F.count("days").alias("shipped_items"),
+        at_share(0.5).alias("median_days"), at_share(0.9).alias("p90_days"))
+
+
+def products_bought_together(items: DataFrame, product: DataFrame, hot_products: list | None = None) -> DataFrame:
+    """Every pair of product names that some order contains together, with its lift.
+
+    A lift above 1 means that the two are bought together more often than
+    their own order counts would suggest.
+    """
+    names = product.where(F.col("name").isNotNull()).select("id_product", "name").distinct()
+    named = salted_left_join(items.where(F.col("id_order").isNotNull()).select("id_order_item", "id_order", "id_product"),
+                             names, "id_product", hot_products, spread_by="id_order_item")
+    baskets = named.where(F.col("name").isNotNull()).select("id_order", "name").distinct()
+    per_name = baskets.groupBy("name").agg(F.count(F.lit(1)).alias("orders"))
+    all_orders = F.lit(baskets.select("id_order").distinct().count())
+    a, b = baskets.withColumnRenamed("name", "product_a"), baskets.withColumnRenamed("name", "product_b")
+    pairs = a.join(b, "id_order").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("num_orders"))
+    counted = (pairs.join(per_name.toDF("product_a", "orders_a"), "product_a")
+               .join(per_name.toDF("product_b", "orders_b"), "product_b"))
+    lift = F.col("num_orders").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "num_orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def restated_monthly_sales(items: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each purchase month's sales as known when the month closed and as known now.
+
+    `items` are staged order items with `entered_at`, `logs` staged status
+    events with `received_at`: when each reached the source. Events are
+    reduced per item and month of receipt before they meet the items.
+    """
+    month = lambda c: F.trunc(F.col(c).cast("date"), "month")
+    latest = F.max(F.struct(_event_order().alias("at"), "status"))
+    known = logs.groupBy("id_order_item", month("received_at").alias("received")).agg(latest.alias("latest"))
+    sold = items.select("id_order_item", month("purchase_date").alias("month"), month("entered_at").alias("entered"), "quantity",
+                        line_total(F.col("quantity"), F.col("price"), F.col("discount")).alias("total"))
+    at_close = F.when(F.col("received") <= F.col("month"), F.col("latest"))
+    states = sold.join(known, "id_order_item", "left").groupBy("id_order_item", "month", "entered", "quantity", "total").agg(
+        F.max(at_close)["status"].alias("closed_status"), F.max("latest")["status"].alias("current_status"))
+    counts = lambda status: F.coalesce((F.col("quantity") != 0) & ~F.col(status).isin(*FAILED_FOR_ORDERS), F.lit(False))
+    states = states.select("month", "total", counts("current_status").alias("current"),
+                           (counts("closed_status") & (F.col("entered") <= F.col("month"))).alias("closed"))
+    amount = lambda flag: F.coalesce(sales(F.when(F.col(flag), F.col("total"))), F.lit(0)).cast(SALES_TYPE)
+    return states.groupBy("month").agg(
+        F.count_if("closed").alias("closed_items"), amount("closed").alias("closed_sales"),
+        F.count_if("current").alias("current_items"), amount("current").alias("current_sales"),
+        F.count_if(F.expr("current and not closed")).alias("gained_items"),
+        F.count_if(F.expr("closed and not current")).alias("lost_items"))

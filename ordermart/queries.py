@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas, storage
-from ordermart.operators import hierarchy, quality, sketches
-from ordermart.plans import backfill, build, core, jobs, marts, predictive, refresh, staging
+from ordermart.operators import hierarchy, quality, quarantine, sketches
+from ordermart.plans import backfill, build, changes, core, jobs, marts, predictive, refresh, staging
 from ordermart.plans.core import Dimensions
-from ordermart.sources.tables import SourceTables, stamp_load_time
+from ordermart.sources.tables import SourceTables, read_source, stamp_load_time
 from ordermart.streaming import feeds
 
 
@@ -173,6 +173,40 @@ def sales_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.sales_by_warehouse(fact, dims.warehouse)
 
 
+def status_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status changes of each order item, showing items whose status feed loops."""
+    return marts.status_transition_counts(_staged(spark, base_dir).status_logs)
+
+
+def shipping_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from purchase to shipping per warehouse and shipping method."""
+    stg = _staged(spark, base_dir)
+    return marts.shipping_times(stg.order_items, stg.products, core.dim_status_log(stg.status_logs), _hot(spark, base_dir).products)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product names that customers buy in the same order, for bundles and placement."""
+    stg = _staged(spark, base_dir)
+    return marts.products_bought_together(stg.order_items, stg.products, _hot(spark, base_dir).products)
+
+
+def restated_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales as known at the month's close and now, for a shop that records entry times."""
+    items, logs = read_source(spark, base_dir, "clean_order_items"), read_source(spark, base_dir, "clean_status_logs")
+    entered = staging.stg_order_items(items).join(items.select("id_order_item", "entered_at"), "id_order_item")
+    return marts.restated_monthly_sales(entered, logs)
+
+
+def sync_item_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact after the source's edits, deletions and late entries of order items."""
+    src, store = SourceTables(spark, base_dir), storage.fresh_store(spark, "item-changes")
+    changes.first_items(store, src.order_items)
+    items = changes.apply_changes(store, src.read("order_item_changes"))
+    stg = build.staged(src)
+    stg.order_items = staging.stg_order_items(items)
+    return store.replace("fct_order_item", build.fact(stg, hot=core.find_hot_keys(items)))
+
+
 # -- data quality ---------------------------------------------------------
 def _staging_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     stg = _staged(spark, base_dir)
@@ -229,6 +263,11 @@ def check_positive(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.evaluate(rules, tables).select("model", "column_name", "failures")
 
 
+def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that break a staging rule, with the rules; good and bad rows are stored apart."""
+    return quarantine.quarantine(storage.fresh_store(spark, "quarantine"), _staging_tables(spark, base_dir))
+
+
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole declared rule set over a full build: one row per rule."""
     store = storage.fresh_store(spark, "quality-report")

@@ -60,6 +60,12 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "people": PEOPLE,
     "geo_directory": GEO_DIRECTORY,
     "departments": DEPARTMENTS,
+    # Changes made to order items after their extract: the item's whole row after each.
+    "order_item_changes": StructType(
+        list(schema_of("id_change BIGINT, operation STRING, changed_at TIMESTAMP_NTZ").fields) + list(ORDER_ITEMS.fields)),
+    # The feeds of a shop that also records when each row reached the source.
+    "clean_order_items": StructType(list(ORDER_ITEMS.fields) + [StructField("entered_at", TimestampNTZType(), True)]),
+    "clean_status_logs": StructType(list(STATUS_LOGS.fields) + [StructField("received_at", TimestampNTZType(), True)]),
 }
 
 # Key of each source that is loaded incrementally by id.
