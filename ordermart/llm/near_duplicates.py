@@ -29,8 +29,8 @@ from ordermart.storage import use_checkpoint_dir
 
 #: Documents of a family that are compared with the whole family first.
 PIVOTS = 32
-#: Documents that one comparison task holds from either side.
-SIDE = 64
+#: Bytes of text that one comparison holds from either side, or one document if that is longer.
+SIDE_BYTES = 2 << 20
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +60,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, band_c
     spark = docs.sparkSession
     use_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    measured = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,35 +70,37 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, band_c
                 content = span_hashes(prefix_hashes(values), firsts[:-1], firsts[1:])
                 keys = bands(signatures(values, firsts, band_count * band_rows), band_rows)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, len(block)), pa.array(sizes, pa.int64()), pa.array(content.view(np.int64)),
+                    batch.column(0).slice(block.first, len(block)), batch.column(2).slice(block.first, len(block)),
+                    pa.array(sizes, pa.int64()), pa.array(content.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * band_count, keys.reshape(-1).view(np.int64)),
-                ], ["doc_id", "n_shingles", "content", "bands"])
+                ], ["doc_id", "n_bytes", "n_shingles", "content", "bands"])
 
-    signed = docs.mapInArrow(sign, "doc_id long, n_shingles long, content long, bands array<long>").checkpoint()
-    sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("r"), F.count("*").alias("copies"))
-    sets = sets.select("content", "copies", F.col("r.doc_id").alias("id"), "r.bands").checkpoint()
+    signed = measured.mapInArrow(sign, "doc_id long, n_bytes long, n_shingles long, content long, bands array<long>").checkpoint()
+    sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min(F.struct("doc_id", "n_bytes", "bands")).alias("r"), F.count("*").alias("copies"))
+    sets = sets.select("content", "copies", F.col("r.doc_id").alias("id"), "r.n_bytes", "r.bands").checkpoint()
 
     buckets = sets.where("id is not null").select("id", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     families = components(buckets.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
     sizes = families.groupBy("component").agg(F.count("*").alias("members"))
-    family = families.join(sizes, "component").withColumnRenamed("id", "doc_id")
-    texts = docs.join(family, "doc_id").checkpoint()
+    lengths = sets.groupBy("id").agg(F.sum("n_bytes").alias("n_bytes"))
+    family = families.join(sizes, "component").join(lengths, "id").withColumnRenamed("id", "doc_id").checkpoint()
+    texts = docs.join(family.select("doc_id"), "doc_id").checkpoint()
 
-    pivots = texts.where(_share("doc_id") * F.col("members") <= PIVOTS)
+    pivots = family.withColumn("query", _share("doc_id") * F.col("members") <= PIVOTS)
     links = _compare(texts, pivots, shingle, percent).checkpoint()
     groups = components(links)
-    placed = texts.where(F.col("members") > PIVOTS).select("doc_id", F.col("component").alias("family")).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = family.where(F.col("members") > PIVOTS).select("doc_id", F.col("component").alias("family")).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     largest = placed.groupBy("family", "component").count().groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    outside = placed.join(largest, "family").where("component <> largest").select("doc_id").distinct()
-    more = _compare(texts, texts.join(outside, "doc_id"), shingle, percent)
+    outside = placed.join(largest, "family").select("doc_id", (F.col("component") != F.col("largest")).alias("query"))
+    more = _compare(texts, family.join(outside, "doc_id"), shingle, percent)
     groups = components(links.union(more))
 
     found = sets.select("content", "copies", "id").join(groups, "id", "left").select("content", "copies", F.coalesce("component", "id").alias("component_id"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = [r[0] for r in found.where(F.col("copies") * partitions > signed.count()).select("content").collect()]
-    rows = salted_left_join(signed.drop("bands"), found, "content", hot, "doc_id")
+    rows = salted_left_join(signed.drop("bands", "n_bytes"), found, "content", hot, "doc_id")
     component = F.coalesce("component_id", "doc_id")
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
@@ -107,21 +110,25 @@ def _share(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(1 << 20)) / (1 << 20)
 
 
-def _compare(members: DataFrame, queries: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (a, b) between `queries` and all `members` of their families, confirmed on the full sets.
+def _compare(texts: DataFrame, family: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) between the queries and all documents of their families, confirmed on the full sets.
 
-    Both sides are dealt into blocks of about `SIDE` documents, and each
-    pair of blocks of a family is one group, so the largest family is
-    spread over as many tasks as it needs.
+    `family` has a row (doc_id, component, n_bytes, query) for each document.
+    Both sides are dealt into blocks of about `SIDE_BYTES`, and each pair of
+    blocks is one group, so the largest family is spread over as many tasks
+    as it needs. Blocks are laid out on ids alone; a text meets its blocks by doc_id.
     """
-    asked = queries.groupBy("component").agg(F.count("*").alias("asked"))
-    parts = lambda n: F.ceil(F.col(n) / SIDE).cast("int")
-    deal = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(n)), parts(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), parts(n) - 1))
-    members = members.join(asked, "component")
-    left = members.select("component", deal("members").alias("m"), every("asked").alias("q"), "doc_id", "text", F.lit(False).alias("query"))
-    queries = queries.join(asked, "component")
-    right = queries.select("component", every("members").alias("m"), deal("asked").alias("q"), "doc_id", "text", F.lit(True).alias("query"))
+    parts = lambda size: F.ceil(F.greatest(size, F.lit(1)) / SIDE_BYTES).cast("int")
+    blocked = family.groupBy("component").agg(parts(F.sum("n_bytes")).alias("ms"), parts(F.sum(F.when(F.col("query"), F.col("n_bytes")))).alias("qs"), F.max("query").alias("any")).where("any")
+    deal = lambda n, seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), n).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    cell = lambda m, q, query: F.struct(m.alias("m"), q.alias("q"), F.lit(query).alias("query"))
+    as_member = F.transform(every("qs"), lambda q: cell(deal(F.col("ms"), 1), q, False))
+    as_query = F.transform(every("ms"), lambda m: cell(m, deal(F.col("qs"), 2), True))
+    cells = F.when(F.col("query"), F.concat(as_member, as_query)).otherwise(as_member)
+    laid = texts.join(family.join(blocked, "component"), "doc_id").select("component", F.explode(cells).alias("cell"), "doc_id", "text")
+    # Dealt by the whole key: a join's partitioning by component alone would leave a family in one task.
+    laid = laid.select("component", "cell.*", "doc_id", "text").repartition("component", "m", "q")
 
     def confirm(table: pa.Table) -> pa.Table:
         ids, query = table["doc_id"].to_numpy(), table["query"].to_numpy()
@@ -146,4 +153,4 @@ def _compare(members: DataFrame, queries: DataFrame, shingle: int, percent: int)
         a, b = spanning_links(np.concatenate(a), np.concatenate(b))
         return pa.table({"a": a, "b": b})
 
-    return left.union(right).groupBy("component", "m", "q").applyInArrow(confirm, "a long, b long")
+    return laid.groupBy("component", "m", "q").applyInArrow(confirm, "a long, b long")

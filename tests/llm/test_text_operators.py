@@ -55,7 +55,9 @@ def groups(spark):
     return list(enumerate(texts))
 
 
-def test_near_duplicates_equal_brute_force(spark, groups):
+@pytest.mark.parametrize("side", [1000, near_duplicates.SIDE_BYTES])
+def test_near_duplicates_equal_brute_force(spark, groups, side, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SIDE_BYTES", side)
     sets = {}
     for i, text in groups:
         words = WORD.findall((text or "").lower())
