@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermart.storage import use_checkpoint_dir
 
+#: Links that one task handles at least, so that passes over few links write few shuffle files.
+TASK_LINKS = 10_000
+
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one link for each node, connecting exactly what the links (a, b) connect.
@@ -45,17 +48,19 @@ def components(links: DataFrame) -> DataFrame:
     """
     use_checkpoint_dir(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
+    state, count = None, edges.count()
     while True:
+        few = lambda df: df.coalesce(count // TASK_LINKS + 1)
+        edges = few(edges)
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = few(few(both.where("b > a").join(least, "a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = small.union(least.select("a", "m")).distinct().checkpoint()
+        small = few(large.join(least, "a")).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = few(small.union(few(least.select("a", "m"))).distinct()).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
             break
-        state = now
+        state, count = now, now[0]
     roots = edges.select(F.col("b").alias("id")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots.select("id", F.col("id").alias("component")))
