@@ -112,7 +112,7 @@ def test_changes_in_any_order_and_repeated(spark, sf001):
     items, feed = src.order_items, src.read("order_item_changes")
     # Made up for the test: changes that can't be applied.
     one = feed.orderBy("id_change").limit(1)
-    feed = feed.union(one.withColumns({"id_change": F.lit(-1).cast("long"), "operation": F.lit("touch")})).union(
+    feed = feed.union(one.withColumns({"id_change": F.lit(-4).cast("long"), "operation": F.lit("touch")})).union(
         one.withColumns({"id_change": F.lit(-2).cast("long"), "changed_at": F.lit(None).cast("timestamp_ntz")}))
     want = {r["id_order_item"]: tuple(r) for r in items.collect()}
     valid = [r for r in feed.collect() if r["operation"] in changes.OPERATIONS and r["changed_at"]]
