@@ -384,7 +384,7 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def stale_open_items(spark: SparkSession, base_dir: str, stale_days: int = 14) -> DataFrame:
     """Open items per manager and how many are older than `stale_days` at the last purchase date."""
     fact = _fact_and_dims(spark, base_dir)[0]
-    as_of = fact.agg(F.max("purchased_at")).first()[0]
+    as_of = SourceTables(spark, base_dir).read("order_items").agg(F.max("purchase_date")).first()[0]
     return marts.stale_open_items(fact, as_of, stale_days)
 
 
