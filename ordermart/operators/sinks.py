@@ -86,11 +86,12 @@ def recent_since(as_of: str | dt.date, days: int) -> dt.date:
 
 
 def merge_recent(target: DataFrame | None, batch: DataFrame, key: str, date_col: str,
-                 as_of: str | dt.date, days: int = 7) -> DataFrame:
+                 as_of: str | dt.date, days: int = 7, batch_keys: DataFrame | None = None) -> DataFrame:
     """Merge where only target rows dated on or after `as_of - days` can be matched and replaced.
 
     Older and undated target rows are never matched, so a batch row whose
-    key is stored with such a date is inserted next to it.
+    key is stored with such a date is inserted next to it. `batch_keys`
+    holds the batch's keys where a cheaper table than the batch has them.
     """
     if target is None:
         return batch
@@ -98,7 +99,8 @@ def merge_recent(target: DataFrame | None, batch: DataFrame, key: str, date_col:
     matchable = F.coalesce(F.col(date_col) >= since, F.lit(False))
     recent = target.where(matchable)
     rest = target.where(~matchable)
-    return rest.unionByName(upsert_by_key(recent, batch, key))
+    kept = without_keys(recent, batch if batch_keys is None else batch_keys, key)
+    return rest.unionByName(kept).unionByName(batch)
 
 
 def matched_recent_keys(target: DataFrame, batch: DataFrame, key: str, date_col: str,

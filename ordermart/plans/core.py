@@ -138,11 +138,11 @@ class Dimensions:
 
 @dataclass
 class HotKeys:
-    """Product and customer ids that hold a large share of the items."""
+    """Product, customer and manager ids that hold a large share of the items, with the parts to split each into."""
 
-    products: list
-    customers: list
-    managers: list
+    products: dict
+    customers: dict
+    managers: dict
 
 
 def find_hot_keys(raw_items: DataFrame) -> HotKeys:

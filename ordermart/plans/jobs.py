@@ -15,8 +15,10 @@ Every table write is an atomic commit (`ordermart.storage`), every
 incremental step is driven by marks read from stored tables, and empty
 batches write nothing; a job stopped at any point can simply be rerun
 and ends in the same state as one uninterrupted run. Rule outcomes are
-recorded in the store (``rule_results_<model>``, latest run only) so the
-daily job can see whether the fact passed its checks in the hourly run.
+recorded in the store (``rule_results_<model>``, latest run only) with the
+commit they are about, so the daily job can see whether the fact it reads
+passed its checks in the hourly run; a fact stored but not yet checked
+counts as not passed.
 
 Each job returns one row per model: model, built, row_count, failed_rules.
 """
@@ -117,6 +119,7 @@ class _Run:
         rules = quality.rules_of(models)
         if not rules:
             return counts
+        commits = {m: self.store.commit_id(m) for m in models}
         rows = quality.evaluate_now(rules, tables).collect()
         for r in rows:
             if r["failures"] > 0:
@@ -126,7 +129,8 @@ class _Run:
                 [(r["model"], r["column_name"], r["check"], r["failures"], r["passed"])
                  for r in rows if r["model"] == model],
                 "model string, column_name string, check string, failures bigint, passed boolean",
-            ).withColumn("run_ts", F.lit(self.load_ts).cast("timestamp_ntz"))
+            ).withColumns({"run_ts": F.lit(self.load_ts).cast("timestamp_ntz"),
+                           "checked_commit": F.lit(commits[model]).cast("string")})
             self.store.replace(rule_results_table(model), record)
         return counts
 
@@ -224,7 +228,7 @@ def daily_refresh(spark: SparkSession, sources: Sources, store: TableStore, load
 
     fact = tables["fct_order_item"]
     if fact is not None:
-        run.failed["fct_order_item"] = _last_recorded_failures(store, "fct_order_item") != 0
+        run.failed["fct_order_item"] = _recorded_failures(store, "fct_order_item") != 0
     dims = Dimensions(manager=tables["dim_manager"], department=tables["dim_department"],
                       product=tables["dim_product"], warehouse=tables["dim_warehouse"],
                       customer=tables["dim_customer"], status=refresh.read_status_dimension(store))
@@ -252,11 +256,14 @@ def rule_results_table(model: str) -> str:
     return f"rule_results_{model}"
 
 
-def _last_recorded_failures(store: TableStore, model: str) -> int | None:
+def _recorded_failures(store: TableStore, model: str) -> int | None:
+    """Failed rules of the stored `model`; None when its newest commit was not checked."""
     results = store.read(rule_results_table(model))
-    if results is None:
+    if results is None or "checked_commit" not in results.columns:
         return None
-    return results.where(F.col("failures") > 0).count()
+    checked = results.where(F.col("checked_commit") == store.commit_id(model))
+    rules, failed = checked.agg(F.count("*"), F.count_if(F.col("failures") > 0)).first()
+    return failed if rules else None
 
 
 def build_report(name: str, fact: DataFrame, dims: Dimensions) -> DataFrame:
@@ -345,19 +352,21 @@ def store_fact_refresh(store: TableStore, items: DataFrame, dims: Dimensions, as
     The usual batch matches no stored key inside the look-back window and
     is committed as one more segment: only the new rows are written. When
     stored keys do match, the merged table is committed as a new version.
+    Keys are compared on the staged items, so the joins run only to write.
     """
     target = store.read("fct_order_item")
-    batch = refresh.fact_batch(target, items, dims)
+    newer = refresh.newer_items(target, items)
+    batch = refresh.fact_batch(newer, dims)
     if target is None:
         store.replace("fct_order_item", batch)
         return
-    matched = matched_recent_keys(target, batch, "id_order_item", "purchased_at", as_of,
+    matched = matched_recent_keys(target, newer, "id_order_item", "purchased_at", as_of,
                                   refresh.FACT_LOOKBACK_DAYS)
     if matched.isEmpty():
         store.append_if_any("fct_order_item", batch)
     else:
         store.replace("fct_order_item", merge_recent(target, batch, "id_order_item", "purchased_at",
-                                                     as_of, refresh.FACT_LOOKBACK_DAYS))
+                                                     as_of, refresh.FACT_LOOKBACK_DAYS, newer))
 
 
 SALES_COLUMNS = ["total", "total_for_order", "total_sales", "total_loss"]

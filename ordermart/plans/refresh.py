@@ -109,17 +109,22 @@ def store_status_refresh(store, logs: DataFrame) -> None:
         store.replace(table, read_status_dimension(store))
 
 
-def fact_batch(target: DataFrame | None, items: DataFrame, dims: Dimensions) -> DataFrame:
-    """Fact rows for the items purchased after the latest stored purchase date."""
-    newer = newer_than(items, target, "purchase_date", "purchased_at")
+def newer_items(target: DataFrame | None, items: DataFrame) -> DataFrame:
+    """Staged items purchased after the latest stored purchase date."""
+    return newer_than(items, target, "purchase_date", "purchased_at")
+
+
+def fact_batch(newer: DataFrame, dims: Dimensions) -> DataFrame:
+    """Fact rows for the staged items in `newer`."""
     return core.fct_order_item(newer, dims, core.find_hot_keys(newer))
 
 
 def refresh_fct_order_item(target: DataFrame | None, items: DataFrame, dims: Dimensions,
                            as_of: str | dt.date) -> DataFrame:
     """New fact: newer items built and merged on the item id within a seven-day window."""
-    batch = fact_batch(target, items, dims)
-    return merge_recent(target, batch, "id_order_item", "purchased_at", as_of, FACT_LOOKBACK_DAYS)
+    newer = newer_items(target, items)
+    return merge_recent(target, fact_batch(newer, dims), "id_order_item", "purchased_at", as_of,
+                        FACT_LOOKBACK_DAYS, newer)
 
 
 def lost_late_items(items: DataFrame, fact: DataFrame, mark) -> DataFrame:

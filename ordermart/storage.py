@@ -93,6 +93,13 @@ class TableStore:
             return []
         return self._children(self._version_path(table, version), SEGMENT_PREFIX)
 
+    def commit_id(self, table: str) -> str | None:
+        """Names the newest commit of a table: every replace or append changes it; None if never written."""
+        version = self._version(table)
+        if version is None:
+            return None
+        return f"{version}.{self._children(self._version_path(table, version), SEGMENT_PREFIX)[-1]}"
+
     def exists(self, table: str) -> bool:
         return bool(self._segments(table))
 

@@ -104,10 +104,25 @@ def test_salted_join_equals_plain_left_join(spark):
     right = spark.createDataFrame(right_rows, "k bigint, v string")
     hot = hot_keys(left, ["k"])["k"]
     assert 1 in hot and 2 not in hot
-    got = salted_left_join(left, right, "k", hot, spread_by="x", fanout=7)
     want = left.join(right, "k", "left")
-    assert got.columns == want.columns
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    for split in (hot, {1: 4, 5: 2}, [1, 7]):
+        got = salted_left_join(left, right, "k", split, spread_by="x", fanout=7)
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_more_partitions_make_smaller_keys_hot(spark):
+    from ordermart.functions.joins import hot_keys
+
+    # Key 1 holds 30% of the rows, key 2 0.2%, every other key one row.
+    rows = spark.range(10_000).selectExpr("case when id < 3000 then 1 when id < 3020 then 2 else id end as k")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert set(hot_keys(rows, ["k"])["k"]) == {1}
+        spark.conf.set("spark.sql.shuffle.partitions", "1000")
+        assert hot_keys(rows, ["k"])["k"] == {1: 1024, 2: 4}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_compaction_keeps_rows_and_the_stored_maximum(spark, tmp_path):
