@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.text import LOWER, Block, blocks
 
-#: Documents for each language that the sample draws on, and bytes of each that are read, at most.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 80, 500
+#: Documents for each language that the sample draws on, at most; places in a long one that are read, and characters at each.
+SAMPLE_DOCUMENTS, SAMPLE_PLACES, SAMPLE_LENGTH = 80, 5, 100
 #: Letters of a text that are parsed in one go; longer texts are parsed stretch by stretch.
 STRETCH = 256
 
@@ -110,6 +110,18 @@ def phrases(block: Block, samples: tuple[bytes, ...]) -> np.ndarray:
     return total
 
 
+def _spread() -> Column:
+    """A short text whole; of a longer one a stretch from each of `SAMPLE_PLACES` equal parts, where a hash says.
+
+    So whatever all documents of a language open or close with can't crowd
+    out the rest, and one huge document doesn't blow up the automaton.
+    """
+    part = F.length("text") / SAMPLE_PLACES
+    draw = lambda i: F.pmod(F.xxhash64("doc_id", F.length("text"), F.lit(i)), F.lit(1 << 20)) / (1 << 20)
+    stretches = [F.substring("text", (part * i + draw(i) * (part - SAMPLE_LENGTH)).cast("int") + 1, SAMPLE_LENGTH) for i in range(SAMPLE_PLACES)]
+    return F.when(part <= SAMPLE_LENGTH, F.col("text")).otherwise(F.concat_ws("\n", *stretches))
+
+
 def language_samples(docs: DataFrame) -> dict[str, bytes]:
     """Some text of each language of `docs` (doc_id, text, lang), the same on every run; null languages are left out."""
     docs = docs.where("text is not null and lang is not null")
@@ -118,7 +130,7 @@ def language_samples(docs: DataFrame) -> dict[str, bytes]:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_DOCUMENTS / n)))
     draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 30)) / (1 << 30)
-    rows = docs.where(draw < share[F.col("lang")]).select("lang", "doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("text")).collect()
+    rows = docs.where(draw < share[F.col("lang")]).select("lang", "doc_id", _spread().alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["text"])):
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -173,6 +173,17 @@ def test_languages_and_quality_on_held_out_documents(spark, sf01, odd):
     assert set(judged.columns) == {*odd.columns, "predicted"} and judged.where("score between 0 and 1").count() == odd.count()
 
 
+def test_a_shared_opening_does_not_hide_a_language(spark, sf01):
+    """A made-up English notice of 650 characters stands before every Spanish document."""
+    notice = ("This document is provided by the public archive for reading and research. " * 9)[:650]
+    docs = queries.documents(spark, sf01).where("length(text) > 600")
+    docs = docs.withColumn("text", F.when(F.col("lang") == "es", F.concat(F.lit(notice), "text")).otherwise(F.col("text")))
+    held_out = languages.fold("doc_id", 3) == 1
+    found = languages.identify_languages(docs.where(held_out), docs.where(~held_out)).join(docs.select("doc_id", "lang"), "doc_id")
+    right = {r["lang"]: r["right"] for r in found.groupBy("lang").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")).alias("right")).collect()}
+    assert len(right) == 4 and min(right.values()) > 0.9
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
