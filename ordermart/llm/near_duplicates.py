@@ -54,7 +54,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, band_c
     stays. A to Z count as lower case. Null and wordless texts have no
     shingles and are linked with nothing. Rows that share a doc_id count as
     one document. A row without doc_id belongs to the group of its text and
-    is kept only if that group has no doc_id at all.
+    is kept only if that group has no doc_id at all; a text that no row with
+    a doc_id has is not compared with others.
     With the default bands a pair at 80 % is missed once in 20 million.
     """
     spark = docs.sparkSession
@@ -76,7 +77,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, band_c
                 ], ["doc_id", "n_bytes", "n_shingles", "content", "bands"])
 
     signed = measured.mapInArrow(sign, "doc_id long, n_bytes long, n_shingles long, content long, bands array<long>").checkpoint()
-    sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min(F.struct("doc_id", "n_bytes", "bands")).alias("r"), F.count("*").alias("copies"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n_bytes", "bands"))  # null would sort before every id
+    sets = signed.where("n_shingles > 0").groupBy("content").agg(F.min(named).alias("r"), F.count("*").alias("copies"))
     sets = sets.select("content", "copies", F.col("r.doc_id").alias("id"), "r.n_bytes", "r.bands").checkpoint()
 
     buckets = sets.where("id is not null").select("id", F.explode("bands").alias("band"))

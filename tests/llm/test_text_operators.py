@@ -76,6 +76,14 @@ def test_near_duplicates_equal_brute_force(spark, groups, side, monkeypatch):
         i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_copies_without_doc_id_leave_their_group_intact(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    found = near_duplicates.near_duplicates(table(spark, [(None, text), (3, text), (1, text), (5, near), (None, "alone here")])).collect()
+    assert sorted(((r["doc_id"], r["component_id"], r["kept"]) for r in found), key=str) == [
+        (1, 1, True), (3, 1, False), (5, 1, False), (None, 1, False), (None, None, True)]
+
+
 def test_signature_agreement_estimates_similarity():
     rng = np.random.default_rng(3)
     shared, own = rng.integers(0, 1 << 63, 800, np.uint64), rng.integers(0, 1 << 63, 200, np.uint64)
