@@ -1,10 +1,10 @@
-"""Licence notices found through a positional index of their rarest words.
+"""Licence notices found through a positional index of their words.
 
 Every notice is a template whose words are indexed with their positions.
 The corpus itself tells how rare each licence word is. A file is looked up
-by the rarest words of each template; each place found fixes where the
-whole template would stand, and the other words are then intersected by
-their relative positions.
+by one word of each template, the rarest of those that must be present, so
+no place is missed; each place found fixes where the whole template would
+stand, and the other words are then intersected by their relative positions.
 """
 
 from __future__ import annotations
@@ -42,8 +42,6 @@ NOTICES = [
 
 #: A notice counts when its words found weigh at least this share of all its words, by rarity.
 COVERAGE = 0.6
-#: Words of each notice that files are looked up by; a changed word leaves the others.
-LOOKED_UP = 3
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -106,10 +104,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                 found: list[tuple[np.ndarray, str, bool]] = []
                 for label, template, mandatory, whole in templates:
                     own = np.searchsorted(vocabulary, template)
-                    rarest = np.argsort(-rarity[own], kind="stable")[: 1 if whole else LOOKED_UP]
-                    begins = np.unique(np.concatenate([postings[word[postings] == own[j]] - j for j in rarest]))
-                    document = np.searchsorted(firsts, np.maximum(begins, 0) if whole else begins + rarest.max(), "right") - 1
-                    document = np.clip(document, 0, len(block) - 1)
+                    rarest = mandatory[rarity[own[mandatory]].argmax()]
+                    places = postings[word[postings] == own[rarest]]
+                    begins, document = places - rarest, np.searchsorted(firsts, places, "right") - 1
                     at = begins[:, None] + np.arange(len(own))
                     inside = (at >= firsts[document][:, None]) & (at < firsts[document + 1][:, None])
                     same = inside & (word[np.clip(at, 0, max(len(word) - 1, 0))] == own if len(word) else inside)

@@ -154,6 +154,20 @@ def test_licence_phrases_and_notices(spark, odd):
     assert licences.scan_licences(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("notice", licences.NOTICES, ids=lambda notice: notice[0])
+def test_notices_are_found_around_an_inserted_word(spark, notice):
+    """Made-up files: every notice with one word more, at each place outside the phrase that must stand in full."""
+    label, wording, phrase = notice
+    words, key = wording.split(), phrase.split()
+    at = next(i for i in range(len(words)) if words[i: i + len(key)] == key)
+    # All words are equally rare here, so the share of words on the phrase's side of the insertion is the coverage.
+    covered = {k: (len(words) - k if k <= at else k) / len(words) for k in range(1, len(words)) if not at < k < at + len(key)}
+    places = [k for k, share in covered.items() if abs(share - licences.COVERAGE) > 1e-6]
+    texts = [" ".join([*words[:k], "inserted", *words[k:]]) for k in places]
+    found = {r["doc_id"]: r["labels"] for r in licences.scan_licences(table(spark, enumerate(texts))).collect()}
+    assert [found[i] == label for i in range(len(places))] == [covered[k] > licences.COVERAGE for k in places]
+
+
 def test_mix_reaches_targets_with_the_least_repetition(spark):
     assert mixing.cheapest_flow({("a",): 100, ("a", "b"): 50, ("b",): 10}, {"a": 120, "b": 60}, 2) == {("a",): 100, ("a", "b"): 70, ("b",): 10}
     assert mixing.share_out({"a": 10, "b": 100, None: 100}, {"a": 3, "b": 1, None: 2}, 210, 2) == pytest.approx({"a": 20, "b": 190 / 3, None: 380 / 3})
