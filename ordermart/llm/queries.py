@@ -17,7 +17,9 @@ from ordermart.llm.near_duplicates import near_duplicates
 from ordermart.llm.packing import pack
 from ordermart.llm.passages import remove_repeated_passages
 from ordermart.llm.quality import score_quality, train
+from ordermart.llm.ranking import rank_documents
 from ordermart.llm.tokens import count_tokens
+from ordermart.llm.top_vectors import top_vectors
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,3 +113,13 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of all embeddings by cosine."""
     return near_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def nearest_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one, in steps of 1/256."""
+    return top_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
