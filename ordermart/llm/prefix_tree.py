@@ -239,7 +239,8 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     met = nodes.where("node is not null").groupBy("node").agg(F.min("conv_id").alias("conv_id"), F.first("depth").alias("depth"), F.first("parent").alias("parent"), *sums)
     met = met.join(ends, "node", "left").withColumn("ends_sha256", F.coalesce("sha", F.lit(_EMPTY_SHA256)))
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
-    every = nodes.where("node is null").select("parent", *columns).unionByName(
-        met.select("parent", F.lit(None).cast("long").alias("parent_conv_id"), *[c for c in columns if c != "parent_conv_id"]))
+    open_nodes = met.withColumn("parent_conv_id", F.lit(None).cast("long"))
+    under = nodes.where("node is null and parent is not null").select("parent", *columns).unionByName(open_nodes.where("depth > 0").select("parent", *columns))
     above = met.select(F.col("node").alias("parent"), F.col("conv_id").alias("above"))
-    return every.join(above, "parent", "left").withColumn("parent_conv_id", F.coalesce("parent_conv_id", "above")).select(*columns)
+    placed = under.join(above, "parent").withColumn("parent_conv_id", F.col("above")).select(*columns)
+    return nodes.where("node is null and parent is null").select(*columns).unionByName(open_nodes.where("depth = 0").select(*columns)).unionByName(placed)
