@@ -16,7 +16,7 @@ from ordermart.operators import hierarchy, quality, quarantine, sketches
 from ordermart.plans import backfill, build, changes, core, jobs, marts, predictive, refresh, staging
 from ordermart.plans.core import Dimensions
 from ordermart.sources.tables import SourceTables, read_source, stamp_load_time
-from ordermart.streaming import feeds
+from ordermart.streaming import feeds, shipments
 
 
 def _staged(spark: SparkSession, base_dir: str):
@@ -368,6 +368,16 @@ def stream_fact_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read("fct_order_item")
 
 
+def stream_overdue_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for items of the clean shop that weren't shipped within three days, from both feeds read as streams."""
+    store, ckpt = _stream_store(spark, "stream-overdue")
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", shipments.STATE_STORE)
+    items, logs = (feeds.read_stream(session, _table_glob(base_dir, name), name) for name in ("clean_order_items", "clean_status_logs"))
+    feeds.run_to_end(shipments.overdue_shipments_stream(items, logs, store, "shipment_alerts", ckpt))
+    return shipments.alerts(store, "shipment_alerts")
+
+
 # -- predictive reports ----------------------------------------------------------------
 def item_decline_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that each open order item ends cancelled or returned."""

@@ -50,8 +50,9 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
-           output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
+def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
+          output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    """Hand each micro-batch to `handler`, either until the source is read or once a minute for good."""
     writer = df.writeStream.foreachBatch(handler).outputMode(output_mode).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -68,7 +69,7 @@ def ingest_items_stream(items: DataFrame, store: TableStore, table: str, checkpo
         fresh = insert_new_keys(store.read(table), stamped, "id_order_item")
         store.append_if_any(table, fresh)
 
-    return _start(items, checkpoint, handle, available_now=available_now)
+    return start(items, checkpoint, handle, available_now=available_now)
 
 
 # -- latest status per item ------------------------------------------------------------
@@ -86,7 +87,7 @@ def latest_status_stream(logs: DataFrame, store: TableStore, table: str, checkpo
         if store.segment_count(table) > refresh.STATUS_MAX_SEGMENTS:
             store.replace(table, refresh.read_status_dimension(store, table))
 
-    return _start(latest, checkpoint, handle, output_mode="update", available_now=available_now)
+    return start(latest, checkpoint, handle, output_mode="update", available_now=available_now)
 
 
 # -- running daily sales -------------------------------------------------------------
@@ -102,7 +103,7 @@ def daily_sales_stream(items: DataFrame, store: TableStore, table: str, checkpoi
     def handle(result: DataFrame, batch_id: int) -> None:
         store.replace(table, result)
 
-    return _start(totals, checkpoint, handle, output_mode="complete", available_now=available_now)
+    return start(totals, checkpoint, handle, output_mode="complete", available_now=available_now)
 
 
 # -- running rule violations ------------------------------------------------------------
@@ -133,7 +134,7 @@ def quality_counts_stream(items: DataFrame, store: TableStore, table: str, check
         rows = result.selectExpr(f"stack({len(names)}, {stack}) as (rule, failures)")
         store.replace(table, rows.select("rule", F.col("failures").cast("bigint")))
 
-    return _start(counts, checkpoint, handle, output_mode="complete", available_now=available_now)
+    return start(counts, checkpoint, handle, output_mode="complete", available_now=available_now)
 
 
 # -- fact enrichment ----------------------------------------------------------------------
@@ -148,4 +149,4 @@ def fact_enrichment_stream(items: DataFrame, dims: Dimensions, store: TableStore
             staged = insert_new_keys(stored.select("id_order_item"), staged, "id_order_item")
         store.append_if_any(table, core.fct_order_item(staged, dims))
 
-    return _start(items, checkpoint, handle, available_now=available_now)
+    return start(items, checkpoint, handle, available_now=available_now)
