@@ -1,10 +1,11 @@
-"""History of each warehouse's city, address and lead, from their dated copies on products."""
+"""History of each warehouse's city, address and lead, from their dated copies on products, and its use on past sales."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.joins import salted_left_join
 from ordermart.storage import TableStore
 
 VALUES = ["city", "address", "id_responsible"]
@@ -38,3 +39,33 @@ def refresh_warehouse_history(store: TableStore, new_products: DataFrame) -> Dat
     if stored is not None:
         observed = stored.unionByName(observed).groupBy("id_warehouse", "day").agg(F.max("shown").alias("shown"))
     return store.replace("dim_warehouse_history", versions(store.replace("warehouse_observations", observed)))
+
+
+def in_force(asked: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows of `asked` (id_warehouse, day; no row twice) with the version of `history` that was valid on that day.
+
+    Questions and versions are put in one order per warehouse, and each
+    question takes the last version before it. Days before the first version
+    have none.
+    """
+    version = F.struct(*VALUES, "valid_from", "valid_to")
+    both = history.select("id_warehouse", F.col("valid_from").alias("day"), version.alias("version")).unionByName(
+        asked.select("id_warehouse", "day"), allowMissingColumns=True)
+    so_far = Window.partitionBy("id_warehouse").orderBy("day", F.col("version").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("found", F.last("version", ignorenulls=True).over(so_far)).where("version is null")
+    ended = F.col("found.valid_to") <= F.col("day")
+    return found.select("id_warehouse", "day", F.when(F.coalesce(ended, F.lit(False)), None).otherwise(F.col("found")).alias("found"))
+
+
+def warehouse_at_purchase(items: DataFrame, products: DataFrame, history: DataFrame, hot_products: dict | None = None) -> DataFrame:
+    """Each staged item with the city, address and lead that its warehouse had on the day of purchase.
+
+    Versions are looked up once per warehouse and day, not per item, so a
+    warehouse with most of the sales is no burden.
+    """
+    sites = products.select("id_product", "id_warehouse")
+    sold = salted_left_join(items.select("id_order_item", "purchase_date", "id_product"), sites, "id_product", hot_products, "id_order_item")
+    days = sold.select("id_warehouse", F.col("purchase_date").alias("day")).where("id_warehouse is not null and day is not null").distinct()
+    found = in_force(days, history).withColumnRenamed("day", "purchase_date")
+    return sold.join(found, ["id_warehouse", "purchase_date"], "left").select(
+        "id_order_item", "purchase_date", "id_warehouse", *[f"found.{c}" for c in VALUES], "found.valid_from")

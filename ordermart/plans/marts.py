@@ -331,3 +331,42 @@ def restated_monthly_sales(items: DataFrame, logs: DataFrame) -> DataFrame:
         F.count_if("current").alias("current_items"), amount("current").alias("current_sales"),
         F.count_if(F.expr("current and not closed")).alias("gained_items"),
         F.count_if(F.expr("closed and not current")).alias("lost_items"))
+
+
+def sales_cube(fact: DataFrame) -> DataFrame:
+    """Items and sales by department, warehouse and month, with every subtotal.
+
+    The all_* columns tell a total over a dimension from that dimension's NULL.
+    The fact is summed once at the finest level, and the cube adds up the sums.
+    """
+    dimensions = ["department", "id_warehouse", "month"]
+    finest = fact.withColumn("month", F.trunc("purchased_at", "month")).groupBy(*dimensions).agg(
+        F.count(F.lit(1)).alias("items"), sales("total").alias("sales"))
+    flags = {"all_departments": "department", "all_warehouses": "id_warehouse", "all_months": "month"}
+    return finest.cube(*dimensions).agg(
+        *[(F.grouping(c) == 1).alias(flag) for flag, c in flags.items()],
+        F.sum("items").alias("total_items"), F.sum("sales").cast(SALES_TYPE).alias("total_sales"))
+
+
+ENDING_STATUSES = ["Delivered", "Cancelled"]
+
+
+def delivery_time_curves(items: DataFrame, logs: DataFrame, product: DataFrame, hot_products: dict | None = None) -> DataFrame:
+    """Per warehouse, the share of items still waiting after so many days (Kaplan-Meier estimate).
+
+    Items without an end wait until the last event of the whole feed; they
+    and cancelled ones count as waiting up to their day, and not after it.
+    """
+    ending = F.struct("status_timestamp", (F.col("status") != "Delivered").alias("cancelled"))
+    ends = logs.where(F.col("status").isin(*ENDING_STATUSES) & F.col("status_timestamp").isNotNull()).groupBy("id_order_item").agg(F.min(ending).alias("end"))
+    heard = F.lit(logs.agg(F.max("status_timestamp")).first()[0]).cast("timestamp_ntz")
+    waited = items.select("id_order_item", "id_product", "purchase_date").join(ends, "id_order_item", "left").select(
+        "id_order_item", "id_product", F.datediff(F.coalesce("end.status_timestamp", heard).cast("date"), "purchase_date").alias("days"),
+        F.coalesce(~F.col("end.cancelled"), F.lit(False)).alias("arrived")).where("days >= 0")
+    located = salted_left_join(waited, product.select("id_product", "id_warehouse").distinct(), "id_product", hot_products, "id_order_item")
+    per_day = located.groupBy("id_warehouse", "days").agg(F.count(F.lit(1)).alias("items"), F.count_if("arrived").alias("delivered"))
+    site = Window.partitionBy("id_warehouse")
+    at_risk = F.sum("items").over(site.orderBy(F.desc("days")))
+    curve = per_day.withColumn("at_risk", at_risk).where("delivered > 0")
+    waiting = F.product(1 - F.col("delivered") / F.col("at_risk")).over(site.orderBy("days"))
+    return curve.select("id_warehouse", "days", "at_risk", "delivered", waiting.alias("still_waiting"))

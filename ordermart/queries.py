@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas, storage
 from ordermart.operators import hierarchy, quality, quarantine, sketches
-from ordermart.plans import backfill, build, changes, core, jobs, marts, predictive, refresh, staging
+from ordermart.plans import backfill, build, changes, core, history, jobs, marts, predictive, refresh, staging
 from ordermart.plans.core import Dimensions
 from ordermart.sources.tables import SourceTables, read_source, stamp_load_time
 from ordermart.streaming import feeds, shipments
@@ -207,6 +207,24 @@ def sync_item_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.replace("fct_order_item", build.fact(stg, hot=core.find_hot_keys(items)))
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items and sales by department, warehouse and month with all subtotals."""
+    return marts.sales_cube(_fact_and_dims(spark, base_dir)[0])
+
+
+def warehouse_at_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each item's warehouse was, and who led it, on the day of purchase."""
+    stg = _staged(spark, base_dir)
+    versions = history.versions(history.observations(stg.products))
+    return history.warehouse_at_purchase(stg.order_items, stg.products, versions, _hot(spark, base_dir).products)
+
+
+def delivery_time_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long customers of each warehouse wait for delivery, open items included."""
+    stg = _staged(spark, base_dir)
+    return marts.delivery_time_curves(stg.order_items, stg.status_logs, core.dim_product(stg.products), _hot(spark, base_dir).products)
+
+
 # -- data quality ---------------------------------------------------------
 def _staging_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     stg = _staged(spark, base_dir)
@@ -298,6 +316,12 @@ def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> Da
     return sketches.approx_distinct_customers_by_month(SourceTables(spark, base_dir).order_items)
 
 
+def distinct_customers_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct customers from any month to any later one, out of stored daily sketches."""
+    days = sketches.add_customer_days(storage.fresh_store(spark, "customer-days"), SourceTables(spark, base_dir).read("order_items"))
+    return sketches.distinct_customers_between_months(days)
+
+
 def approx_item_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile line totals per payment method."""
     return sketches.approx_item_total_quantiles(_staged(spark, base_dir).order_items)
