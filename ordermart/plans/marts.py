@@ -18,6 +18,7 @@ from ordermart.functions.expressions import (
     weekday_name,
 )
 from ordermart.functions.joins import salted_left_join
+from ordermart.operators.linkage import nearest_names
 
 FAILED_FOR_ORDERS = ["Error", "Cancelled", "Returned"]
 
@@ -370,3 +371,13 @@ def delivery_time_curves(items: DataFrame, logs: DataFrame, product: DataFrame,
     curve = per_day.withColumn("at_risk", at_risk).where("delivered > 0")
     waiting = F.product(1 - F.col("delivered") / F.col("at_risk")).over(site.orderBy("days"))
     return curve.select("id_warehouse", "days", "at_risk", "delivered", waiting.alias("still_waiting"))
+
+
+def match_warehouse_cities(products: DataFrame, geo: DataFrame) -> DataFrame:
+    """The directory city that is probably meant by each warehouse city that isn't in the directory as spelt."""
+    cities = products.where("warehouse_city is not null").groupBy("warehouse_city").agg(F.count(F.lit(1)).alias("num_products"))
+    directory = geo.select(F.col("city").alias("name")).distinct()
+    unknown = cities.join(directory, cities["warehouse_city"] == directory["name"], "left_anti")
+    found = nearest_names(unknown.select(F.col("warehouse_city").alias("name")), directory)
+    return unknown.join(found, unknown["warehouse_city"] == found["name"]).select(
+        "warehouse_city", F.col("match").alias("matched_city"), "edits", "num_products")
