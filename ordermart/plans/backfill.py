@@ -3,11 +3,10 @@
 A naive replay runs a full Spark refresh per day: hundreds of jobs each
 re-reading the items. Instead the fact rows of every pending day are
 built in one distributed job (the dimensions are the same for every
-day), written to a scratch folder partitioned by purchase day, and then
-committed day by day, oldest first. Each commit renames one day's folder
-into the stored fact as a new segment, so it is atomic and cheap, and a
-stopped backfill resumes from the stored mark: the days already
-committed are never built again.
+day), written as one partition for each purchase day, and then made
+visible day by day, oldest first. Each day takes one catalog statement, so
+it is atomic and cheap, and a stopped backfill resumes from the stored
+mark: the days already visible are never built again.
 
 The per-day merge of the refresh can only replace stored rows whose key
 is also in the day's batch. Staged items hold one row per id, so a
@@ -19,11 +18,12 @@ merge per day.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.concurrency import run_concurrently
 from ordermart.operators.incremental import high_water_mark
 from ordermart.plans import core
 from ordermart.plans.core import Dimensions
@@ -31,7 +31,7 @@ from ordermart.plans.jobs import store_fact_refresh
 from ordermart.storage import TableStore
 
 FACT = "fct_order_item"
-DAY_COLUMN = "_purchase_day"
+TURN = "_turn"
 # Days that are built in one job; a stopped backfill keeps the ranges before.
 RANGE_DAYS = 180
 
@@ -50,6 +50,7 @@ def backfill_by_day(store: TableStore, items: DataFrame, dims: Dimensions) -> Da
             target.select("id_order_item"), "id_order_item", "left_semi").isEmpty():
         return _replay_with_merges(store, items, dims, mark)
 
+    dims = _stored_dimensions(store, dims)
     while first is not None:
         end = first + dt.timedelta(days=RANGE_DAYS - 1)
         _store_days(store, pending.where(F.col("purchase_date").between(first, end)), dims)
@@ -57,21 +58,25 @@ def backfill_by_day(store: TableStore, items: DataFrame, dims: Dimensions) -> Da
     return store.read(FACT)
 
 
+def _stored_dimensions(store: TableStore, dims: Dimensions) -> Dimensions:
+    """The dimensions as tables, so that the ranges of days don't build them again and again."""
+    names = [f.name for f in fields(dims)]
+    stored = run_concurrently([lambda n=n: store.replace(f"backfill_{n}", getattr(dims, n)) for n in names])
+    return Dimensions(**dict(zip(names, stored, strict=True)))
+
+
 def _first_day(items: DataFrame) -> dt.date | None:
     return items.agg(F.min("purchase_date")).first()[0]
 
 
 def _store_days(store: TableStore, pending: DataFrame, dims: Dimensions) -> None:
-    """Build the fact of some days in one job and commit it day by day, oldest first."""
+    """Build the fact of some days in one job and make it visible day by day, oldest first."""
+    days = sorted(r[0] for r in pending.select("purchase_date").distinct().collect())
+    turns = F.array_position(F.array(*[F.lit(d) for d in days]), F.col("purchased_at")) - 1
+    batch = core.fct_order_item(pending, dims, core.find_hot_keys(pending)).withColumn(TURN, turns)
     # Range-partitioning on (day, id) keeps each day in few files without
     # forcing a whole day into one task.
-    batch = (core.fct_order_item(pending, dims, core.find_hot_keys(pending))
-             .withColumn(DAY_COLUMN, F.col("purchased_at").cast("string")))
-    scratch = f"{store.root}/_incoming/backfill-{uuid.uuid4().hex}"
-    (batch.repartitionByRange(DAY_COLUMN, "id_order_item")
-     .write.partitionBy(DAY_COLUMN).parquet(scratch))
-    days = sorted(r[0] for r in store.spark.read.parquet(scratch).select(DAY_COLUMN).distinct().collect())
-    store.commit_folders(FACT, [f"{scratch}/{DAY_COLUMN}={day}" for day in days])
+    store.append_in_turn(FACT, batch.repartitionByRange(TURN, "id_order_item"), TURN, len(days))
 
 
 def _replay_with_merges(store: TableStore, items: DataFrame, dims: Dimensions, mark) -> DataFrame:

@@ -72,8 +72,6 @@ def refresh_dim_status_log_per_item(target: DataFrame | None, logs: DataFrame) -
 
 
 STATUS_COLUMNS = ["id_order_item", "id_status", "status", "status_timestamp", "shipped_at"]
-# Per-item status deltas kept before the stored dimension is compacted.
-STATUS_MAX_SEGMENTS = 24
 
 
 def read_status_dimension(store, table: str = "dim_status_log") -> DataFrame | None:
@@ -105,8 +103,12 @@ def store_status_refresh(store, logs: DataFrame) -> None:
         store.replace(table, core.dim_status_log(logs))
     else:
         store.append_if_any(table, newer_status_rows(current, logs))
-    if store.segment_count(table) > STATUS_MAX_SEGMENTS:
-        store.replace(table, read_status_dimension(store))
+
+
+def compact_status_dimension(store, table: str = "dim_status_log") -> None:
+    """Rewrite the stored dimension with one row per item, so that readers needn't look for the newest."""
+    if store.segment_count(table) > 1:
+        store.replace(table, read_status_dimension(store, table))
 
 
 def newer_items(target: DataFrame | None, items: DataFrame) -> DataFrame:

@@ -1,34 +1,30 @@
-"""Stored tables with all-or-nothing commits on any Hadoop file system.
-
-A table is a directory of versions; a version is a directory of segments;
-a segment is a Parquet directory written by one Spark job::
-
-    <root>/<table>/v=<version>/seg=<segment>/part-*.parquet
-
-Every write goes first to a scratch directory under ``<root>/_incoming``
-and is then renamed into place. Readers only ever see committed
-segments, so a job that dies in the middle of a write leaves the table as
-it was and a rerun starts from the last committed state.
-
-* ``replace`` commits a new version holding one segment.
-* ``append`` commits one more segment into the current version, so an
-  hourly load writes only the new rows instead of rewriting the table.
-* ``read`` returns the union of the current version's segments.
-
-Older versions stay on disk as history; nothing here deletes committed data.
-Directory renames are atomic on HDFS and local disks. On object stores
-the rename is a copy, so a single writer per table is assumed there.
+"""Stored tables in Spark's catalog, replaced or extended by one statement each.
+
+A table is a view over a partitioned Parquet table. New rows are written to
+a folder of their own first, which nobody reads yet, and are then made
+visible by one catalog statement: `ALTER TABLE ... ADD PARTITION` for rows
+that are added, `CREATE OR REPLACE VIEW` for a new content. A job that dies
+before that statement leaves the table as it was, on object stores too, and
+can be run again.
+
+Any reader of the catalog can query the tables by name. To keep them beyond
+one application, the session needs a lasting catalog, such as a Hive
+metastore. Folders of replaced contents stay where they are, for readers
+that still use them; the storage's own clean-up may drop them later.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-VERSION_PREFIX = "v="
-SEGMENT_PREFIX = "seg="
+#: Partition column: every write is one partition, and later ones have higher numbers.
+LOAD = "seg"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,180 +49,167 @@ def fresh_store(spark: SparkSession, label: str = "store") -> "TableStore":
 
 
 class TableStore:
-    """A set of named tables below one root directory."""
+    """The tables of one catalog database, with their files below one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without a name, the database is named after the folder. One writer at a
+    time is assumed for each table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # -- listing -------------------------------------------------------
-    def _children(self, path: str, prefix: str) -> list[int]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        out = []
-        for status in self._fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith(prefix) and status.isDirectory():
-                try:
-                    out.append(int(name[len(prefix):]))
-                except ValueError:
-                    continue
-        return sorted(out)
-
-    def _version(self, table: str) -> int | None:
-        """The newest version that holds a segment."""
-        for version in reversed(self._children(f"{self.root}/{table}", VERSION_PREFIX)):
-            if self._children(self._version_path(table, version), SEGMENT_PREFIX):
-                return version
-        return None
-
-    def _version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/{VERSION_PREFIX}{version}"
-
-    def _segments(self, table: str) -> list[int]:
-        version = self._version(table)
-        if version is None:
-            return []
-        return self._children(self._version_path(table, version), SEGMENT_PREFIX)
+        self.database = database or f"store_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        spark.sql(f"create database if not exists `{self.database}` location '{self.root}'")
 
-    def commit_id(self, table: str) -> str | None:
-        """Names the newest commit of a table: every replace or append changes it; None if never written."""
-        version = self._version(table)
-        if version is None:
+    # -- looking up ------------------------------------------------------
+    def _named(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
+
+    def _content(self, table: str) -> str | None:
+        """The partitioned table that the view `table` shows; None if it was never written."""
+        if not self.spark.catalog.tableExists(self._named(table)):
             return None
-        return f"{version}.{self._children(self._version_path(table, version), SEGMENT_PREFIX)[-1]}"
+        return self.spark.sql(f"show tblproperties {self._named(table)} ('content')").first()["value"]
+
+    def _loads(self, content: str | None) -> list[int]:
+        if content is None:
+            return []
+        return sorted(int(r[0].removeprefix(f"{LOAD}=")) for r in self.spark.sql(f"show partitions {self._named(content)}").collect())
 
     def exists(self, table: str) -> bool:
-        return bool(self._segments(table))
+        return bool(self._loads(self._content(table)))
+
+    def segment_count(self, table: str) -> int:
+        """How many writes the table's rows come from since it was last replaced."""
+        return len(self._loads(self._content(table)))
+
+    def commit_id(self, table: str) -> str | None:
+        """Names the newest write to a table; None if never written."""
+        content = self._content(table)
+        loads = self._loads(content)
+        return f"{content}.{loads[-1]}" if loads else None
+
+    # -- reading ---------------------------------------------------------
+    def _rows(self, content: str, loads: list[int]) -> DataFrame:
+        """The rows of these writes. Files are named here and now, so later writes don't show up."""
+        reader = self.spark.read.schema(self.spark.table(self._named(content)).schema).option("basePath", f"{self.root}/{content}")
+        return reader.parquet(*[f"{self.root}/{content}/{LOAD}={n}" for n in loads])
 
-    # -- reading -------------------------------------------------------
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
-        """The committed rows of a table, or None when it has never been written."""
-        version = self._version(table)
-        if version is None or not self._segments(table):
-            return None
-        df = self.spark.read.parquet(self._version_path(table, version))
-        cols = [f.name for f in schema.fields] if schema is not None else [
-            c for c in df.columns if c != "seg"]
-        return df.select(*cols)
+        """The rows of a table as of now, or None when it has never been written."""
+        rows = self.read_with_segment(table)
+        return rows if rows is None else rows.select(*schema.names) if schema is not None else rows.drop(LOAD)
 
     def read_with_segment(self, table: str) -> DataFrame | None:
-        """Committed rows with the number of the segment that holds them (column ``seg``)."""
-        version = self._version(table)
-        if version is None or not self._segments(table):
-            return None
-        return self.spark.read.parquet(self._version_path(table, version))
-
-    def segment_count(self, table: str) -> int:
-        return len(self._segments(table))
+        """The rows with the number of the write that they come from (column ``seg``)."""
+        content = self._content(table)
+        loads = self._loads(content)
+        return self._rows(content, loads) if loads else None
 
     def read_latest_segment(self, table: str) -> DataFrame | None:
-        """Rows of the most recently committed segment only."""
-        segments = self._segments(table)
-        if not segments:
-            return None
-        version = self._version(table)
-        path = f"{self._version_path(table, version)}/{SEGMENT_PREFIX}{segments[-1]}"
-        return self.spark.read.parquet(path)
-
-    # -- writing -------------------------------------------------------
-    def _stage(self, df: DataFrame) -> str:
-        path = f"{self.root}/_incoming/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        """The rows of the newest write only."""
+        content = self._content(table)
+        loads = self._loads(content)
+        return self._rows(content, loads[-1:]).drop(LOAD) if loads else None
+
+    def count(self, table: str) -> int | None:
+        """Row count of a table, None if it has never been written."""
+        df = self.read(table)
+        return None if df is None else df.count()
+
+    # -- writing ---------------------------------------------------------
+    def _next_load(self, content: str | None = None) -> int:
+        """A number above all before, and never given twice, as a stopped write may have left files under it."""
+        return max([time.time_ns() // 1000, *(n + 1 for n in self._loads(content)[-1:])])
+
+    def _write(self, df: DataFrame, content: str, load: int) -> str:
+        path = f"{self.root}/{content}/{LOAD}={load}"
+        df.write.parquet(path)
         return path
 
-    def _publish(self, staged: str, target_dir: str, segment: int) -> None:
-        """Commit a staged folder with one rename; a new version is put together before it is renamed."""
-        if self._fs.exists(self._Path(target_dir)):
-            self._rename(staged, f"{target_dir}/{SEGMENT_PREFIX}{segment}")
-            return
-        whole = f"{self.root}/_incoming/{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._Path(whole))
-        self._rename(staged, f"{whole}/{SEGMENT_PREFIX}{segment}")
-        self._fs.mkdirs(self._Path(target_dir).getParent())
-        self._rename(whole, target_dir)
-
-    def _rename(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._Path(source), self._Path(target)):
-            raise RuntimeError(f"could not commit {source} as {target}")
+    def _create(self, content: str, schema: StructType) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"create table {self._named(content)} ({columns}, {LOAD} bigint) using parquet "
+                       f"partitioned by ({LOAD}) location '{self.root}/{content}'")
+
+    def _commit(self, table: str, statement: str) -> None:
+        """Run the one statement that makes new rows of `table` visible."""
+        self.spark.sql(statement)
+
+    def _add(self, table: str, content: str, load: int) -> None:
+        self._commit(table, f"alter table {self._named(content)} add partition ({LOAD} = {load})")
+
+    def _show(self, table: str, content: str, schema: StructType) -> None:
+        """Let `table` show another content; the catalog forgets the one before, and its files stay."""
+        before = self._content(table)
+        columns = ", ".join(f"`{c}`" for c in schema.names)
+        self._commit(table, f"create or replace view {self._named(table)} tblproperties ('content' = '{content}') "
+                            f"as select {columns} from {self._named(content)}")
+        if before:
+            self.spark.sql(f"drop table {self._named(before)}")
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Commit `df` as the whole new content of `table`; returns the stored rows."""
-        staged = self._stage(df)
-        versions = self._children(f"{self.root}/{table}", VERSION_PREFIX)
-        self._publish(staged, self._version_path(table, versions[-1] + 1 if versions else 0), 0)
+        """Make `df` the whole new content of `table`; returns the stored rows."""
+        content, load = f"{table}_{uuid.uuid4().hex[:12]}", self._next_load()
+        self._write(df, content, load)
+        self._create(content, df.schema)
+        self.spark.sql(f"alter table {self._named(content)} add partition ({LOAD} = {load})")
+        self._show(table, content, df.schema)
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
-        """Commit `df` as extra rows of `table` (creating it if needed); returns the stored rows."""
-        version = self._version(table)
-        if version is None:
+        """Add `df` to the rows of `table`, creating it if needed; returns the stored rows."""
+        content = self._content(table)
+        if content is None:
             return self.replace(table, df)
-        staged = self._stage(df)
-        segments = self._segments(table)
-        nxt = segments[-1] + 1 if segments else 0
-        self._publish(staged, self._version_path(table, version), nxt)
+        load = self._next_load(content)
+        self._write(df, content, load)
+        self._add(table, content, load)
         return self.read(table)
 
     def append_if_any(self, table: str, df: DataFrame) -> int:
-        """Append `df` only if it has rows; returns the number of rows committed.
+        """Add `df` to `table` unless it is empty; returns the number of rows added.
 
-        The batch is computed once: it is written to the scratch area, its
-        row count is read from the written files, and an empty batch is
-        dropped instead of being committed.
+        The batch is computed once: its rows are counted in the written
+        files, and an empty batch's files are removed again.
         """
-        staged = self._stage(df)
-        n = self.spark.read.parquet(staged).count()
-        if n == 0:
-            self._fs.delete(self._Path(staged), True)
-            return 0
-        version = self._version(table)
-        if version is None:
-            self._publish(staged, self._version_path(table, 0), 0)
+        known = self._content(table)
+        content = known or f"{table}_{uuid.uuid4().hex[:12]}"
+        load = self._next_load(known)
+        path = self._write(df, content, load)
+        n = self.spark.read.schema(df.schema).parquet(path).count()
+        if not n:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        elif known:
+            self._add(table, content, load)
         else:
-            segments = self._segments(table)
-            self._publish(staged, self._version_path(table, version), segments[-1] + 1 if segments else 0)
+            self._create(content, df.schema)
+            self.spark.sql(f"alter table {self._named(content)} add partition ({LOAD} = {load})")
+            self._show(table, content, df.schema)
         return n
 
-    def commit_folders(self, table: str, folders: list[str]) -> None:
-        """Commit already written Parquet folders, in order, each as one more segment.
+    def append_in_turn(self, table: str, df: DataFrame, turn: str, turns: int) -> None:
+        """Add `df` in up to `turns` steps, those of the rows with `turn` 0, 1 and so on, all written by one job.
 
-        Every folder is its own atomic commit, so a stop between two of
-        them leaves the earlier ones committed and the later ones unseen.
-        The table is listed once, not once per folder.
+        Each step is complete when the next one becomes visible, so a job that
+        is stopped keeps the steps before. No step may be without rows.
         """
-        version = self._version(table)
-        if version is None:
-            version, nxt = 0, 0
-        else:
-            segments = self._segments(table)
-            nxt = segments[-1] + 1 if segments else 0
-        target_dir = self._version_path(table, version)
-        for folder in folders:
-            self._publish(folder, target_dir, nxt)
-            nxt += 1
-
-    def compact(self, table: str, max_segments: int) -> bool:
-        """Rewrite `table` as one segment of a new version once it has more than `max_segments`.
-
-        Appends add one segment per load; compaction keeps listing and
-        planning cheap. The new version is committed atomically like any
-        replace, so readers see either all old segments or the compacted one.
-        """
-        if len(self._segments(table)) <= max_segments:
+        schema = df.drop(turn).schema
+        content = self._content(table)
+        if content is None:
+            content = f"{table}_{uuid.uuid4().hex[:12]}"
+            self._create(content, schema)
+            self._show(table, content, schema)
+        first = self._next_load(content)
+        numbered = df.withColumn(LOAD, F.col(turn) + F.lit(first)).drop(turn)
+        numbered.write.mode("append").partitionBy(LOAD).parquet(f"{self.root}/{content}")
+        for load in range(first, first + turns):
+            self._add(table, content, load)
+
+    def compact(self, table: str, max_segments: int = 1) -> bool:
+        """Rewrite `table` as one partition if it has more than `max_segments`; many small ones slow down reading."""
+        if self.segment_count(table) <= max_segments:
             return False
         self.replace(table, self.read(table))
         return True
-
-    def count(self, table: str) -> int | None:
-        """Committed row count of a table, None if it has never been written."""
-        df = self.read(table)
-        return None if df is None else df.count()
-
-    def abandon_partial_write(self, df: DataFrame) -> str:
-        """Write `df` to the scratch area without committing it, as a crashed writer would."""
-        return self._stage(df)

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermart import schemas
 from ordermart.functions.expressions import line_total, sales
 from ordermart.operators.sinks import insert_new_keys
-from ordermart.plans import core, refresh, staging
+from ordermart.plans import core, staging
 from ordermart.plans.core import Dimensions
 from ordermart.storage import TableStore
 
@@ -81,11 +81,10 @@ def latest_status_stream(logs: DataFrame, store: TableStore, table: str, checkpo
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Update mode hands over the full current row of every item the
         # batch changed; only those rows are appended, and readers keep the
-        # newest row per item (`read_status_dimension`). A replayed batch
-        # appends the same rows again, which changes nothing.
+        # newest row per item (`refresh.read_status_dimension`). A replayed batch
+        # appends the same rows again, which changes nothing. Compaction is
+        # left to `refresh.compact_status_dimension`.
         store.append_if_any(table, changed)
-        if store.segment_count(table) > refresh.STATUS_MAX_SEGMENTS:
-            store.replace(table, refresh.read_status_dimension(store, table))
 
     return start(latest, checkpoint, handle, output_mode="update", available_now=available_now)
 

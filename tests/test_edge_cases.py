@@ -185,25 +185,32 @@ def test_every_product_name_has_a_forecast(spark, small):
     assert len(rows) == 42 and 0 < total["old"] < total["new"] and total["unsold"] == 0
 
 
-def test_a_commit_stopped_at_any_rename_keeps_the_previous_version(spark):
+def test_a_write_stopped_at_any_statement_keeps_the_rows_before(spark):
     from ordermart import storage
 
-    class Stopping(storage.TableStore):
+    class Stopping:
+        """A session that stops before one of the catalog's changes."""
+
         left = -1
 
-        def _rename(self, source, target):
-            if self.left == 0:
-                raise KeyboardInterrupt
-            self.left -= 1
-            super()._rename(source, target)
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, statement):
+            if statement.startswith(("create", "alter")):
+                if self.left == 0:
+                    raise KeyboardInterrupt
+                self.left -= 1
+            return spark.sql(statement)
 
-    store = Stopping(spark, storage.fresh_store(spark, "test-stop").root)
+    session = Stopping()
+    store = storage.TableStore(session, storage.fresh_store(spark, "test-stop").root)
     store.replace("t", spark.range(3))
-    for renames in (0, 1):
-        store.left = renames
+    for statements, write in ((0, store.replace), (1, store.replace), (2, store.replace), (0, store.append), (0, store.append_if_any)):
+        session.left = statements
         with pytest.raises(KeyboardInterrupt):
-            store.replace("t", spark.range(9))
-        store.left = -1
+            write("t", spark.range(9))
+        session.left = -1
         assert store.count("t") == 3
     assert store.replace("t", spark.range(5)).count() == 5
 

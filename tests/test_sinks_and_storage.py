@@ -69,11 +69,14 @@ def test_store_replace_append_and_partial_write_is_invisible(spark):
     store.append("t", spark.range(3, 5).withColumn("x", F.lit("b")))
     assert store.count("t") == 5
     assert store.append_if_any("t", spark.range(0).withColumn("x", F.lit("c"))) == 0
-    store.abandon_partial_write(spark.range(100).withColumn("x", F.lit("z")))
-    assert store.count("t") == 5
+    store._write(spark.range(100).withColumn("x", F.lit("z")), store._content("t"), 7)  # as a writer that died
+    before = store.read("t")
+    assert before.count() == 5
     store.replace("t", spark.range(2).withColumn("x", F.lit("n")))
     assert sorted(r["id"] for r in store.read("t").collect()) == [0, 1]
     assert sorted(r["id"] for r in store.read_latest_segment("t").collect()) == [0, 1]
+    assert before.count() == 5  # readers of the replaced rows still find them
+    assert spark.table(f"{store.database}.t").count() == 2
 
 
 def test_publish_view_and_replace_table(spark):
