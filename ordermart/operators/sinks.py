@@ -60,9 +60,9 @@ def insert_new_keys(target: DataFrame | None, batch: DataFrame, key: str) -> Dat
     """`insert_or_ignore` for a small batch against a large stored table.
 
     Instead of shuffling every stored key to meet the batch, the batch's
-    keys (broadcast after a size check) select the stored keys they
-    collide with in one scan of the key column; only that small set is
-    then removed from the batch.
+    keys select the stored keys they collide with in one scan of the key
+    column (Spark broadcasts them if they are few enough); only that small
+    set is then removed from the batch.
     """
     fresh = batch.dropDuplicates([key])
     if target is None:

@@ -1,12 +1,11 @@
 """Catch up the fact by replaying the incremental refresh one purchase day at a time.
 
 A naive replay runs a full Spark refresh per day: hundreds of jobs each
-re-reading the items. Instead the fact rows of every pending day are
-built in one distributed job (the dimensions are the same for every
-day), written as one partition for each purchase day, and then made
-visible day by day, oldest first. Each day takes one catalog statement, so
-it is atomic and cheap, and a stopped backfill resumes from the stored
-mark: the days already visible are never built again.
+re-reading the items. Instead the fact rows of half a year are built in one
+distributed job (the dimensions are the same for every day), stored as one
+partition for each purchase day, and shown by one catalog statement. A
+stopped backfill resumes from the stored mark: days already stored are
+never built again.
 
 The per-day merge of the refresh can only replace stored rows whose key
 is also in the day's batch. Staged items hold one row per id, so a
@@ -31,7 +30,7 @@ from ordermart.plans.jobs import store_fact_refresh
 from ordermart.storage import TableStore
 
 FACT = "fct_order_item"
-TURN = "_turn"
+DAY = "_day"
 # Days that are built in one job; a stopped backfill keeps the ranges before.
 RANGE_DAYS = 180
 
@@ -51,6 +50,7 @@ def backfill_by_day(store: TableStore, items: DataFrame, dims: Dimensions) -> Da
         return _replay_with_merges(store, items, dims, mark)
 
     dims = _stored_dimensions(store, dims)
+    pending = store.replace("backfill_items", pending.repartitionByRange("purchase_date"))
     while first is not None:
         end = first + dt.timedelta(days=RANGE_DAYS - 1)
         _store_days(store, pending.where(F.col("purchase_date").between(first, end)), dims)
@@ -70,13 +70,12 @@ def _first_day(items: DataFrame) -> dt.date | None:
 
 
 def _store_days(store: TableStore, pending: DataFrame, dims: Dimensions) -> None:
-    """Build the fact of some days in one job and make it visible day by day, oldest first."""
+    """Build the fact of some days in one job and store each day as one partition."""
     days = sorted(r[0] for r in pending.select("purchase_date").distinct().collect())
-    turns = F.array_position(F.array(*[F.lit(d) for d in days]), F.col("purchased_at")) - 1
-    batch = core.fct_order_item(pending, dims, core.find_hot_keys(pending)).withColumn(TURN, turns)
-    # Range-partitioning on (day, id) keeps each day in few files without
-    # forcing a whole day into one task.
-    store.append_in_turn(FACT, batch.repartitionByRange(TURN, "id_order_item"), TURN, len(days))
+    number = F.array_position(F.array(*[F.lit(d) for d in days]), F.col("purchased_at")) - 1
+    batch = core.fct_order_item(pending, dims, core.find_hot_keys(pending)).withColumn(DAY, number)
+    # Rebalancing keeps a small day in one file and splits a large one.
+    store.append_parts(FACT, batch.hint("rebalance", DAY), DAY, len(days))
 
 
 def _replay_with_merges(store: TableStore, items: DataFrame, dims: Dimensions, mark) -> DataFrame:

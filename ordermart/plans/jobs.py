@@ -277,9 +277,9 @@ def build_report(name: str, fact: DataFrame, dims: Dimensions) -> DataFrame:
     if name == "top_products_by_orders":
         return marts.top_products_by_orders(fact, dims.product)
     if name == "unsuccessful_items":
-        return marts.unsuccessful_items(fact, dims.product, dims.manager)
+        return marts.unsuccessful_items(fact, dims.product, dims.manager, core.find_hot_keys(fact))
     if name == "not_in_stock":
-        return marts.not_in_stock(fact, dims.product, dims.manager)
+        return marts.not_in_stock(fact, dims.product, dims.manager, core.find_hot_keys(fact))
     if name == "stats_by_manager":
         return marts.stats_by_manager(fact, dims.manager)
     if name == "stats_by_department":

@@ -19,6 +19,7 @@ from ordermart.functions.expressions import (
 )
 from ordermart.functions.joins import salted_left_join
 from ordermart.operators.linkage import nearest_names
+from ordermart.plans.core import HotKeys
 
 FAILED_FOR_ORDERS = ["Error", "Cancelled", "Returned"]
 
@@ -76,7 +77,13 @@ def top_products_by_orders(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def unsuccessful_items(fact: DataFrame, product: DataFrame, manager: DataFrame) -> DataFrame:
+def _with_product_and_manager(items: DataFrame, products: DataFrame, managers: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Fact rows with columns of their product and manager; rows of `hot` ids are spread over several tasks."""
+    with_product = salted_left_join(items, products, "id_product", hot and hot.products, "id_order_item")
+    return salted_left_join(with_product, managers, "id_manager", hot and hot.managers, "id_order_item")
+
+
+def unsuccessful_items(fact: DataFrame, product: DataFrame, manager: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Cancelled, returned and failed items per product name, most declines first.
 
     The status filter runs before the joins, so only failed items are
@@ -86,7 +93,7 @@ def unsuccessful_items(fact: DataFrame, product: DataFrame, manager: DataFrame)
     attrs = product.select("id_product", F.col("name").alias("_product_name"),
                            F.col("description").alias("_description"), F.col("color").alias("_color"))
     phones = manager.select("id_manager", F.col("phone_num").alias("_manager_phone"))
-    joined = failed.join(attrs, "id_product", "left").join(phones, "id_manager", "left")
+    joined = _with_product_and_manager(failed, attrs, phones, hot)
     return (
         joined.groupBy(F.col("_product_name").alias("product_name"))
         .agg(
@@ -103,12 +110,12 @@ def unsuccessful_items(fact: DataFrame, product: DataFrame, manager: DataFrame)
     )
 
 
-def not_in_stock(fact: DataFrame, product: DataFrame, manager: DataFrame) -> DataFrame:
+def not_in_stock(fact: DataFrame, product: DataFrame, manager: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every item whose product shows no stock, for restocking follow-up; repeats kept."""
     empty = fact.where(F.col("left_in_stock") == 0)
     attrs = product.select("id_product", F.col("name").alias("product_name"), "description")
     phones = manager.select("id_manager", F.col("phone_num").alias("manager_phone"))
-    joined = empty.join(attrs, "id_product", "left").join(phones, "id_manager", "left")
+    joined = _with_product_and_manager(empty, attrs, phones, hot)
     return joined.select("id_order", "id_manager", "product_name", "description", "manager_name",
                          "manager_phone", "department", "status")
 

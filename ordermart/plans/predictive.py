@@ -17,7 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.joins import salted_left_join
 from ordermart.plans import core
+from ordermart.plans.core import HotKeys
 
 DECLINED = ["cancelled", "returned"]
 OPEN = ["pending", "shipped"]
@@ -31,7 +33,7 @@ def _norm(col: str) -> F.Column:
     return F.coalesce(F.lower(F.trim(F.col(col))), F.lit("unknown"))
 
 
-def decline_features(items: DataFrame, logs: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
+def decline_features(items: DataFrame, logs: DataFrame, products: DataFrame, people: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per staged item: its latest status, a label when final, and model features."""
     latest = core.latest_event_per_item(logs).select(
         "id_order_item", F.lower(F.trim(F.col("status"))).alias("last_status"))
@@ -43,10 +45,9 @@ def decline_features(items: DataFrame, logs: DataFrame, products: DataFrame, peo
                            F.col("price").cast("double").alias("list_price"),
                            F.col("left_in_stock").cast("double").alias("stock"))
     customers = people.select(F.col("id_person").alias("id_customer"), F.col("start_date").alias("_registered"))
-    rows = (items.join(latest, "id_order_item", "left")
-            .join(order_size, "id_order", "left")
-            .join(prod, "id_product", "left")
-            .join(customers, "id_customer", "left"))
+    sized = items.join(latest, "id_order_item", "left").join(order_size, "id_order", "left")
+    rows = salted_left_join(salted_left_join(sized, prod, "id_product", hot and hot.products, "id_order_item"),
+                            customers, "id_customer", hot and hot.customers, "id_order_item")
     return rows.select(
         "id_order_item", "id_order", "last_status",
         F.when(F.col("last_status").isin(*DECLINED), 1.0)
@@ -93,11 +94,16 @@ def by_stage(features: DataFrame) -> DataFrame:
     return features.withColumn("shipped", F.explode(F.when(F.col("shipped") == 1, F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))))
 
 
-def item_decline_risk(items: DataFrame, logs: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
-    """Chance that each open item (latest status pending or shipped) ends cancelled or returned."""
-    features = decline_features(items, logs, products, people)
-    model = train_decline_model(features)
+def item_decline_risk(items: DataFrame, logs: DataFrame, products: DataFrame, people: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Chance that each open item (latest status pending or shipped) ends cancelled or returned.
+
+    Without any item whose end is known there is nothing to learn from, and the chance is NULL.
+    """
+    features = decline_features(items, logs, products, people, hot)
     open_items = features.where(F.col("last_status").isin(*OPEN))
+    if features.where(F.col("label").isNotNull()).isEmpty():
+        return open_items.select("id_order_item", "id_order", F.col("last_status").alias("current_status"), F.lit(None).cast("double").alias("decline_risk"))
+    model = train_decline_model(features)
     scored = model.transform(open_items)
     return scored.select(
         "id_order_item", "id_order", F.col("last_status").alias("current_status"),
@@ -123,7 +129,7 @@ def daily_demand_forecast(items: DataFrame, products: DataFrame, last_day: dt.da
     daily count over the last 28 days with its mean over the whole history
     (days without sales count as 0), trusting the recent rate more the more
     items it rests on. In the history a sale counts half for every half
-    year of age. The weekday factor is the name's share of sales on that
+    year of age. Without dated items there are no days to forecast. The weekday factor is the name's share of sales on that
     weekday, shrunk towards the all-names profile for thin histories. Every
     product name has a forecast, also one that was never sold. Items are
     counted per product and day before they meet the names.
@@ -131,6 +137,8 @@ def daily_demand_forecast(items: DataFrame, products: DataFrame, last_day: dt.da
     names = products.select("id_product", F.col("name").alias("product_name")).where(F.col("product_name").isNotNull())
     dated = items.where(F.col("purchase_date").isNotNull())
     first_day, data_end = dated.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+    if first_day is None:
+        return names.select("product_name", F.lit(None).cast("date").alias("forecast_date"), F.lit(0.0).alias("forecast_items")).where("false")
     last_day = last_day or data_end
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     history_days = (1 - decay ** ((last_day - first_day).days + 1)) / (1 - decay)

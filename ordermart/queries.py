@@ -101,10 +101,14 @@ def fct_order_item(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- reports --------------------------------------------------------------
-def _fact_and_dims(spark: SparkSession, base_dir: str):
-    stg = _staged(spark, base_dir)
+def _fact_dims_hot(spark: SparkSession, base_dir: str):
+    stg, hot = _staged(spark, base_dir), _hot(spark, base_dir)
     dims = build.dimensions(stg)
-    return build.fact(stg, dims, _hot(spark, base_dir)), dims
+    return build.fact(stg, dims, hot), dims, hot
+
+
+def _fact_and_dims(spark: SparkSession, base_dir: str):
+    return _fact_dims_hot(spark, base_dir)[:2]
 
 
 def agg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,14 +134,14 @@ def top_products_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unsuccessful_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cancelled, returned and failed items per product name, most declines first."""
-    fact, dims = _fact_and_dims(spark, base_dir)
-    return marts.unsuccessful_items(fact, dims.product, dims.manager)
+    fact, dims, hot = _fact_dims_hot(spark, base_dir)
+    return marts.unsuccessful_items(fact, dims.product, dims.manager, hot)
 
 
 def not_in_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every item whose product shows no stock, for restocking follow-up."""
-    fact, dims = _fact_and_dims(spark, base_dir)
-    return marts.not_in_stock(fact, dims.product, dims.manager)
+    fact, dims, hot = _fact_dims_hot(spark, base_dir)
+    return marts.not_in_stock(fact, dims.product, dims.manager, hot)
 
 
 def stats_by_manager(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -406,7 +410,7 @@ def stream_overdue_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_decline_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that each open order item ends cancelled or returned."""
     stg = _staged(spark, base_dir)
-    return predictive.item_decline_risk(stg.order_items, stg.status_logs, stg.products, stg.people)
+    return predictive.item_decline_risk(stg.order_items, stg.status_logs, stg.products, stg.people, _hot(spark, base_dir))
 
 
 def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,11 +65,14 @@ class TableStore:
     def _named(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def _content(self, table: str) -> str | None:
-        """The partitioned table that the view `table` shows; None if it was never written."""
+    def _property(self, table: str, name: str) -> str | None:
         if not self.spark.catalog.tableExists(self._named(table)):
             return None
-        return self.spark.sql(f"show tblproperties {self._named(table)} ('content')").first()["value"]
+        return self.spark.sql(f"show tblproperties {self._named(table)} ('{name}')").first()["value"]
+
+    def _content(self, table: str) -> str | None:
+        """The partitioned table that the view `table` shows; None if it was never written."""
+        return self._property(table, "content")
 
     def _loads(self, content: str | None) -> list[int]:
         if content is None:
@@ -84,10 +87,9 @@ class TableStore:
         return len(self._loads(self._content(table)))
 
     def commit_id(self, table: str) -> str | None:
-        """Names the newest write to a table; None if never written."""
-        content = self._content(table)
-        loads = self._loads(content)
-        return f"{content}.{loads[-1]}" if loads else None
+        """Names the newest write to a table by how often it was replaced and then added to; None if never written."""
+        writes = self.segment_count(table)
+        return f"{self._property(table, 'version')}.{writes}" if writes else None
 
     # -- reading ---------------------------------------------------------
     def _rows(self, content: str, loads: list[int]) -> DataFrame:
@@ -142,8 +144,9 @@ class TableStore:
     def _show(self, table: str, content: str, schema: StructType) -> None:
         """Let `table` show another content; the catalog forgets the one before, and its files stay."""
         before = self._content(table)
+        version = int(self._property(table, "version") or 0) + 1
         columns = ", ".join(f"`{c}`" for c in schema.names)
-        self._commit(table, f"create or replace view {self._named(table)} tblproperties ('content' = '{content}') "
+        self._commit(table, f"create or replace view {self._named(table)} tblproperties ('content' = '{content}', 'version' = '{version}') "
                             f"as select {columns} from {self._named(content)}")
         if before:
             self.spark.sql(f"drop table {self._named(before)}")
@@ -189,23 +192,22 @@ class TableStore:
             self._show(table, content, df.schema)
         return n
 
-    def append_in_turn(self, table: str, df: DataFrame, turn: str, turns: int) -> None:
-        """Add `df` in up to `turns` steps, those of the rows with `turn` 0, 1 and so on, all written by one job.
+    def append_parts(self, table: str, df: DataFrame, part: str, parts: int) -> None:
+        """Add `df` as `parts` partitions, those of the rows with `part` 0, 1 and so on; none may be without rows.
 
-        Each step is complete when the next one becomes visible, so a job that
-        is stopped keeps the steps before. No step may be without rows.
+        One job writes them and one statement shows them.
         """
-        schema = df.drop(turn).schema
+        schema = df.drop(part).schema
         content = self._content(table)
         if content is None:
             content = f"{table}_{uuid.uuid4().hex[:12]}"
             self._create(content, schema)
             self._show(table, content, schema)
         first = self._next_load(content)
-        numbered = df.withColumn(LOAD, F.col(turn) + F.lit(first)).drop(turn)
+        numbered = df.withColumn(LOAD, F.col(part) + F.lit(first)).drop(part)
         numbered.write.mode("append").partitionBy(LOAD).parquet(f"{self.root}/{content}")
-        for load in range(first, first + turns):
-            self._add(table, content, load)
+        every = " ".join(f"partition ({LOAD} = {load})" for load in range(first, first + parts))
+        self._commit(table, f"alter table {self._named(content)} add {every}")
 
     def compact(self, table: str, max_segments: int = 1) -> bool:
         """Rewrite `table` as one partition if it has more than `max_segments`; many small ones slow down reading."""

@@ -146,6 +146,6 @@ def fact_enrichment_stream(items: DataFrame, dims: Dimensions, store: TableStore
         stored = store.read(table)
         if stored is not None:
             staged = insert_new_keys(stored.select("id_order_item"), staged, "id_order_item")
-        store.append_if_any(table, core.fct_order_item(staged, dims))
+        store.append_if_any(table, core.fct_order_item(staged, dims, core.find_hot_keys(batch)))
 
     return start(items, checkpoint, handle, available_now=available_now)

@@ -95,3 +95,14 @@ def test_fact_salts_hot_keys_in_an_equi_join(spark, sf01):
     assert hot.products and hot.customers
     plan = _plan(core.fct_order_item(stg.order_items, build.dimensions(stg), hot))
     assert "_salt" in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_predictions_without_anything_to_learn_from(spark, sf001):
+    stg = build.staged(SourceTables(spark, sf001))
+    none = stg.order_items.where("false")
+    assert predictive.item_decline_risk(none, stg.status_logs, stg.products, stg.people).collect() == []
+    assert predictive.daily_demand_forecast(none, stg.products).collect() == []
+    pending = stg.status_logs.where("status = 'Pending'")
+    risks = predictive.item_decline_risk(stg.order_items, pending, stg.products, stg.people).collect()
+    assert risks and all(r["decline_risk"] is None for r in risks)
+    assert predictive.stock_cover_days(stg.products, predictive.daily_demand_forecast(none, stg.products)).where("stock_out_risk").count() == 0
