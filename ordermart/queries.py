@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas, storage
 from ordermart.operators import hierarchy, quality, quarantine, sketches
-from ordermart.plans import backfill, build, changes, core, history, jobs, marts, predictive, refresh, staging
+from ordermart.plans import backfill, build, changes, core, history, jobs, marts, patterns, predictive, refresh, staging
 from ordermart.plans.core import Dimensions
 from ordermart.sources.tables import SourceTables, read_source, stamp_load_time
 from ordermart.streaming import feeds, shipments
@@ -229,6 +229,16 @@ def delivery_time_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.delivery_time_curves(stg.order_items, stg.status_logs, core.dim_product(stg.products), _hot(spark, base_dir).products)
 
 
+def common_status_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paths through the statuses that at least one in a hundred items follow."""
+    return patterns.common_status_paths(SourceTables(spark, base_dir).status_logs.dropDuplicates(["id_status"]))
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers come back in the months after their first purchase."""
+    return patterns.customer_cohorts(SourceTables(spark, base_dir).order_items)
+
+
 # -- data quality ---------------------------------------------------------
 def _staging_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     stg = _staged(spark, base_dir)
