@@ -311,3 +311,18 @@ def evaluate_now(rules: list[Rule], tables: Mapping[str, DataFrame], workers: in
             for part in results for r in part]
     spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def evaluate_added(rules: list[Rule], model: str, added: DataFrame, before: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What `evaluate_now` reports on `model` after `added` joined the rows `before`, which broke none of its rules.
+
+    Only the added rows are read whole; of those before, the unique columns
+    are searched for values that the added rows have too.
+    """
+    unique = [r for r in rules if r.check == UNIQUE]
+    report = evaluate_now([r for r in rules if r.check != UNIQUE], {**tables, model: added})
+    for rule in unique:
+        values = added.select(rule.column)
+        met = before.select(rule.column).join(values.distinct(), rule.column, "left_semi")
+        report = report.unionByName(evaluate_now([rule], {**tables, model: values.unionByName(met)}))
+    return report

@@ -115,12 +115,29 @@ class _Run:
 
     def check(self, models: list[str], tables: dict[str, DataFrame]) -> dict[str, int]:
         """Evaluate the rules of `models`, record the outcome, return failed-rule counts."""
-        counts = {m: 0 for m in models}
         rules = quality.rules_of(models)
-        if not rules:
-            return counts
+        return self._record(models, quality.evaluate_now(rules, tables).collect()) if rules else {m: 0 for m in models}
+
+    def check_grown(self, model: str, before: DataFrame | None, commit_before: str | None, tables: dict[str, DataFrame]) -> int:
+        """`check` for a stored model that may have gained rows since `commit_before`, when its rows were `before`.
+
+        If it had passed all rules then, against the same parents, only the
+        new rows are checked. Otherwise all rows are.
+        """
+        commit = self.store.commit_id(model)
+        if before is None or not _passed(self.store, model, commit_before):
+            return self.check([model], tables)[model]
+        if commit == commit_before:
+            return 0
+        if commit != _after_append(commit_before):
+            return self.check([model], tables)[model]
+        report = quality.evaluate_added(quality.rules_of([model]), model, self.store.read_latest_segment(model), before, tables)
+        return self._record([model], report.collect())[model]
+
+    def _record(self, models: list[str], rows: list) -> dict[str, int]:
+        """Store the outcome of the rules of `models` and return failed-rule counts."""
+        counts = {m: 0 for m in models}
         commits = {m: self.store.commit_id(m) for m in models}
-        rows = quality.evaluate_now(rules, tables).collect()
         for r in rows:
             if r["failures"] > 0:
                 counts[r["model"]] += 1
@@ -130,7 +147,8 @@ class _Run:
                  for r in rows if r["model"] == model],
                 "model string, column_name string, check string, failures bigint, passed boolean",
             ).withColumns({"run_ts": F.lit(self.load_ts).cast("timestamp_ntz"),
-                           "checked_commit": F.lit(commits[model]).cast("string")})
+                           "checked_commit": F.lit(commits[model]).cast("string"),
+                           "checked_parents": F.lit(_parent_commits(self.store, model))})
             self.store.replace(rule_results_table(model), record)
         return counts
 
@@ -266,6 +284,27 @@ def _recorded_failures(store: TableStore, model: str) -> int | None:
     return failed if rules else None
 
 
+def _parent_commits(store: TableStore, model: str) -> str:
+    """The state of the stored tables that the relationship rules of `model` look into."""
+    parents = sorted({r.parent[0] for r in quality.rules_of([model]) if r.parent})
+    return ", ".join(f"{p} {store.commit_id(p)}" for p in parents)
+
+
+def _passed(store: TableStore, model: str, commit: str | None) -> bool:
+    """Whether `model` passed all rules as of `commit`, and its parents are as they were then."""
+    results = store.read(rule_results_table(model))
+    if results is None or "checked_parents" not in results.columns:
+        return False
+    same = (F.col("checked_commit") == F.lit(commit)) & (F.col("checked_parents") == _parent_commits(store, model))
+    return results.where(same & F.col("passed")).count() == len(quality.rules_of([model]))
+
+
+def _after_append(commit: str) -> str:
+    """The commit id that follows when rows are added once."""
+    version, writes = commit.split(".")
+    return f"{version}.{int(writes) + 1}"
+
+
 def build_report(name: str, fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Build one report from the fact and the dimensions."""
     if name == "agg_orders":
@@ -326,10 +365,11 @@ def hourly_refresh(spark: SparkSession, sources: Sources, store: TableStore, loa
         dims = Dimensions(manager=stored["dim_manager"], department=stored["dim_department"],
                           product=stored["dim_product"], warehouse=stored["dim_warehouse"],
                           customer=stored["dim_customer"], status=tables["dim_status_log"])
+        before, commit_before = stored["fct_order_item"], store.commit_id("fct_order_item")
         store_fact_refresh(store, stg.order_items, dims, as_of)
         _notify(after_write, "fct_order_item")
         tables["fct_order_item"] = store.read("fct_order_item")
-        failed = run.check(["fct_order_item"], tables)["fct_order_item"]
+        failed = run.check_grown("fct_order_item", before, commit_before, tables)
         run.add("fct_order_item", True, tables["fct_order_item"].count(), failed)
 
     if run.blocked(["fct_order_item"]) or "fct_order_item" not in run.failed:
