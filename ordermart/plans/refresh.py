@@ -95,7 +95,8 @@ def store_status_refresh(store, logs: DataFrame) -> None:
     A first build stores the whole dimension. Afterwards only the items
     touched by events newer than the stored mark are recomputed from their
     whole history and appended as one segment; nothing is written when no
-    item is touched. Once segments pile up they are compacted into one.
+    item is touched. `compact_status_dimension` joins the segments when you
+    call it.
     """
     table = "dim_status_log"
     current = read_status_dimension(store)
