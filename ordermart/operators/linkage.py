@@ -57,6 +57,9 @@ def close_pairs(people: DataFrame) -> DataFrame:
     Either the phones are equal, or the names are, or each has one edit. The
     equal one belongs to the key, so that neither a common name nor a phone
     that many share brings all its people together.
+
+    A person has dozens of keys, which Spark's size estimate doesn't see, so
+    the joins are told to shuffle instead of sending one side to every task.
     """
     near, far = range(2), range(-1, 2)
     key = lambda kind, same, parts: F.transform(parts, lambda p: F.when(p.isNotNull(), F.xxhash64(F.lit(kind), same, p)))
@@ -66,10 +69,10 @@ def close_pairs(people: DataFrame) -> DataFrame:
     wanted = F.concat(key("phone", "name", _wanted_parts("phone", 2, range(3))), key("name", "phone", _wanted_parts("name", 2, range(3))),
                       both(_wanted_parts("name", 1, near), _wanted_parts("phone", 1, far)))
     side = lambda keys, name: people.select(F.col("id").alias(name), F.explode(F.array_distinct(keys)).alias("key")).where("key is not null")
-    candidates = side(filed, "a").join(side(wanted, "b"), "key").where("a <> b").select("a", "b").distinct()
+    candidates = side(filed, "a").join(side(wanted, "b").hint("merge"), "key").where("a <> b").select("a", "b").distinct()
     text = lambda name: people.select(F.col("id").alias(name), F.col("name").alias(f"name_{name}"), F.col("phone").alias(f"phone_{name}"))
     edits = [F.levenshtein(f"{c}_a", f"{c}_b", MAX_EDITS) for c in ("name", "phone")]
-    compared = candidates.join(text("a"), "a").join(text("b"), "b")
+    compared = candidates.join(text("a").hint("merge"), "a").join(text("b").hint("merge"), "b")
     return compared.where((edits[0] >= 0) & (edits[1] >= 0) & (edits[0] + edits[1] <= MAX_EDITS)).select("a", "b")
 
 

@@ -93,3 +93,11 @@ def test_nearest_name_equals_comparing_all(spark):
     found = {r["name"]: (r["edits"], r["match"]) for r in linkage.nearest_names(names(asked), names([*directory, None, "Zz"])).collect()}
     plain = lambda t: t.lower().strip()
     assert found == {a: min((edits(plain(a), plain(d)), d) for d in directory) for a in asked}
+
+
+def test_keys_of_people_are_shuffled_and_not_sent_to_every_task(spark):
+    people = spark.createDataFrame([(1, "anna", "12345"), (2, "ana", "12345")], "id bigint, name string, phone string")
+    pairs = linkage.close_pairs(people)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {tuple(sorted(p)) for p in pairs.collect()} == {(1, 2)}
