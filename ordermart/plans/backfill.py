@@ -44,9 +44,9 @@ def backfill_by_day(store: TableStore, items: DataFrame, dims: Dimensions) -> Da
         pending = pending.where(F.col("purchase_date") > F.lit(mark))
     first = _first_day(pending)
     if first is None:
-        return target if target is not None else store.replace(FACT, core.fct_order_item(pending, dims))
+        return target if target is not None else store.replace(FACT, core.packed_fact(pending, dims))
     if target is not None and not pending.select("id_order_item").join(
-            target.select("id_order_item"), "id_order_item", "left_semi").isEmpty():
+            store.read(FACT, packed=True).select("id_order_item"), "id_order_item", "left_semi").isEmpty():
         return _replay_with_merges(store, items, dims, mark)
 
     dims = _stored_dimensions(store, dims)
@@ -73,7 +73,7 @@ def _store_days(store: TableStore, pending: DataFrame, dims: Dimensions) -> None
     """Build the fact of some days in one job and store each day as one partition."""
     days = sorted(r[0] for r in pending.select("purchase_date").distinct().collect())
     number = F.array_position(F.array(*[F.lit(d) for d in days]), F.col("purchased_at")) - 1
-    batch = core.fct_order_item(pending, dims, core.find_hot_keys(pending)).withColumn(DAY, number)
+    batch = core.packed_fact(pending, dims, core.find_hot_keys(pending)).withColumn(DAY, number)
     # Rebalancing keeps a small day in one file and splits a large one.
     store.append_parts(FACT, batch.hint("rebalance", DAY), DAY, len(days))
 

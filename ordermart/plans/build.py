@@ -35,3 +35,8 @@ def dimensions(stg: Staged) -> Dimensions:
 def fact(stg: Staged, dims: Dimensions | None = None, hot: core.HotKeys | None = None) -> DataFrame:
     """Full build of the order-item fact."""
     return core.fct_order_item(stg.order_items, dims or dimensions(stg), hot)
+
+
+def packed_fact(stg: Staged, dims: Dimensions | None = None, hot: core.HotKeys | None = None) -> DataFrame:
+    """Full build of the order-item fact, packed."""
+    return core.packed_fact(stg.order_items, dims or dimensions(stg), hot)

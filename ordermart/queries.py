@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas, storage
+from ordermart.functions.repeats import unpacked
 from ordermart.operators import hierarchy, quality, quarantine, sketches
 from ordermart.plans import backfill, build, changes, core, history, jobs, marts, patterns, predictive, refresh, staging
 from ordermart.plans.core import Dimensions
@@ -95,25 +96,26 @@ def _hot(spark: SparkSession, base_dir: str) -> core.HotKeys:
 
 def fct_order_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full build of the fact, stored as a table for the reports and read back."""
-    fact = build.fact(_staged(spark, base_dir), hot=_hot(spark, base_dir))
+    fact = build.packed_fact(_staged(spark, base_dir), hot=_hot(spark, base_dir))
     store = storage.fresh_store(spark, "fct-order-item")
     return store.replace("fct_order_item", fact)
 
 
 # -- reports --------------------------------------------------------------
-def _fact_dims_hot(spark: SparkSession, base_dir: str):
+def _packed_fact_dims_hot(spark: SparkSession, base_dir: str):
     stg, hot = _staged(spark, base_dir), _hot(spark, base_dir)
     dims = build.dimensions(stg)
-    return build.fact(stg, dims, hot), dims, hot
+    return build.packed_fact(stg, dims, hot), dims, hot
 
 
 def _fact_and_dims(spark: SparkSession, base_dir: str):
-    return _fact_dims_hot(spark, base_dir)[:2]
+    fact, dims, _ = _packed_fact_dims_hot(spark, base_dir)
+    return unpacked(fact), dims
 
 
 def agg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-order summary of the items that did not fail."""
-    return marts.agg_orders(_fact_and_dims(spark, base_dir)[0])
+    return marts.agg_orders(_packed_fact_dims_hot(spark, base_dir)[0])
 
 
 def daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,14 +136,14 @@ def top_products_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unsuccessful_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cancelled, returned and failed items per product name, most declines first."""
-    fact, dims, hot = _fact_dims_hot(spark, base_dir)
+    fact, dims, hot = _packed_fact_dims_hot(spark, base_dir)
     return marts.unsuccessful_items(fact, dims.product, dims.manager, hot)
 
 
 def not_in_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every item whose product shows no stock, for restocking follow-up."""
-    fact, dims, hot = _fact_dims_hot(spark, base_dir)
-    return marts.not_in_stock(fact, dims.product, dims.manager, hot)
+    fact, dims, hot = _packed_fact_dims_hot(spark, base_dir)
+    return unpacked(marts.not_in_stock(fact, dims.product, dims.manager, hot))
 
 
 def stats_by_manager(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,7 +210,7 @@ def sync_item_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     items = changes.apply_changes(store, src.read("order_item_changes"))
     stg = build.staged(src)
     stg.order_items = staging.stg_order_items(items)
-    return store.replace("fct_order_item", build.fact(stg, hot=core.find_hot_keys(items)))
+    return store.replace("fct_order_item", build.packed_fact(stg, hot=core.find_hot_keys(items)))
 
 
 def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,9 +282,10 @@ def check_non_negative(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     stg = _staged(spark, base_dir)
     store = storage.fresh_store(spark, "check-non-negative")
-    fact = store.replace("fct_order_item", build.fact(stg, hot=_hot(spark, base_dir)))
+    store.replace("fct_order_item", build.packed_fact(stg, hot=_hot(spark, base_dir)))
+    fact = store.read("fct_order_item", packed=True)
     tables = {"stg_order_items": stg.order_items, "fct_order_item": fact,
-              "agg_orders": marts.agg_orders(fact), "best_day_of_week": marts.best_day_of_week(fact)}
+              "agg_orders": marts.agg_orders(fact), "best_day_of_week": marts.best_day_of_week(unpacked(fact))}
     rules = quality.rules_of(None, [quality.NON_NEGATIVE])
     return quality.evaluate(rules, tables).select("model", "column_name", "failures")
 

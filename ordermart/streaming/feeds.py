@@ -143,9 +143,9 @@ def fact_enrichment_stream(items: DataFrame, dims: Dimensions, store: TableStore
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stg_order_items(batch).dropDuplicates(["id_order_item"])
-        stored = store.read(table)
+        stored = store.read(table, packed=True)
         if stored is not None:
             staged = insert_new_keys(stored.select("id_order_item"), staged, "id_order_item")
-        store.append_if_any(table, core.fct_order_item(staged, dims, core.find_hot_keys(batch)))
+        store.append_if_any(table, core.packed_fact(staged, dims, core.find_hot_keys(batch)))
 
     return start(items, checkpoint, handle, available_now=available_now)
