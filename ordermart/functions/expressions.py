@@ -50,29 +50,39 @@ def joined_list(value: str, sep: str, order_by: str, copies: Column) -> Column:
     return F.when(F.count(value) > 0, F.array_join(every, sep))
 
 
-def count_where(predicate: Column) -> Column:
-    """Number of rows where the predicate is true; 0, never NULL."""
-    return F.count_if(F.coalesce(predicate, F.lit(False))).cast("bigint")
+def count_rows(copies: Column) -> Column:
+    """Number of rows of a group, each counted `copies` times."""
+    return F.sum(copies).cast("bigint")
 
 
-def scorecard(status: str = "status", payment: str = "payment_method",
+def count_where(predicate: Column, copies: Column) -> Column:
+    """Number of rows where the predicate is true, each counted `copies` times; 0, never NULL."""
+    return F.coalesce(F.sum(F.when(predicate, copies)), F.lit(0)).cast("bigint")
+
+
+def count_items(copies: Column, item: str = "id_order_item") -> Column:
+    """Number of rows with an item id, each counted `copies` times; 0, never NULL."""
+    return count_where(F.col(item).isNotNull(), copies)
+
+
+def scorecard(copies: Column, status: str = "status", payment: str = "payment_method",
               shipping: str = "shipping_method", discount: str = "discount",
               total: str = "total", item: str = "id_order_item") -> list[Column]:
-    """The twelve measures both scorecards report, in their output order."""
+    """The twelve measures both scorecards report, in their output order; each row counts `copies` times."""
     st, pay, ship = F.col(status), F.col(payment), F.col(shipping)
     return [
-        F.count(item).alias("num_of_items"),
-        sales(F.col(total)).alias("total_sales"),
-        count_where(st.isin(*schemas.SUCCESSFUL_STATUSES)).alias("successful_orders"),
-        count_where(st.isin(*schemas.UNSUCCESSFUL_STATUSES)).alias("unsuccessful_orders"),
-        count_where(pay == "Credit Card").alias("credit_card"),
-        count_where(pay == "PayPal").alias("paypal"),
-        count_where(pay == "Bank Transfer").alias("bank_transfer"),
-        count_where(pay == "Cash").alias("cash"),
-        count_where(ship == "Express").alias("express_shipping"),
-        count_where(ship == "Standard").alias("standard_shipping"),
-        count_where(ship == "Pickup").alias("pickup_shipping"),
-        count_where(F.col(discount) != 0).alias("num_of_discounts"),
+        count_items(copies, item).alias("num_of_items"),
+        sales(F.col(total) * copies).alias("total_sales"),
+        count_where(st.isin(*schemas.SUCCESSFUL_STATUSES), copies).alias("successful_orders"),
+        count_where(st.isin(*schemas.UNSUCCESSFUL_STATUSES), copies).alias("unsuccessful_orders"),
+        count_where(pay == "Credit Card", copies).alias("credit_card"),
+        count_where(pay == "PayPal", copies).alias("paypal"),
+        count_where(pay == "Bank Transfer", copies).alias("bank_transfer"),
+        count_where(pay == "Cash", copies).alias("cash"),
+        count_where(ship == "Express", copies).alias("express_shipping"),
+        count_where(ship == "Standard", copies).alias("standard_shipping"),
+        count_where(ship == "Pickup", copies).alias("pickup_shipping"),
+        count_where(F.col(discount) != 0, copies).alias("num_of_discounts"),
     ]
 
 

@@ -6,8 +6,7 @@ and only the per-key partial results meet the dimension. The join then
 touches one row per product or manager instead of one per item, and a
 hot key costs one partial row per map task.
 
-`agg_orders`, `unsuccessful_items` and `not_in_stock` also take a packed
-fact; the last one's rows are then packed too.
+The fact may be packed; the rows of `not_in_stock` are then packed too.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.expressions import (
-    SALES_TYPE, SCORECARD_COLUMNS, count_where, joined_list, line_total, rollup_scorecard, sales, scorecard,
+    SALES_TYPE, SCORECARD_COLUMNS, count_items, count_rows, count_where, joined_list, line_total, rollup_scorecard, sales, scorecard,
     weekday_name,
 )
 from ordermart.functions.joins import salted_left_join
@@ -28,11 +27,6 @@ from ordermart.plans.core import HotKeys
 FAILED_FOR_ORDERS = ["Error", "Cancelled", "Returned"]
 
 
-def count_items(copies: Column) -> Column:
-    """Rows with an item id, each counted `copies` times."""
-    return F.coalesce(F.sum(F.when(F.col("id_order_item").isNotNull(), copies)), F.lit(0)).cast("bigint")
-
-
 def agg_orders(fact: DataFrame) -> DataFrame:
     """Per-order summary of the items that did not fail."""
     copies = repeats(fact)
@@ -50,26 +44,29 @@ def agg_orders(fact: DataFrame) -> DataFrame:
 
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Item count and sales per day of month and month, years merged."""
+    copies = repeats(fact)
     return fact.groupBy(
         F.dayofmonth("purchased_at").cast("bigint").alias("purchased_day"),
         F.month("purchased_at").cast("bigint").alias("purchased_month"),
-    ).agg(F.count(F.lit(1)).alias("total_items"), sales(F.col("total")).alias("total_sales"))
+    ).agg(count_rows(copies).alias("total_items"), sales(F.col("total") * copies).alias("total_sales"))
 
 
 def best_day_of_week(fact: DataFrame) -> DataFrame:
     """Item count and sales per weekday of purchase, best-selling weekday first."""
+    copies = repeats(fact)
     return (
         fact.groupBy(weekday_name(F.col("purchased_at")).alias("purchased_day_of_week"))
-        .agg(F.count(F.lit(1)).alias("total_items"), sales(F.col("total")).alias("total_sales"))
+        .agg(count_rows(copies).alias("total_items"), sales(F.col("total") * copies).alias("total_sales"))
         .orderBy(F.col("total_sales").desc_nulls_last(), F.col("purchased_day_of_week"))
     )
 
 
 def top_products_by_orders(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Item count, sales and attributes per product name, most-sold name first, no limit."""
+    copies = repeats(fact)
     per_product = fact.groupBy("id_product").agg(
-        F.count(F.lit(1)).alias("n"),
-        sales(F.col("total")).alias("s"),
+        count_rows(copies).alias("n"),
+        sales(F.col("total") * copies).alias("s"),
         F.min("department").alias("dep"),
     )
     attrs = product.select("id_product", "name", "description", "color")
@@ -133,10 +130,11 @@ def not_in_stock(fact: DataFrame, product: DataFrame, manager: DataFrame, hot: H
 
 def stats_by_manager(fact: DataFrame, manager: DataFrame) -> DataFrame:
     """Manager scorecard with the sales rank inside the department."""
+    copies = repeats(fact)
     per_manager = fact.groupBy("id_manager").agg(
         F.min("manager_name").alias("manager_name"),
         F.min("department").alias("department"),
-        *scorecard(),
+        *scorecard(copies),
     )
     dims = manager.select("id_manager", "phone_num", "id_head", "start_date")
     joined = per_manager.join(dims, "id_manager", "left")
@@ -159,7 +157,8 @@ def stats_by_manager(fact: DataFrame, manager: DataFrame) -> DataFrame:
 
 def stats_by_department(fact: DataFrame, manager: DataFrame, department: DataFrame) -> DataFrame:
     """Department scorecard with head and manager head count, best department first."""
-    per_manager = fact.groupBy("department", "id_manager").agg(*scorecard())
+    copies = repeats(fact)
+    per_manager = fact.groupBy("department", "id_manager").agg(*scorecard(copies))
     head_count = (manager.where(F.col("id_department").isNotNull())
                   .groupBy("id_department").agg(F.count(F.lit(1)).alias("_managers")))
     mgr = manager.select("id_manager", F.col("id_department").alias("_mgr_dept"))
@@ -180,22 +179,24 @@ def stats_by_department(fact: DataFrame, manager: DataFrame, department: DataFra
 
 def sales_by_calendar_date(fact: DataFrame) -> DataFrame:
     """Item counts by outcome and sales per calendar purchase date, years kept apart."""
+    copies = repeats(fact)
     st = F.col("status")
     return fact.groupBy("purchased_at").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        sales(F.col("total")).alias("total_sales"),
-        count_where(st.isin(*schemas.SUCCESSFUL_STATUSES)).alias("successful_items"),
-        count_where(st.isin(*schemas.UNSUCCESSFUL_STATUSES)).alias("unsuccessful_items"),
+        count_rows(copies).alias("total_items"),
+        sales(F.col("total") * copies).alias("total_sales"),
+        count_where(st.isin(*schemas.SUCCESSFUL_STATUSES), copies).alias("successful_items"),
+        count_where(st.isin(*schemas.UNSUCCESSFUL_STATUSES), copies).alias("unsuccessful_items"),
     )
 
 
 def monthly_department_sales(fact: DataFrame) -> DataFrame:
     """Items and sales per calendar month and department."""
+    copies = repeats(fact)
     return fact.groupBy(
         F.year("purchased_at").cast("bigint").alias("purchase_year"),
         F.month("purchased_at").cast("bigint").alias("purchase_month"),
         "department",
-    ).agg(F.count(F.lit(1)).alias("total_items"), sales(F.col("total")).alias("total_sales"))
+    ).agg(count_rows(copies).alias("total_items"), sales(F.col("total") * copies).alias("total_sales"))
 
 
 def customer_sales_summary(fact: DataFrame) -> DataFrame:
@@ -205,10 +206,11 @@ def customer_sales_summary(fact: DataFrame) -> DataFrame:
     (customer, order), so the hot wholesale customer contributes one
     partial row per order instead of a set of all its orders in one task.
     """
+    copies = repeats(fact)
     per_order = fact.groupBy("id_customer", "id_order").agg(
         F.min("customer_name").alias("_name"),
-        F.count(F.lit(1)).alias("_items"),
-        sales(F.col("total")).alias("_sales"),
+        count_rows(copies).alias("_items"),
+        sales(F.col("total") * copies).alias("_sales"),
         F.min("purchased_at").alias("_first"),
         F.max("purchased_at").alias("_last"),
     )
@@ -224,8 +226,9 @@ def customer_sales_summary(fact: DataFrame) -> DataFrame:
 
 def sales_by_warehouse(fact: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Items and sales per stocking warehouse with the regions its city resolves to."""
+    copies = repeats(fact)
     per_wh = fact.groupBy("id_warehouse").agg(
-        F.count(F.lit(1)).alias("total_items"), sales(F.col("total")).alias("total_sales"))
+        count_rows(copies).alias("total_items"), sales(F.col("total") * copies).alias("total_sales"))
     regions = (
         warehouse.where(F.col("region_name").isNotNull())
         .select("id_warehouse", "region_name").distinct()
@@ -245,14 +248,15 @@ def stale_open_items(fact: DataFrame, as_of, stale_days: int = 14) -> DataFrame:
     ``as_of`` is the day the age is measured from; items purchased on or
     before ``as_of - stale_days`` count as stale. Most stale first.
     """
+    copies = repeats(fact)
     open_items = fact.where(F.col("status").isin(*OPEN_STATUSES))
     cutoff = F.date_sub(F.lit(as_of).cast("date"), stale_days)
     return (
         open_items.groupBy("id_manager")
         .agg(F.min("manager_name").alias("manager_name"),
              F.min("department").alias("department"),
-             F.count(F.lit(1)).alias("open_items"),
-             count_where(F.col("purchased_at") <= cutoff).alias("stale_items"),
+             count_rows(copies).alias("open_items"),
+             count_where(F.col("purchased_at") <= cutoff, copies).alias("stale_items"),
              F.min("purchased_at").alias("oldest_open_purchase"))
         .orderBy(F.col("stale_items").desc(), F.col("id_manager"))
     )
@@ -358,9 +362,10 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     The all_* columns tell a total over a dimension from that dimension's NULL.
     The fact is summed once at the finest level, and the cube adds up the sums.
     """
+    copies = repeats(fact)
     dimensions = ["department", "id_warehouse", "month"]
     finest = fact.withColumn("month", F.trunc("purchased_at", "month")).groupBy(*dimensions).agg(
-        F.count(F.lit(1)).alias("items"), sales("total").alias("sales"))
+        count_rows(copies).alias("items"), sales(F.col("total") * copies).alias("sales"))
     flags = {"all_departments": "department", "all_warehouses": "id_warehouse", "all_months": "month"}
     return finest.cube(*dimensions).agg(
         *[(F.grouping(c) == 1).alias(flag) for flag, c in flags.items()],
