@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.joins import salted_left_join
 from ordermart.plans import core
 from ordermart.plans.core import HotKeys
+from ordermart.storage import fresh_store
 
 DECLINED = ["cancelled", "returned"]
 OPEN = ["pending", "shipped"]
@@ -99,7 +100,9 @@ def item_decline_risk(items: DataFrame, logs: DataFrame, products: DataFrame, pe
 
     Without any item whose end is known there is nothing to learn from, and the chance is NULL.
     """
-    features = decline_features(items, logs, products, people, hot)
+    # Stored once: learning and scoring read the features many times over.
+    store = fresh_store(items.sparkSession, "decline-risk")
+    features = store.replace("features", decline_features(items, logs, products, people, hot))
     open_items = features.where(F.col("last_status").isin(*OPEN))
     if features.where(F.col("label").isNotNull()).isEmpty():
         return open_items.select("id_order_item", "id_order", F.col("last_status").alias("current_status"), F.lit(None).cast("double").alias("decline_risk"))

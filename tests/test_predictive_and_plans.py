@@ -106,3 +106,9 @@ def test_predictions_without_anything_to_learn_from(spark, sf001):
     risks = predictive.item_decline_risk(stg.order_items, pending, stg.products, stg.people).collect()
     assert risks and all(r["decline_risk"] is None for r in risks)
     assert predictive.stock_cover_days(stg.products, predictive.daily_demand_forecast(none, stg.products)).where("stock_out_risk").count() == 0
+
+
+def test_decline_risk_is_scored_from_stored_features(spark, sf001):
+    stg = build.staged(SourceTables(spark, sf001))
+    read = predictive.item_decline_risk(stg.order_items, stg.status_logs, stg.products, stg.people).inputFiles()
+    assert read and not [f for f in read if sf001 in f]
