@@ -1,4 +1,4 @@
-"""Alerts for overdue shipments: timers, late events, restarts and the end of the feeds, on made-up rows."""
+"""Alerts for overdue shipments: late events, restarts and the end of the feeds, on made-up rows."""
 
 from __future__ import annotations
 
@@ -67,6 +67,12 @@ def test_alerts_do_not_depend_on_batches_and_restarts(session, spark, cuts):
     assert run(session, store, rounds) == EXPECTED
 
 
+def test_events_read_late_still_settle_their_items(session, spark):
+    store = storage.fresh_store(spark, "test-read-late")
+    rounds = [([(1, at(0)), (2, at(0)), (3, at(5))], []), ([], [(1, "Shipped", at(1), at(1)), (2, "Shipped", at(4), at(4.5))])]
+    assert run(session, store, rounds) == {(2, at(3), at(4), "late")}
+
+
 def test_no_alerts_without_rows(session, spark):
     store = storage.fresh_store(spark, "test-no-overdue")
     assert run(session, store, [([], [])]) == set()
