@@ -39,14 +39,17 @@ def weekday_name(day: Column) -> Column:
     return F.date_format(day, "EEEE")
 
 
-def joined_list(value: str, sep: str, order_by: str, copies: Column) -> Column:
+def joined_list(value: str, sep: str, order_by: str, copies: Column, among: list[str]) -> Column:
     """Values, each `copies` times, joined by `sep` in ascending `order_by`; repeats kept, NULLs skipped, NULL if none.
 
-    Values are repeated only after they have been gathered.
+    `among` names all columns that the aggregate lists, so that Spark gathers
+    the rows of a group once for all lists. Values are repeated only afterwards.
     """
-    found = F.struct(F.col(order_by).alias("at"), F.col(value).alias("value"), copies.alias("copies"))
-    gathered = F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), found)))
-    every = F.flatten(F.transform(gathered, lambda v: F.array_repeat(v["value"], v["copies"])))
+    rows = F.collect_list(F.struct(F.col(order_by).alias("_at"), copies.alias("_copies"), *among))
+    found = F.transform(F.filter(rows, lambda r: r[value].isNotNull()),
+                        lambda r: F.struct(r["_at"].alias("at"), r[value].alias("value"), r["_copies"].alias("copies")))
+    every = F.transform(F.sort_array(found),
+                        lambda v: F.concat(F.repeat(F.concat(v["value"], F.lit(sep)), v["copies"] - 1), v["value"]))
     return F.when(F.count(value) > 0, F.array_join(every, sep))
 
 

@@ -31,13 +31,14 @@ def agg_orders(fact: DataFrame) -> DataFrame:
     """Per-order summary of the items that did not fail."""
     copies = repeats(fact)
     kept = fact.where(F.col("status").isNotNull() & ~F.col("status").isin(*FAILED_FOR_ORDERS))
+    listed = ["manager_name", "department", "status"]
     return kept.groupBy("id_order").agg(
         count_items(copies).alias("num_of_items"),
         F.min("customer_name").alias("customer_name"),
         F.min("phone_num").alias("phone_num"),
-        joined_list("manager_name", ", ", "id_order_item", copies).alias("manager"),
-        joined_list("department", "/", "id_order_item", copies).alias("department"),
-        joined_list("status", "/", "id_order_item", copies).alias("status"),
+        joined_list("manager_name", ", ", "id_order_item", copies, listed).alias("manager"),
+        joined_list("department", "/", "id_order_item", copies, listed).alias("department"),
+        joined_list("status", "/", "id_order_item", copies, listed).alias("status"),
         sales(F.col("total") * copies).alias("total_for_order"),
     )
 
@@ -102,15 +103,16 @@ def unsuccessful_items(fact: DataFrame, product: DataFrame, manager: DataFrame,
                            F.col("description").alias("_description"), F.col("color").alias("_color"))
     phones = manager.select("id_manager", F.col("phone_num").alias("_manager_phone"))
     joined = _with_product_and_manager(failed, attrs, phones, hot)
+    listed = ["status", "manager_name", "_manager_phone"]
     return (
         joined.groupBy(F.col("_product_name").alias("product_name"))
         .agg(
             count_items(copies).alias("num_of_declines"),
-            joined_list("status", ", ", "id_order_item", copies).alias("status"),
+            joined_list("status", ", ", "id_order_item", copies, listed).alias("status"),
             F.min("_description").alias("description"),
             F.min("_color").alias("color"),
-            joined_list("manager_name", ", ", "id_order_item", copies).alias("manager"),
-            joined_list("_manager_phone", ", ", "id_order_item", copies).alias("manager_phone"),
+            joined_list("manager_name", ", ", "id_order_item", copies, listed).alias("manager"),
+            joined_list("_manager_phone", ", ", "id_order_item", copies, listed).alias("manager_phone"),
             F.min("department").alias("department"),
             sales(F.col("total") * copies).alias("total_loss"),
         )

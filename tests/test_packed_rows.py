@@ -34,3 +34,14 @@ def test_reports_and_rules_count_packed_rows_as_often_as_they_repeat(spark):
     rules = [r for r in quality.rules_of(["fct_order_item"]) if (r.column, r.check) in wanted]
     report = quality.evaluate_now(rules, {"fct_order_item": fact})
     assert {(r["column_name"], r["check"]): r["failures"] for r in report.collect()} == wanted
+
+
+def test_lists_of_a_report_gather_the_rows_of_a_group_once(spark):
+    items = [(2, 7, "Shipped", None, None, "Bo", "A", 2, 1), (1, 7, "Delivered", None, None, None, "B", 1, 3), (3, 7, "Shipped", None, None, "Al", "A", 1, 2)]
+    fact = spark.createDataFrame(items, FACT.replace("decimal(14,2)", "int")).withColumn("total", marts.F.col("total").cast("decimal(14,2)"))
+    report = marts.agg_orders(fact)
+    order = report.first()
+    assert (order["manager"], order["department"]) == ("Bo, Al, Al", "B/B/B/A/A/A")
+    assert order["status"] == "Delivered/Delivered/Delivered/Shipped/Shipped/Shipped"
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_collect_list(") == 1
