@@ -18,12 +18,17 @@ def repeats(df: DataFrame) -> Column:
     return F.coalesce(F.col(REPEATS), F.lit(1)) if REPEATS in df.columns else F.lit(1)
 
 
+def copy_numbers(count: str) -> str:
+    """SQL for an array with as many numbers as `count` says, to explode: a range costs far less than an array of equal values."""
+    return f"if({count} > 0, sequence(1, {count}), null)"
+
+
 def unpacked(df: DataFrame) -> DataFrame:
     """Every row that `df` stands for."""
     if REPEATS not in df.columns:
         return df
     columns = [c for c in df.columns if c != REPEATS]
-    return df.select(*columns, F.explode(F.array_repeat(F.lit(0), repeats(df))).alias("_copy")).select(*columns)
+    return df.select(*columns, F.explode(F.expr(copy_numbers(f"coalesce({REPEATS}, 1)"))).alias("_copy")).select(*columns)
 
 
 def row_count(df: DataFrame) -> int:

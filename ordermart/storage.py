@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.functions.repeats import REPEATS, row_count, unpacked
+from ordermart.functions.repeats import REPEATS, copy_numbers, row_count, unpacked
 
 #: Partition column: every write is one partition, and later ones have higher numbers.
 LOAD = "seg"
@@ -158,7 +158,7 @@ class TableStore:
         before = self._content(table)
         version = int(self._property(table, "version") or 0) + 1
         columns = ", ".join(f"`{c}`" for c in schema.names if c != REPEATS)
-        every = f" lateral view explode(array_repeat(0, coalesce({REPEATS}, 1))) as _copy" if REPEATS in schema.names else ""
+        every = f" lateral view explode({copy_numbers(f'coalesce({REPEATS}, 1)')}) as _copy" if REPEATS in schema.names else ""
         self._commit(table, f"create or replace view {self._named(table)} tblproperties ('content' = '{content}', 'version' = '{version}') "
                             f"as select {columns} from {self._named(content)}{every}")
         if before:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ordermart import storage
-from ordermart.functions.repeats import REPEATS, row_count
+from ordermart.functions.repeats import REPEATS, row_count, unpacked
 from ordermart.operators import quality
 from ordermart.plans import marts
 
@@ -45,3 +45,9 @@ def test_lists_of_a_report_gather_the_rows_of_a_group_once(spark):
     assert order["status"] == "Delivered/Delivered/Delivered/Shipped/Shipped/Shipped"
     plan = report._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("partial_collect_list(") == 1
+
+
+def test_rows_are_repeated_without_an_array_of_equal_values(spark):
+    rows = unpacked(spark.createDataFrame([("a", 3), ("b", None), ("c", 0)], "a string, repeats int"))
+    assert sorted(r[0] for r in rows.collect()) == ["a", "a", "a", "b"]
+    assert "array_repeat" not in rows._jdf.queryExecution().analyzed().toString()
