@@ -40,17 +40,17 @@ def weekday_name(day: Column) -> Column:
 
 
 def joined_list(value: str, sep: str, order_by: str, copies: Column, among: list[str]) -> Column:
-    """Values, each `copies` times, joined by `sep` in ascending `order_by`; repeats kept, NULLs skipped, NULL if none.
+    """Values, each `copies` times, to be joined by `sep` in ascending `order_by`; repeats kept, NULLs skipped, NULL if none.
 
-    `among` names all columns that the aggregate lists, so that Spark gathers
-    the rows of a group once for all lists. Values are repeated only afterwards.
+    The result is a packed text, which `with_texts` writes out. `among` names
+    all columns that the aggregate lists, so that Spark gathers the rows of a
+    group once for all lists.
     """
-    rows = F.collect_list(F.struct(F.col(order_by).alias("_at"), copies.alias("_copies"), *among))
+    rows = F.collect_list(F.struct(F.col(order_by).alias("_at"), copies.cast("int").alias("_copies"), *among))
     found = F.transform(F.filter(rows, lambda r: r[value].isNotNull()),
                         lambda r: F.struct(r["_at"].alias("at"), r[value].alias("value"), r["_copies"].alias("copies")))
-    every = F.transform(F.sort_array(found),
-                        lambda v: F.concat(F.repeat(F.concat(v["value"], F.lit(sep)), v["copies"] - 1), v["value"]))
-    return F.when(F.count(value) > 0, F.array_join(every, sep))
+    parts = F.transform(F.sort_array(found), lambda v: F.struct(v["value"].alias("value"), v["copies"].alias("copies")))
+    return F.when(F.count(value) > 0, F.struct(F.lit(sep).alias("separator"), parts.alias("parts")))
 
 
 def count_rows(copies: Column) -> Column:

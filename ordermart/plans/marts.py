@@ -20,7 +20,7 @@ from ordermart.functions.expressions import (
     weekday_name,
 )
 from ordermart.functions.joins import salted_left_join
-from ordermart.functions.repeats import REPEATS, repeats
+from ordermart.functions.repeats import REPEATS, repeats, with_texts
 from ordermart.operators.linkage import nearest_names
 from ordermart.plans.core import HotKeys
 
@@ -29,6 +29,11 @@ FAILED_FOR_ORDERS = ["Error", "Cancelled", "Returned"]
 
 def agg_orders(fact: DataFrame) -> DataFrame:
     """Per-order summary of the items that did not fail."""
+    return with_texts(packed_agg_orders(fact))
+
+
+def packed_agg_orders(fact: DataFrame) -> DataFrame:
+    """`agg_orders` with its lists as packed texts."""
     copies = repeats(fact)
     kept = fact.where(F.col("status").isNotNull() & ~F.col("status").isin(*FAILED_FOR_ORDERS))
     listed = ["manager_name", "department", "status"]
@@ -92,7 +97,12 @@ def _with_product_and_manager(items: DataFrame, products: DataFrame, managers: D
 
 
 def unsuccessful_items(fact: DataFrame, product: DataFrame, manager: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Cancelled, returned and failed items per product name, most declines first.
+    """Cancelled, returned and failed items per product name, most declines first."""
+    return with_texts(packed_unsuccessful_items(fact, product, manager, hot))
+
+
+def packed_unsuccessful_items(fact: DataFrame, product: DataFrame, manager: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """`unsuccessful_items` with its lists as packed texts, so that sorting doesn't move the long ones.
 
     The status filter runs before the joins, so only failed items are
     joined; the lists follow ascending item id.

@@ -51,3 +51,14 @@ def test_rows_are_repeated_without_an_array_of_equal_values(spark):
     rows = unpacked(spark.createDataFrame([("a", 3), ("b", None), ("c", 0)], "a string, repeats int"))
     assert sorted(r[0] for r in rows.collect()) == ["a", "a", "a", "b"]
     assert "array_repeat" not in rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_sorting_a_report_moves_values_and_not_their_repeats(spark):
+    fact = spark.createDataFrame([(1, 5, 6, "Cancelled", "Bo", "A", 1, 1000)], "id_order_item bigint, id_product bigint, id_manager bigint, "
+                                 "status string, manager_name string, department string, total int, repeats int")
+    product = spark.createDataFrame([(5, "p", "d", "red")], "id_product bigint, name string, description string, color string")
+    report = marts.unsuccessful_items(fact, product, spark.createDataFrame([(6, "1")], "id_manager bigint, phone_num string"))
+    row = report.first()
+    assert (row["num_of_declines"], row["status"], row["manager_phone"]) == (1000, ", ".join(["Cancelled"] * 1000), ", ".join("1" * 1000))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("array_join(") < plan.index("Sort [") and "array_join(" not in plan[plan.index("Sort ["):]
