@@ -307,9 +307,9 @@ def _after_append(commit: str) -> str:
 
 
 def build_report(name: str, fact: DataFrame, dims: Dimensions) -> DataFrame:
-    """Build one report from the fact, packed or not, and the dimensions."""
+    """Build one report from the fact, packed or not, and the dimensions; its lists are packed texts."""
     if name == "agg_orders":
-        return marts.agg_orders(fact)
+        return marts.packed_agg_orders(fact)
     if name == "daily_sales":
         return marts.daily_sales(fact)
     if name == "best_day_of_week":
@@ -317,7 +317,7 @@ def build_report(name: str, fact: DataFrame, dims: Dimensions) -> DataFrame:
     if name == "top_products_by_orders":
         return marts.top_products_by_orders(fact, dims.product)
     if name == "unsuccessful_items":
-        return marts.unsuccessful_items(fact, dims.product, dims.manager, core.find_hot_keys(fact))
+        return marts.packed_unsuccessful_items(fact, dims.product, dims.manager, core.find_hot_keys(fact))
     if name == "not_in_stock":
         return marts.not_in_stock(fact, dims.product, dims.manager, core.find_hot_keys(fact))
     if name == "stats_by_manager":

@@ -12,8 +12,8 @@ one application, the session needs a lasting catalog, such as a Hive
 metastore. Folders of replaced contents stay where they are, for readers
 that still use them; the storage's own clean-up may drop them later.
 
-Packed rows (`ordermart.functions.repeats`) are stored as they are, and the
-table shows every row that they stand for.
+Packed rows and texts (`ordermart.functions.repeats`) are stored as they are,
+and the table shows every row and text that they stand for.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.functions.repeats import REPEATS, copy_numbers, row_count, unpacked
+from ordermart.functions.repeats import PACKED_TEXT, REPEATS, copy_numbers, packed_texts, row_count, text_of, unpacked
 
 #: Partition column: every write is one partition, and later ones have higher numbers.
 LOAD = "seg"
@@ -139,7 +139,10 @@ class TableStore:
 
     def _as_stored(self, df: DataFrame, content: str | None) -> DataFrame:
         """`df`, unpacked if it is to join rows that aren't packed."""
-        return df if content is None or REPEATS in self.spark.table(self._named(content)).columns else unpacked(df)
+        if content is None:
+            return df
+        stored = self.spark.table(self._named(content))
+        return df if REPEATS in stored.columns or packed_texts(stored) else unpacked(df)
 
     def _create(self, content: str, schema: StructType) -> None:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -157,7 +160,8 @@ class TableStore:
         """Let `table` show another content; the catalog forgets the one before, and its files stay."""
         before = self._content(table)
         version = int(self._property(table, "version") or 0) + 1
-        columns = ", ".join(f"`{c}`" for c in schema.names if c != REPEATS)
+        columns = ", ".join(f"{text_of(f'`{f.name}`')} as `{f.name}`" if f.dataType.simpleString() == PACKED_TEXT else f"`{f.name}`"
+                            for f in schema.fields if f.name != REPEATS)
         every = f" lateral view explode({copy_numbers(f'coalesce({REPEATS}, 1)')}) as _copy" if REPEATS in schema.names else ""
         self._commit(table, f"create or replace view {self._named(table)} tblproperties ('content' = '{content}', 'version' = '{version}') "
                             f"as select {columns} from {self._named(content)}{every}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from ordermart import storage
 from ordermart.functions.repeats import REPEATS, row_count, unpacked
 from ordermart.operators import quality
-from ordermart.plans import marts
+from ordermart.plans import jobs, marts
 
 FACT = ("id_order_item bigint, id_order bigint, status string, customer_name string, phone_num string, manager_name string, "
         "department string, total decimal(14,2), repeats int")
@@ -53,6 +53,17 @@ def test_rows_are_repeated_without_an_array_of_equal_values(spark):
     assert "array_repeat" not in rows._jdf.queryExecution().analyzed().toString()
 
 
+def test_stored_reports_keep_long_lists_packed_and_show_their_texts(spark):
+    items = [(2, 7, "Shipped", "c", "1", "Bo", "A", 2, 1), (1, 7, "Delivered", "c", "1", None, "B", 1, 3), (3, 8, "Shipped", "d", "2", None, "A", 1, 2)]
+    fact = spark.createDataFrame(items, FACT.replace("decimal(14,2)", "int")).withColumn("total", marts.F.col("total").cast("decimal(14,2)"))
+    store = storage.fresh_store(spark, "packed-texts")
+    shown = store.replace("agg_orders", jobs.build_report("agg_orders", fact, None))
+    wanted = [(7, "Bo", "B/B/B/A"), (8, None, "A/A")]
+    for rows in (shown, spark.sql(f"select * from `{store.database}`.agg_orders"), marts.agg_orders(fact)):
+        assert [tuple(r) for r in rows.select("id_order", "manager", "department").orderBy("id_order").collect()] == wanted
+    assert [len(r[0]) for r in store.read("agg_orders", packed=True).orderBy("id_order").select("department.parts").collect()] == [2, 1]
+
+
 def test_sorting_a_report_moves_values_and_not_their_repeats(spark):
     fact = spark.createDataFrame([(1, 5, 6, "Cancelled", "Bo", "A", 1, 1000)], "id_order_item bigint, id_product bigint, id_manager bigint, "
                                  "status string, manager_name string, department string, total int, repeats int")
