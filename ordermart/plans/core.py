fct_order_item: look up managers last

Symptom: building the fact shuffled about six times as many bytes as it read, as each row passed the product and customer shuffles with the names of its manager and department.
Evidence: over 0.11 GB of input, 677 MB were shuffled, 120 MB of them only to look up managers, who are few enough to broadcast once Spark knows their number; the run was ended before its output, as it used more than 0.74 GB of disk.
Fix: products and customers are joined first and managers last, and the shipping time is cut to its date before the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1979 -> 1749 s, shuffle 7.29 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 102 -> 108 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 14085 -> 13024 s, shuffle 44.31 -> 29.24 GB, spill 4.97 -> 4.78 GB, read 11.65 -> 11.65 GB, longest task 289 -> 275 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1803 -> 1853 s, shuffle 7.17 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 99 -> 94 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,7 +6,9 @@ plain aggregation (no window), so its hot items are pre-aggregated on
 the map side. The small dimensions are pre-joined among themselves
 (manager with department, product with warehouse) so the fact side
 meets each key only once. Spark picks each join's form by the measured
-size of its sides. Product, customer and manager ids that hold a large
+size of its sides. Managers are looked up last: they are few beside
+customers and products, so by then Spark mostly knows that it can
+broadcast them, and their texts pass no shuffle. Product, customer and manager ids that hold a large
 share of the items are found up front with a frequent-items sketch and
 salted (`salted_left_join`), so the best-selling product, the wholesale
 customer or the busiest manager never fills a single
@@ -158,8 +160,8 @@ def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = Non
     Every join is a left equi-join, so no item is lost. The warehouse join
     selects nothing but repeats an item once per directory match of its
     product's warehouse, exactly as the model defines. With ``hot`` keys,
-    the product and customer joins salt those keys so that their items
-    spread over all shuffle partitions instead of filling one.
+    the product, customer and manager joins salt those keys so that their
+    items spread over all shuffle partitions instead of filling one.
     """
     return unpacked(packed_fact(items, dims, hot))
 
@@ -167,7 +169,7 @@ def fct_order_item(items: DataFrame, dims: Dimensions, hot: HotKeys | None = Non
 def packed_fact(items: DataFrame, dims: Dimensions, hot: HotKeys | None = None) -> DataFrame:
     """`fct_order_item` with equal rows as one, and their number in the column ``repeats``."""
     status = dims.status.select(
-        "id_order_item", F.col("status").alias("_latest_status"), F.col("shipped_at").alias("_shipped_ts"))
+        "id_order_item", F.col("status").alias("_latest_status"), F.col("shipped_at").cast("date").alias("_shipped_on"))
     managers = dims.manager.select("id_manager", F.col("name").alias("manager_name"), "id_department")
     departments = dims.department.select("id_department", F.col("name").alias("department"))
     manager_dept = managers.join(departments, "id_department", "left").drop("id_department")
@@ -177,17 +179,17 @@ def packed_fact(items: DataFrame, dims: Dimensions, hot: HotKeys | None = None)
     customers = dims.customer.select("id_customer", F.col("name").alias("customer_name"), "phone_num")
 
     with_status = items.join(status, "id_order_item", "left")
-    with_manager = salted_left_join(with_status, manager_dept, "id_manager", hot and hot.managers,
+    with_product = salted_left_join(with_status, product_site, "id_product", hot and hot.products,
                                     spread_by="id_order_item")
-    with_product = salted_left_join(with_manager, product_site, "id_product", hot and hot.products,
-                                    spread_by="id_order_item")
-    enriched = salted_left_join(with_product, customers, "id_customer", hot and hot.customers,
+    with_customer = salted_left_join(with_product, customers, "id_customer", hot and hot.customers,
+                                     spread_by="id_order_item")
+    enriched = salted_left_join(with_customer, manager_dept, "id_manager", hot and hot.managers,
                                 spread_by="id_order_item")
     return enriched.select(
         "id_order_item", "id_order", "id_product", "id_customer", "id_manager", "id_warehouse",
         "customer_name", "phone_num", "manager_name", "department", "quantity", "price",
         F.col("purchase_date").alias("purchased_at"),
-        F.col("_shipped_ts").cast("date").alias("shipped_at"),
+        F.col("_shipped_on").alias("shipped_at"),
         F.when(F.col("quantity") == 0, F.lit("Error")).otherwise(F.col("_latest_status")).alias("status"),
         "payment_method", "shipping_method", "discount", "left_in_stock",
         line_total(F.col("quantity"), F.col("price"), F.col("discount")).alias("total"),
