@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -394,22 +395,27 @@ def store_fact_refresh(store: TableStore, items: DataFrame, dims: Dimensions, as
     is committed as one more segment: only the new rows are written. When
     stored keys do match, the merged table is committed as a new version.
     Keys are compared on the staged items, so the joins run only to write.
+    The new items are found once and kept on disk until the fact is stored.
     """
     target = store.read("fct_order_item", packed=True)
     newer = refresh.newer_items(target, items)
-    batch = core.packed_fact(newer, dims, core.find_hot_keys(newer))
     if target is None:
-        store.replace("fct_order_item", batch)
+        store.replace("fct_order_item", core.packed_fact(newer, dims, core.find_hot_keys(newer)))
         return
-    matched = matched_recent_keys(target, newer, "id_order_item", "purchased_at", as_of,
-                                  refresh.FACT_LOOKBACK_DAYS)
-    if matched.isEmpty():
-        store.append_if_any("fct_order_item", batch)
-    else:
-        if REPEATS not in target.columns:
-            batch = unpacked(batch)
-        store.replace("fct_order_item", merge_recent(target, batch, "id_order_item", "purchased_at",
-                                                     as_of, refresh.FACT_LOOKBACK_DAYS, newer))
+    newer = newer.persist(StorageLevel.DISK_ONLY)
+    try:
+        batch = core.packed_fact(newer, dims, core.find_hot_keys(newer))
+        matched = matched_recent_keys(target, newer, "id_order_item", "purchased_at", as_of,
+                                      refresh.FACT_LOOKBACK_DAYS)
+        if matched.isEmpty():
+            store.append_if_any("fct_order_item", batch)
+        else:
+            if REPEATS not in target.columns:
+                batch = unpacked(batch)
+            store.replace("fct_order_item", merge_recent(target, batch, "id_order_item", "purchased_at",
+                                                         as_of, refresh.FACT_LOOKBACK_DAYS, newer))
+    finally:
+        newer.unpersist()
 
 
 SALES_COLUMNS = ["total", "total_for_order", "total_sales", "total_loss"]

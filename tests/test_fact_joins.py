@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from ordermart.plans import core
+from ordermart import storage
+from ordermart.plans import core, jobs
 
 ITEMS = ("id_order_item bigint, id_order bigint, id_product bigint, id_customer bigint, id_manager bigint, quantity int, price int, "
          "purchase_date date, payment_method string, shipping_method string, discount int")
@@ -51,3 +52,19 @@ def test_managers_are_looked_up_last(items, dims):
     # Their names would otherwise pass the shuffles of the product and customer joins.
     plan = core.packed_fact(items, dims)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Join \[(\w+)#", plan)[1] == "id_manager"
+
+
+def test_refresh_finds_the_new_items_once(spark, dims, monkeypatch):
+    def bought(*rows):
+        return spark.createDataFrame([(item, 1, 1, 1, 1, 1, 5, day, None, None, 0) for item, day in rows], ITEMS)
+
+    seen, find = [], core.find_hot_keys
+    monkeypatch.setattr(core, "find_hot_keys", lambda items: seen.append((items, items.storageLevel.useDisk)) or find(items))
+    old, new = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    store = storage.fresh_store(spark, "refresh")
+    jobs.store_fact_refresh(store, bought((1, old)), dims, "2025-01-01")
+    jobs.store_fact_refresh(store, bought((1, old), (2, new), (2, new), (3, None), (4, old), (None, new)), dims, "2025-01-01")
+    ids = [r["id_order_item"] for r in store.read("fct_order_item", packed=True).collect()]
+    assert sorted(ids, key=str) == [1, 2, 2, None]
+    assert [kept for _, kept in seen] == [False, True]
+    assert not any(items.storageLevel.useDisk for items, _ in seen)
